@@ -1,6 +1,6 @@
 """Expected results of the history queries, in DuckDB SQL."""
 
-from rationcast.queries.shared_sql import CARD_PANEL, COLD_START, HISTORY, LATEST_FIRST, LATEST_SHOP, REGISTER
+from rationcast.queries.shared_sql import CARD_PANEL, COLD_START, HISTORY, LATEST_FIRST, SHOP_OF_CARD, REGISTER
 
 _QUANTITIES = "coalesce(sum(qty), 0) AS total_qty_kg, avg(qty) AS avg_qty_kg, count(qty) AS num_values"
 
@@ -43,7 +43,7 @@ SELECT m AS allotment_yearmonth, date_diff('month', txn_ts::DATE, m)::INT AS mon
        count(DISTINCT multi_no) AS num_multi_month
 FROM lines LEFT JOIN multi USING (txn_no) WHERE m IS NOT NULL AND txn_ts IS NOT NULL GROUP BY 1, 2"""
 
-LATEST_SHOP_PER_CARD = f"{HISTORY}{LATEST_SHOP} FROM latest_shop"
+LATEST_SHOP = f"{HISTORY}{SHOP_OF_CARD} FROM latest_shop"
 
 SHOP_MOVES = f"""{HISTORY},
 stays AS (

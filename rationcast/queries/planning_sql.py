@@ -6,7 +6,7 @@ from rationcast.queries.shared_sql import (
     ERRORS,
     HISTORY,
     LAST_MONTH,
-    LATEST_SHOP,
+    SHOP_OF_CARD,
     MASTER,
     NEXT_MONTH,
     PAIR_PANEL,
@@ -58,7 +58,7 @@ SELECT home_fps, commodity_code, horizon, newest_first[1] AS predicted_qty_kg,
        strftime(last_m + to_months(horizon), '%Y-%m') AS prediction_month
 FROM steps WHERE horizon > 0"""
 
-SHOP_DEMAND_BASELINE = f"""{_BASELINES}{REGISTER}{LATEST_SHOP}
+SHOP_DEMAND_BASELINE = f"""{_BASELINES}{REGISTER}{SHOP_OF_CARD}
 SELECT coalesce(home_fps, 'UNKNOWN') AS home_fps, sum(rolling_mean_kg) AS total_qty_kg, count(*) AS num_cards,
        avg(rolling_mean_kg) AS avg_per_card, {NEXT_MONTH} AS prediction_month
 FROM baselines LEFT JOIN types USING (card_no) LEFT JOIN latest_shop USING (card_no) GROUP BY 1"""

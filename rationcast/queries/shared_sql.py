@@ -61,7 +61,7 @@ types AS (SELECT DISTINCT card_no, card_type FROM ration_cards WHERE card_no IS
 # The order in which a card's lines count as more recent.
 LATEST_FIRST = "allotment_date DESC NULLS LAST, txn_ts DESC NULLS LAST, home_fps DESC"
 
-LATEST_SHOP = f""",
+SHOP_OF_CARD = f""",
 latest_shop AS (
     SELECT card_no, home_fps, allotment_date, txn_ts FROM ration_txns
     WHERE card_no IS NOT NULL AND home_fps IS NOT NULL
@@ -69,7 +69,7 @@ latest_shop AS (
 )"""
 
 # The newest card forecast, tagged with type and shop.
-MASTER = f"""{HISTORY}{REGISTER}{LATEST_SHOP},
+MASTER = f"""{HISTORY}{REGISTER}{SHOP_OF_CARD},
 newest AS (FROM card_forecasts WHERE saved_at = (SELECT max(saved_at) FROM card_forecasts)),
 master AS (
     SELECT card_no, predicted_qty_kg, prediction_month,

@@ -1,16 +1,19 @@
 """Expected final results of the streaming jobs, in DuckDB SQL."""
 
+from rationcast.queries.features_sql import MONTHLY_CONSUMPTION
 from rationcast.queries.shared_sql import (
     CARD_PANEL,
     HISTORY,
     HISTORY_AND_DELIVERIES,
-    LATEST_SHOP,
+    SHOP_OF_CARD,
     NEXT_MONTH,
     THREE_MONTH_MEAN,
     panel,
 )
 
-CARD_STATUS = f"""{CARD_PANEL}{LATEST_SHOP},
+STREAM_MONTHLY_CONSUMPTION = MONTHLY_CONSUMPTION
+
+STREAM_CARD_STATUS = f"""{CARD_PANEL}{SHOP_OF_CARD},
 activity AS (
     SELECT card_no, max(allotment_yearmonth) AS last_active_month, min(months_back)::INT AS months_inactive
     FROM panel WHERE total_qty > 0 GROUP BY card_no
@@ -19,14 +22,14 @@ SELECT card_no, coalesce(home_fps, 'UNKNOWN') AS home_fps, last_active_month, mo
        coalesce(months_inactive >= 3, false) AS is_inactive
 FROM (SELECT DISTINCT card_no FROM keyed) LEFT JOIN latest_shop USING (card_no) LEFT JOIN activity USING (card_no)"""
 
-UNSEEN_LINES = "SELECT * EXCLUDE (batch_date) FROM new_txns EXCEPT SELECT * FROM ration_txns"
+STREAM_UNSEEN_LINES = "SELECT * EXCLUDE (batch_date) FROM new_txns EXCEPT SELECT * FROM ration_txns"
 
-OFFTAKE_VS_FORECAST = f"""{HISTORY}
+STREAM_OFFTAKE_VS_FORECAST = f"""{HISTORY}
 SELECT *, predicted_qty_kg - collected_kg AS remaining_kg, collected_kg > predicted_qty_kg AS is_over
 FROM (SELECT f.home_fps, prediction_month, predicted_qty_kg, coalesce(sum(qty), 0) AS collected_kg
       FROM shop_forecasts f LEFT JOIN lines ON shop = f.home_fps AND strftime(m, '%Y-%m') = prediction_month
       WHERE saved_at = (SELECT max(saved_at) FROM shop_forecasts) GROUP BY ALL)"""
 
-FORECAST_REFRESH = f"""{HISTORY_AND_DELIVERIES}{panel(home_fps="shop", commodity_code="commodity_code")}
+STREAM_FORECAST_REFRESH = f"""{HISTORY_AND_DELIVERIES}{panel(home_fps="shop", commodity_code="commodity_code")}
 SELECT home_fps, commodity_code, {THREE_MONTH_MEAN} AS predicted_qty_kg, {NEXT_MONTH} AS prediction_month
 FROM panel GROUP BY home_fps, commodity_code"""

@@ -86,8 +86,8 @@ class CommitLog:
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(files.read_json(self.spark, f"{parts[-1]}/{_SCHEMA_FILE}"))
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*parts)
-        return rows.select(*schema.names, "commit")
+        schema.add("commit", "string")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*parts).select(schema.names)
 
 
 class Commit:
