@@ -2,30 +2,42 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
-
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Sequence
 
 from rationcast.domain import LEVELS
 from rationcast.models import DEFAULT_MODEL_TYPE, MODEL_TYPES
-from rationcast.plans.forecast import ForecastSettings, forecast_and_report, run_forecast
-from rationcast.plans.ingest import open_data_folder
+from rationcast.plans.forecast import ForecastSettings, forecast_and_report, run_forecast, update_and_forecast
+from rationcast.plans.ingest import DeliveryStore, open_data_folder
 from rationcast.plans.report import report_newest_snapshot, write_report
 from rationcast.plans.segments import save_segment_statistics
+from rationcast.queries.catalog import QUERIES
 from rationcast.session import build_session
+from rationcast.sources import files
 from rationcast.sources.snapshots import read_forecast
 
 
-def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = ForecastSettings(args.model, args.households, args.advance)
+def _settings(args: argparse.Namespace) -> ForecastSettings:
+    return ForecastSettings(args.model, args.households, args.advance)
+
+
+def _forecast(args: argparse.Namespace) -> None:
+    """Train a model and save next month's forecast."""
+    spark = build_session()
     if args.level == "card" and args.report:
         inputs = open_data_folder(spark, args.data_dir)
-        forecast_and_report(inputs, args.output, args.predictions_dir, args.reports_dir, settings)
+        forecast_and_report(inputs, args.output, args.predictions_dir, args.reports_dir, _settings(args))
     else:
-        run_forecast(spark, args.data_dir, args.level, args.output, args.predictions_dir, settings)
+        run_forecast(spark, args.data_dir, args.level, args.output, args.predictions_dir, _settings(args))
+
+
+def _update(args: argparse.Namespace) -> None:
+    """Add newly delivered batches to a stored history, retrain and save a card forecast."""
+    update_and_forecast(build_session(), args.data_dir, args.history_dir, args.predictions_dir, _settings(args))
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+def _report(args: argparse.Namespace) -> None:
+    """Reconcile and write the five views of a saved card forecast."""
+    spark = build_session()
     inputs = open_data_folder(spark, args.data_dir)
     if args.forecast:
         write_report(read_forecast(spark, args.forecast), inputs.cards, inputs.transactions, args.reports_dir)
@@ -33,39 +45,75 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         report_newest_snapshot(inputs.cards, inputs.transactions, args.predictions_dir, args.reports_dir)
 
 
-def _statistics(spark: SparkSession, args: argparse.Namespace) -> None:
-    inputs = open_data_folder(spark, args.data_dir)
+def _statistics(args: argparse.Namespace) -> None:
+    """Describe the monthly consumption of one card type."""
+    inputs = open_data_folder(build_session(), args.data_dir)
     save_segment_statistics(inputs.transactions, inputs.cards, args.output, args.card_type).show()
 
 
+def _load(args: argparse.Namespace) -> None:
+    """Load the new CSV files of a folder into a typed store, which the other jobs take as their data folder."""
+    DeliveryStore(build_session(), args.store_dir).load_folder(args.data_dir)
+
+
+def _query(args: argparse.Namespace) -> None:
+    """Run one ready-made query on a folder of Parquet tables."""
+    spark = build_session()
+    result = QUERIES[args.name](spark, args.data_dir)
+    if args.output is None:
+        result.show(truncate=False)
+    else:
+        with files.publishing(spark, args.output) as draft:
+            result.write.parquet(draft)
+
+
+def _queries(args: argparse.Namespace) -> None:
+    """List the ready-made queries and what each is for."""
+    for name, query in QUERIES.items():
+        print(f"{name:31} {query.__doc__}")
+
+
 def _parser() -> argparse.ArgumentParser:
-    data = argparse.ArgumentParser(add_help=False)
-    data.add_argument("--data-dir", required=True, help="folder of Parquet tables or raw CSV files")
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--predictions-dir", default="predictions", help="where stamped forecasts are kept")
-    folders.add_argument("--reports-dir", default="reports", help="where stamped reports are kept")
+    data, model, predictions, reports = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    switch = argparse.BooleanOptionalAction
+    data.add_argument("--data-dir", required=True, help="folder that holds the inputs")
+    model.add_argument("--model", choices=MODEL_TYPES, default=DEFAULT_MODEL_TYPE)
+    model.add_argument("--households", action=switch, default=True, help="use household features at card levels")
+    model.add_argument("--advance", action=switch, default=False, help="let the last month's quantities count")
+    predictions.add_argument("--predictions-dir", default="predictions", help="where stamped forecasts are kept")
+    reports.add_argument("--reports-dir", default="reports", help="where stamped reports are kept")
 
     parser = argparse.ArgumentParser(prog="rationcast", description="Monthly grain demand forecasts")
     jobs = parser.add_subparsers(required=True, metavar="job")
-    switch = {"action": argparse.BooleanOptionalAction}
 
-    forecast = jobs.add_parser("forecast", parents=[data, folders], help="train and save next month's forecast")
+    def job(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options = jobs.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run)
+        return options
+
+    forecast = job("forecast", _forecast, data, model, predictions, reports)
     forecast.add_argument("--level", choices=LEVELS, default="card")
-    forecast.add_argument("--model", choices=MODEL_TYPES, default=DEFAULT_MODEL_TYPE)
     forecast.add_argument("--output", help="save at this new path instead of under a stamped name")
-    forecast.add_argument("--households", **switch, default=True, help="use household features at card levels")
-    forecast.add_argument("--advance", **switch, default=False, help="let the last month's quantities count")
-    forecast.add_argument("--report", **switch, default=True, help="follow a card forecast with its report")
-    forecast.set_defaults(run=_forecast)
+    forecast.add_argument("--report", action=switch, default=True, help="follow a card forecast with its report")
 
-    report = jobs.add_parser("report", parents=[data, folders], help="write the views of a saved card forecast")
+    update = job("update", _update, data, model, predictions)
+    update.add_argument("--history-dir", required=True, help="where the history is kept from run to run")
+
+    report = job("report", _report, data, predictions, reports)
     report.add_argument("--forecast", help="report on this forecast instead of the newest")
-    report.set_defaults(run=_report)
 
-    statistics = jobs.add_parser("statistics", parents=[data], help="describe one card type's monthly consumption")
+    statistics = job("statistics", _statistics, data)
     statistics.add_argument("--card-type", default="A")
     statistics.add_argument("--output", required=True, help="new path for the CSV")
-    statistics.set_defaults(run=_statistics)
+
+    load = job("load", _load, data)
+    load.add_argument("--store-dir", required=True, help="where the typed tables are kept from run to run")
+
+    query = job("query", _query, data)
+    query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("--output", help="write the result as Parquet to this new path instead of showing its top")
+
+    job("queries", _queries)
     return parser
 
 
@@ -74,4 +122,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rationcast").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    args.run(args)

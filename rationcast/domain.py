@@ -1,5 +1,7 @@
 """The vocabulary of the ration system: column names, code lists and forecast levels."""
 
+from collections.abc import Sequence
+
 CARD = "card_no"
 SHOP = "home_fps"
 COMMODITY = "commodity_code"
@@ -39,8 +41,10 @@ LEVELS = {
 }
 
 
-def level_keys(level: str) -> tuple[str, ...]:
-    """The key columns of a named level."""
+def level_keys(level: str | Sequence[str]) -> tuple[str, ...]:
+    """The key columns of a named level. A list of transaction columns is a level of its own."""
+    if not isinstance(level, str):
+        return tuple(level)
     if level not in LEVELS:
         raise ValueError(f"Unknown level {level!r}; choose one of {', '.join(LEVELS)}")
     return LEVELS[level]

@@ -25,3 +25,9 @@ def error_scores(actual: str, predicted: str) -> list[Column]:
         (F.avg(F.when(truth > 0, miss / truth)) * 100).alias("mape"),
         F.when(F.count(truth) > 1, explained).alias("r2"),
     ]
+
+
+def scorecard(actual: str, predicted: str) -> list[Column]:
+    """The row count and both totals, which show a forecast's bias, followed by its `error_scores`."""
+    totals = [F.count("*").alias("num_rows"), F.sum(predicted).alias("predicted_kg"), F.sum(actual).alias("actual_kg")]
+    return totals + error_scores(actual, predicted)

@@ -83,7 +83,8 @@ class RidgeModel:
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per feature with its scaling and weight, and one for the intercept."""
         columns = ("feature", "feature_mean", "feature_std", "weight")
-        rows = [*zip(self.features, self.means, self.deviations, self.weights), ("intercept", None, None, self.intercept)]
+        rows = list(zip(self.features, self.means, self.deviations, self.weights))
+        rows.append(("intercept", None, None, self.intercept))
         schema = "feature string, feature_mean double, feature_std double, weight double"
         return small_frame(spark, [dict(zip(columns, row)) for row in rows], schema)
 

@@ -91,7 +91,7 @@ class Forest:
     depth: int = 10
     min_leaf_rows: int = 5
     seed: int = 42
-    bins: int = 64
+    bins: int = 32
 
     def fit(self, rows: DataFrame, features: Sequence[str]) -> TreeModel:
         """Learn `total_qty` from rows that have all features."""

@@ -2,11 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rationcast.domain import CARD, CARD_TYPE, CARD_TYPES, SHOP
-from rationcast.operators.panel import entity_rows
+from rationcast.domain import CARD, CARD_TYPE, CARD_TYPES, QUANTITY, SHOP
+from rationcast.operators.panel import dated, entity_rows, monthly_totals
 from rationcast.sources.tables import Inputs
 
 
@@ -62,3 +62,16 @@ def card_issues(inputs: Inputs) -> DataFrame:
         .select(CARD, F.explode(found).alias("issue"))
         .where(F.col("issue").isNotNull())
     )
+
+
+def implausible_months(lines: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Card-months whose total is at least `factor` times the median of that card's active months.
+
+    They are mostly slipped decimal points, and each one distorts the card's lags for the half year after it.
+    """
+    return (
+        monthly_totals(dated(lines), [CARD])
+        .where(F.col(QUANTITY) > 0)
+        .withColumn("usual_qty", F.percentile(QUANTITY, 0.5).over(Window.partitionBy(CARD)))
+        .where(F.col(QUANTITY) >= F.col("usual_qty") * factor)
+    )

@@ -107,3 +107,26 @@ def project_rolling_mean(
     return series.select(*keys, F.posexplode(continued).alias("step", PREDICTED)).select(
         *keys, ahead.alias("horizon"), PREDICTED, month_label(span.from_last(ahead)).alias(PREDICTION_MONTH)
     )
+
+
+def stock_levels(lines: DataFrame, keys: Sequence[str], service_level: float = 0.95) -> DataFrame:
+    """What to stock next month: the mean of the last three months, plus a safety stock.
+
+    The safety stock is the margin that would have covered the entity's demand, over that same mean, in the
+    `service_level` share of its past months.
+    """
+    span = month_span(lines)
+    expected = rolling_features(keys)[BASELINE_FEATURES["rolling_mean"]]
+    is_ahead, predicted = F.col(MONTH) == span.from_last(1), clip_at_zero(F.col("expected"))
+    shortfall = F.when(~is_ahead & F.col("expected").isNotNull(), F.col(QUANTITY) - predicted)
+    return (
+        quantity_panel(lines, keys, span.extended(1))
+        .withColumn("expected", expected)
+        .groupBy(*keys)
+        .agg(
+            F.max(F.when(is_ahead, predicted)).alias(PREDICTED),
+            clip_at_zero(F.percentile(shortfall, service_level)).alias("safety_stock_kg"),
+        )
+        .withColumn("stock_kg", F.col(PREDICTED) + F.col("safety_stock_kg"))
+        .withColumn(PREDICTION_MONTH, month_label(span.from_last(1)))
+    )

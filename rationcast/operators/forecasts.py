@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rationcast.domain import CARD, COMMODITY, MONTH, PREDICTED, PREDICTION_MONTH, QUANTITY, SHOP
-from rationcast.functions.metrics import error_scores
+from rationcast.functions.metrics import scorecard
 from rationcast.functions.months import month_label
+from rationcast.functions.numbers import sum_or_zero
 from rationcast.operators.hierarchy import KG, card_totals, subtotals, with_latest_shop
 from rationcast.operators.joins import join_lookup
 from rationcast.operators.panel import dated, entity_rows, month_span, monthly_totals, within_months
 from rationcast.operators.ranking import top_ranked
+from rationcast.sources.workspace import materialize
 
 
 def summarise(forecast: DataFrame, *by: str) -> DataFrame:
@@ -75,6 +77,43 @@ def gap_to_bottom_up(shop_forecast: DataFrame, totals: DataFrame) -> DataFrame:
     return direct.join(bottom_up, SHOP, "full").withColumn("gap_kg", gap)
 
 
+def scale_to_shops(forecast: DataFrame, shop_forecast: DataFrame, lines: DataFrame) -> DataFrame:
+    """Top-down reconciliation: each card's forecast scaled so that a shop's cards add up to the shop's own.
+
+    Cards share equally where they were all forecast at 0, and keep their value at a shop without a forecast.
+    """
+    placed = materialize(with_latest_shop(card_totals(forecast), lines))
+    shops = (
+        placed.groupBy(SHOP)
+        .agg(F.sum(KG).alias("bottom_up_kg"), F.count("*").alias("cards"))
+        .join(shop_forecast.select(SHOP, F.col(PREDICTED).alias("direct_kg")), SHOP)
+    )
+    share = F.coalesce(F.try_divide(KG, "bottom_up_kg"), 1 / F.col("cards"))
+    return join_lookup(placed, shops, [SHOP]).select(
+        CARD, SHOP, F.col(KG).alias(PREDICTED), F.coalesce(share * F.col("direct_kg"), KG).alias("reconciled_qty_kg")
+    )
+
+
+def revisions_by_shop(newer: DataFrame, older: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per shop, how one card forecast differs from an older one: by cards added, dropped and revised."""
+    new_kg, old_kg = F.col("new_kg"), F.col("old_kg")
+    both = newer.select(CARD, F.col(PREDICTED).alias("new_kg")).unionByName(
+        older.select(CARD, F.col(PREDICTED).alias("old_kg")), allowMissingColumns=True
+    )
+    per_card = both.groupBy(CARD).agg(F.sum(new_kg).alias("new_kg"), F.sum(old_kg).alias("old_kg"))
+    return (
+        with_latest_shop(per_card, lines)
+        .groupBy(SHOP)
+        .agg(
+            sum_or_zero(old_kg).alias("previous_kg"),
+            sum_or_zero(F.when(old_kg.isNull(), new_kg)).alias("added_kg"),
+            sum_or_zero(F.when(new_kg.isNull(), old_kg)).alias("dropped_kg"),
+            sum_or_zero(new_kg - old_kg).alias("revised_kg"),
+            sum_or_zero(new_kg).alias("newest_kg"),
+        )
+    )
+
+
 def with_actuals(forecasts: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The forecasts for months that the history covers, each with the `total_qty` that was then collected."""
     covered = {month.isoformat()[:7]: month for month in month_span(lines).months()}
@@ -87,13 +126,4 @@ def with_actuals(forecasts: DataFrame, lines: DataFrame, keys: Sequence[str]) ->
 
 def score_saved_runs(runs: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Totals and errors of every saved run whose month has since been observed."""
-    return (
-        with_actuals(runs, lines, keys)
-        .groupBy("saved_at", PREDICTION_MONTH)
-        .agg(
-            F.count("*").alias("num_rows"),
-            F.sum(PREDICTED).alias("predicted_kg"),
-            F.sum(QUANTITY).alias("actual_kg"),
-            *error_scores(QUANTITY, PREDICTED),
-        )
-    )
+    return with_actuals(runs, lines, keys).groupBy("saved_at", PREDICTION_MONTH).agg(*scorecard(QUANTITY, PREDICTED))

@@ -44,7 +44,9 @@ class Forecaster:
     The model table is kept on shared storage for the length of the `with` block. Models and forecasts outlive it.
     """
 
-    def __init__(self, inputs: Inputs, level: str = "card", *, households: bool = True, advance: bool = False):
+    def __init__(
+        self, inputs: Inputs, level: str | Sequence[str] = "card", *, households: bool = True, advance: bool = False
+    ) -> None:
         self.keys = level_keys(level)
         self.features = feature_names(self.keys, households)
         self.span = month_span(inputs.transactions)
@@ -90,7 +92,7 @@ class Forecaster:
         return materialize(_as_forecast(scored, [*self.keys, *keep], self.span))
 
 
-def forecast_with(model: Model, inputs: Inputs, level: str = "card") -> DataFrame:
+def forecast_with(model: Model, inputs: Inputs, level: str | Sequence[str] = "card") -> DataFrame:
     """Forecast from any history with a model fitted earlier, without training or storing anything."""
     keys, span = level_keys(level), month_span(inputs.transactions)
     table = feature_table(inputs, keys, households=not set(model.features) <= set(BASE_FEATURES), span=span)

@@ -69,7 +69,8 @@ class ConsumptionTable(IncrementalTable):
         commit.upsert("cells", self._changed_cells(commit, lines, touched), CELL)
 
     def _changed_cells(self, commit: Commit, lines: DataFrame, touched: list[date]) -> DataFrame:
-        tallies = commit.write("tallies", tally_transactions(dated(lines), [CARD]), partition_by=[MONTH])
+        # Sorted by month, the files can be pruned by their statistics without being split into many small ones.
+        tallies = commit.write("tallies", tally_transactions(dated(lines), [CARD]).sortWithinPartitions(MONTH))
         if self._log.has_table("tallies"):
             same_months = self._log.appended("tallies").where(F.col(MONTH).isin(touched))
             same_cells = join_lookup(same_months, tallies.select(*CELL).distinct(), CELL, "left_semi")

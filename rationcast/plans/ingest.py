@@ -1,6 +1,7 @@
 """Getting raw data into typed, stored tables."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,17 @@ from rationcast.operators.features import with_clock_parts
 from rationcast.plans.concurrency import side_by_side
 from rationcast.sources import files
 from rationcast.sources.commits import CommitLog
-from rationcast.sources.deliveries import ACCEPTED, judge_files, lines_of_folder, typed_records
+from rationcast.sources.deliveries import ACCEPTED, judge_files, lines_of_folder, lines_of_table, typed_records
+from rationcast.sources.history import TransactionHistory
 from rationcast.sources.schemas import LAYOUTS
-from rationcast.sources.tables import TRANSACTIONS_TABLE, Inputs, read_inputs, table_path
+from rationcast.sources.tables import (
+    NEW_TRANSACTIONS_TABLE,
+    TRANSACTIONS_TABLE,
+    Inputs,
+    read_inputs,
+    read_table,
+    table_path,
+)
 from rationcast.sources.workspace import work_folder
 
 logger = logging.getLogger(__name__)
@@ -23,33 +32,29 @@ REFUSALS_LOGGED = 20
 
 
 class DeliveryStore:
-    """Typed tables loaded from CSV deliveries, and the verdict on every file offered so far."""
+    """Typed tables loaded from CSV deliveries, and the verdict on every file offered so far.
+
+    A file is known by its id. A corrected file must therefore be delivered under a new one.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._log = CommitLog(spark, path)
 
-    def load(self, lines: DataFrame, kind: str | None = None) -> None:
-        """Judge the files not seen before, of one kind or of all, and store the rows of those that pass.
+    def exists(self) -> bool:
+        """Whether anything has been loaded here."""
+        return self._log.has_table("files")
 
-        Verdicts and rows land in one commit, so a rerun after a stop loads no file twice and loses none.
-        """
-        if kind is not None:
-            lines = lines.where(F.col("kind") == kind)
-        if self._log.has_table("files"):
+    def load_table(self, deliveries: DataFrame, kind: str | None = None) -> None:
+        """Load the new files, of one kind or of all, from a table of `file_id`, `kind` and `content`."""
+        lines = lines_of_table(deliveries if kind is None else deliveries.where(F.col("kind") == kind))
+        if self.exists():
             lines = lines.join(self.verdicts(), "file_id", "left_anti")
-            if lines.isEmpty():
-                logger.info("No new files to load")
-                return
-        with self._log.commit("load") as commit:
-            refused = commit.write("files", judge_files(lines)).where(F.col("status") != ACCEPTED)
-            accepted = lines.join(refused, "file_id", "left_anti")
+        self._load(lines, LAYOUTS if kind is None else [kind])
 
-            def store(name: str) -> None:
-                commit.write(name, typed_records(accepted.where(F.col("kind") == name), name))
-
-            side_by_side(self._log.spark, store, LAYOUTS if kind is None else [kind])
-            for row in refused.orderBy("file_id").take(REFUSALS_LOGGED):
-                logger.warning("Refused %s file %s: %s", row.kind, row.file_id, row.status)
+    def load_folder(self, folder: str) -> None:
+        """Load the new `.csv` files under a folder. A word in each file's path tells its kind."""
+        with lines_of_folder(self._log.spark, folder, skip=self.verdicts() if self.exists() else None) as lines:
+            self._load(lines, LAYOUTS)
 
     def verdicts(self) -> DataFrame:
         """One row per file offered, with its `status`."""
@@ -64,26 +69,43 @@ class DeliveryStore:
         return self._log.appended(kind)
 
     def inputs(self) -> Inputs:
-        """The loaded tables as the inputs of a forecast."""
-        return Inputs.from_tables(self.records("transactions"), self.records("members"), self.records("cards"))
-
-
-def load_inputs(lines: DataFrame, store_path: str) -> Inputs:
-    """Load deliveries of all kinds and report what came of them."""
-    store = DeliveryStore(lines.sparkSession, store_path)
-    store.load(lines)
-    inputs = store.inputs()
-    logger.info("The verdict on every file is stored under %s", store_path)
-    for profile in profile_inputs(inputs).collect():
-        logger.info("Loaded %s", profile.asDict())
-    return inputs
+        """The loaded tables as the inputs of a forecast. Their rows, cards and date range are logged."""
+        inputs = Inputs.from_tables(self.records("transactions"), self.records("members"), self.records("cards"))
+        for profile in profile_inputs(inputs).collect():
+            logger.info("Loaded %s", profile.asDict())
+        return inputs
+
+    def _load(self, lines: DataFrame, kinds: Iterable[str]) -> None:
+        """Store verdicts and rows in one commit, so that a rerun after a stop loads no file twice and loses none."""
+        if self.exists() and lines.isEmpty():
+            logger.info("No new files to load")
+            return
+        with self._log.commit("load") as commit:
+            refused = commit.write("files", judge_files(lines)).where(F.col("status") != ACCEPTED)
+            accepted = lines.join(refused, "file_id", "left_anti")
+            side_by_side(self._log.spark, lambda kind: commit.write(kind, typed_records(accepted, kind)), kinds)
+            for row in refused.orderBy("file_id").take(REFUSALS_LOGGED):
+                logger.warning("Refused %s file %s: %s", row.kind, row.file_id, row.status)
+        logger.info("The verdict on every file is stored under %s", self._log.path)
 
 
 def open_data_folder(spark: SparkSession, data_dir: str, households: bool = True) -> Inputs:
-    """The inputs in a data folder: its Parquet tables if it has them, else its CSV files."""
+    """The inputs in a folder that holds Parquet tables, a `DeliveryStore`, or raw CSV files still to be loaded."""
     if files.exists(spark, table_path(data_dir, TRANSACTIONS_TABLE)):
         return read_inputs(spark, data_dir, households)
-    return load_inputs(lines_of_folder(spark, data_dir), work_folder(spark, "loaded"))
+    store = DeliveryStore(spark, data_dir)
+    if not store.exists():
+        store = DeliveryStore(spark, work_folder(spark, "loaded"))
+        store.load_folder(data_dir)
+    return store.inputs()
+
+
+def bring_history_up_to_date(spark: SparkSession, data_dir: str, history_dir: str) -> TransactionHistory:
+    """Store whatever a history lacks of a data folder's opening transactions and delivered batches."""
+    history = TransactionHistory(spark, history_dir)
+    history.open_with(read_table(spark, data_dir, TRANSACTIONS_TABLE))
+    history.append_deliveries(read_table(spark, data_dir, NEW_TRANSACTIONS_TABLE))
+    return history
 
 
 def replace_typed_history(lines: DataFrame, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rationcast.domain import CARD
+from rationcast.domain import CARD, CARD_TYPE
 from rationcast.operators.ranking import exact_median
 from rationcast.operators.summaries import allotments_of_type, lines_per_card_type
 from rationcast.sources import files
@@ -14,6 +14,9 @@ from rationcast.sources.workspace import materialize, small_frame
 
 logger = logging.getLogger(__name__)
 
+# A warning names at most so many card types, commonest first.
+TYPES_LOGGED = 100
+
 STATISTICS = "card_type string, num_lines bigint, mean_kg double, median_kg double, std_kg double, num_cards bigint"
 
 
@@ -23,19 +26,20 @@ def save_segment_statistics(lines: DataFrame, cards: DataFrame, output: str, car
     The one row is saved as CSV at `output`. A type without lines gives no row and writes nothing.
     """
     spark = lines.sparkSession
-    coverage = dict(lines_per_card_type(lines, cards).collect())
-    untyped = coverage.pop(None, 0)
-    if untyped:
-        logger.warning("%d transaction lines have no card type", untyped)
-    if card_type not in coverage:
-        logger.warning("Card type %r has no lines; the types present are %s", card_type, sorted(coverage))
+    coverage, is_untyped = lines_per_card_type(lines, cards), F.col(CARD_TYPE).isNull()
+    num_lines = dict(coverage.where(is_untyped | (F.col(CARD_TYPE) == card_type)).collect())
+    if None in num_lines:
+        logger.warning("%d transaction lines have no card type", num_lines[None])
+    if card_type not in num_lines:
+        present = [name for name, _ in coverage.where(~is_untyped).orderBy(F.desc("num_lines")).take(TYPES_LOGGED)]
+        logger.warning("Card type %r has no lines; the types present are %s", card_type, present)
         return small_frame(spark, [], STATISTICS)
 
     allotments = materialize(allotments_of_type(lines, cards, card_type).select(CARD, "kg"))
     spread = allotments.select(
         F.avg("kg").alias("mean_kg"), F.stddev_samp("kg").alias("std_kg"), F.count_distinct(CARD).alias("num_cards")
     )
-    figures = {"card_type": card_type, "num_lines": coverage[card_type], "median_kg": exact_median(allotments, "kg")}
+    figures = {"card_type": card_type, "num_lines": num_lines[card_type], "median_kg": exact_median(allotments, "kg")}
     statistics = small_frame(spark, [figures | spread.collect()[0].asDict()], STATISTICS)
     with files.publishing(spark, output) as draft:
         write_csv(statistics, draft)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rationcast.domain import CARD, CARD_TYPE, LEVELS, MONTH, QUANTITY, SHOP
 from rationcast.operators import features, households, panel
 from rationcast.plans.studies import export_training_sets
-from rationcast.sources.tables import read_inputs, read_members, read_transactions
+from rationcast.sources.tables import read_cards, read_inputs, read_members, read_transactions
 from rationcast.sources.workspace import work_folder
 
 
@@ -55,8 +55,8 @@ def household_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_with_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card panel with each card's demographics, type and registered size."""
-    inputs = read_inputs(spark, data_dir)
-    attached = households.attach_households(panel.quantity_panel(inputs.transactions, [CARD]), inputs.members, inputs.cards)
+    members, cards = read_members(spark, data_dir), read_cards(spark, data_dir)
+    attached = households.attach_households(_card_panel(spark, data_dir), members, cards)
     return attached.select(CARD, MONTH, QUANTITY, CARD_TYPE, *households.HOUSEHOLD_FEATURES)
 
 

@@ -35,7 +35,8 @@ _ROLLING = "rolling_mean_3m, rolling_mean_6m, rolling_std_3m, rolling_std_6m"
 _ACTIVITY = "cumulative_active_months, cumulative_avg_qty, months_since_start, activity_rate"
 _CALENDAR = "month_sin, month_cos, quarter, is_festival_season, is_monsoon"
 _BASE = f"lag_1, lag_2, lag_3, lag_6, {_ROLLING}, {_CALENDAR}, {_ACTIVITY}"
-_HOUSEHOLD = "num_members, avg_age, gender_ratio, num_children, num_adults, num_elderly, card_type_encoded, no_of_members"
+_DEMOGRAPHICS = "num_members, avg_age, gender_ratio, num_children, num_adults, num_elderly"
+_HOUSEHOLD = f"{_DEMOGRAPHICS}, card_type_encoded, no_of_members"
 
 MONTHLY_CONSUMPTION = f"""{HISTORY}
 SELECT card_no, m AS allotment_yearmonth, coalesce(sum(qty), 0) AS total_qty,

@@ -17,10 +17,8 @@ from rationcast.plans.forecast import (
     update_and_forecast,
 )
 from rationcast.plans.forecaster import Forecaster, forecast_with
-from rationcast.plans.ingest import load_inputs
+from rationcast.plans.ingest import DeliveryStore
 from rationcast.sources import tables
-from rationcast.sources.deliveries import lines_of_table
-from rationcast.sources.history import TransactionHistory
 from rationcast.sources.schemas import typed_transactions
 from rationcast.sources.snapshots import read_forecast, snapshot_path, write_forecast
 from rationcast.sources.workspace import small_frame, work_folder
@@ -70,19 +68,16 @@ def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_run_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card forecast for another region, from its raw CSV deliveries to the saved result."""
-    lines = lines_of_table(tables.read_table(spark, data_dir, tables.CSV_FILES_TABLE))
     folder = work_folder(spark, "region")
-    return forecast_inputs(load_inputs(lines, f"{folder}/loaded"), predictions_dir=f"{folder}/predictions").forecast
+    store = DeliveryStore(spark, f"{folder}/loaded")
+    store.load_table(tables.read_table(spark, data_dir, tables.CSV_FILES_TABLE))
+    return forecast_inputs(store.inputs(), predictions_dir=f"{folder}/predictions").forecast
 
 
 def append_and_reforecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly update: add the delivered batches to a stored history, retrain and save a fresh forecast."""
     folder = work_folder(spark, "update")
-    history = TransactionHistory(spark, f"{folder}/history")
-    history.open_with(tables.read_table(spark, data_dir, tables.TRANSACTIONS_TABLE))
-    deliveries = tables.read_table(spark, data_dir, tables.NEW_TRANSACTIONS_TABLE)
-    members, cards = tables.read_members(spark, data_dir), tables.read_cards(spark, data_dir)
-    return update_and_forecast(history, deliveries, members, cards, f"{folder}/predictions").forecast
+    return update_and_forecast(spark, data_dir, f"{folder}/history", f"{folder}/predictions").forecast
 
 
 def forecast_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +128,11 @@ def boosting_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.tune_boosting(tables.read_inputs(spark, data_dir))
 
 
+def ridge_errors_by_card_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the linear card model plans too little or too much for any card type in the held-out month."""
+    return studies.errors_by_card_type(tables.read_inputs(spark, data_dir))
+
+
 def ridge_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out test repeated for each of the last six months, to see whether accuracy is stable."""
     return studies.walk_forward(tables.read_transactions(spark, data_dir))

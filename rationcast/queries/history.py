@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rationcast.domain import COMMODITY, MONTH
+from rationcast.domain import CARD, COMMODITY, MONTH
 from rationcast.functions.labels import commodity_name
 from rationcast.operators import households, lifecycle, shops, sketches, summaries
 from rationcast.plans.segments import save_segment_statistics
@@ -74,8 +74,9 @@ def new_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly need of cards without a history, from the cards of the same type and size."""
-    estimates = materialize(lifecycle.cold_start_estimates(read_transactions(spark, data_dir), read_cards(spark, data_dir)))
-    logger.info("%d registered cards have no history", estimates.select("card_no").distinct().count())
+    lines, cards = read_transactions(spark, data_dir), read_cards(spark, data_dir)
+    estimates = materialize(lifecycle.cold_start_estimates(lines, cards))
+    logger.info("%d registered cards have no history", estimates.select(CARD).distinct().count())
     return estimates
 
 

@@ -6,30 +6,26 @@ from pyspark.sql import functions as F
 from rationcast.domain import MONTH, QUANTITY
 from rationcast.functions.months import month_of
 from rationcast.functions.numbers import sum_or_zero, to_number
-from rationcast.operators.audit import card_issues, profile_inputs
+from rationcast.operators.audit import card_issues, implausible_months, profile_inputs
 from rationcast.plans.incremental import PanelTable
-from rationcast.plans.ingest import DeliveryStore, replace_typed_history
+from rationcast.plans.ingest import DeliveryStore, bring_history_up_to_date, replace_typed_history
 from rationcast.sources import tables
 from rationcast.sources.deliveries import judge_files, lines_of_table
-from rationcast.sources.history import TransactionHistory, split_batches
+from rationcast.sources.history import split_batches
 from rationcast.sources.schemas import BATCH_DATE, typed_transactions
 from rationcast.sources.snapshots import export_runs, newest_snapshot, read_forecast
 from rationcast.sources.workspace import work_folder
 
 
-def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines_of_table(tables.read_table(spark, data_dir, tables.CSV_FILES_TABLE))
-
-
 def _load(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     store = DeliveryStore(spark, work_folder(spark, "loaded"))
-    store.load(_delivered_lines(spark, data_dir), kind)
+    store.load_table(tables.read_table(spark, data_dir, tables.CSV_FILES_TABLE), kind)
     return store.records(kind)
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a run: whether each delivered CSV file loads, why not, and how many numbers it loses."""
-    return judge_files(_delivered_lines(spark, data_dir))
+    return judge_files(lines_of_table(tables.read_table(spark, data_dir, tables.CSV_FILES_TABLE)))
 
 
 def load_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +58,16 @@ def card_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_issues(tables.read_inputs(spark, data_dir))
 
 
+def suspect_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a card took three times its usual quantity or more, to be checked before training."""
+    return implausible_months(tables.read_transactions(spark, data_dir))
+
+
 def append_transaction_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each delivered batch to a stored history once, then account for it by batch and month."""
-    history = TransactionHistory(spark, work_folder(spark, "history"))
-    history.open_with(tables.read_table(spark, data_dir, tables.TRANSACTIONS_TABLE))
-    history.append_deliveries(tables.read_table(spark, data_dir, tables.NEW_TRANSACTIONS_TABLE))
     return (
-        history.read()
+        bring_history_up_to_date(spark, data_dir, work_folder(spark, "history"))
+        .read()
         .groupBy(BATCH_DATE, month_of("allotment_date").alias(MONTH))
         .agg(F.count("*").alias("num_lines"), sum_or_zero(to_number(F.col("qty"))).alias(QUANTITY))
     )
@@ -86,6 +85,7 @@ def merge_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_forecast_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all saved runs as CSV snapshots and read back the card-level one that a report would take."""
     folder = work_folder(spark, "predictions")
-    export_runs({level: tables.read_saved_forecasts(spark, data_dir, level) for level in tables.FORECAST_TABLES}, folder)
+    saved = {level: tables.read_saved_forecasts(spark, data_dir, level) for level in tables.FORECAST_TABLES}
+    export_runs(saved, folder)
     snapshot = newest_snapshot(spark, folder)
     return read_forecast(spark, snapshot.path).select(F.lit(snapshot.name).alias("snapshot_name"), "*")

@@ -1,6 +1,6 @@
 """Expected results of the loading queries, in DuckDB SQL."""
 
-from rationcast.queries.shared_sql import HISTORY, HISTORY_AND_DELIVERIES, number, panel
+from rationcast.queries.shared_sql import CARD_PANEL, HISTORY, HISTORY_AND_DELIVERIES, number, panel
 
 STORE_TYPED_TRANSACTIONS = f"""{HISTORY}
 SELECT * EXCLUDE (shop, m), year(m)::INT AS allotment_year, month(m)::INT AS allotment_month,
@@ -26,6 +26,11 @@ FROM (
     UNION SELECT card_no, 'unknown_type' FROM ration_cards WHERE card_type IS NULL OR card_type NOT IN ('A', 'PH', 'S')
 ) WHERE card_no IS NOT NULL"""
 
+SUSPECT_QUANTITIES = f"""{CARD_PANEL}
+SELECT card_no, allotment_yearmonth, total_qty, usual_qty
+FROM panel JOIN (SELECT card_no, median(total_qty) AS usual_qty FROM panel WHERE total_qty > 0 GROUP BY card_no)
+USING (card_no) WHERE total_qty >= 3 * usual_qty"""
+
 APPEND_TRANSACTION_BATCHES = f"""
 SELECT batch_date, date_trunc('month', allotment_date)::DATE AS allotment_yearmonth,
        count(*) AS num_lines, coalesce(sum({number("qty")}), 0) AS total_qty

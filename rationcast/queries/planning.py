@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rationcast.domain import CARD, LEVELS, PREDICTION_MONTH, SHOP
 from rationcast.operators import baselines, forecasts, hierarchy, lifecycle
-from rationcast.sources.tables import read_cards, read_newest_forecast, read_saved_forecasts, read_transactions
+from rationcast.sources.tables import (
+    read_cards,
+    read_newest_forecast,
+    read_previous_forecast,
+    read_saved_forecasts,
+    read_transactions,
+)
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +35,8 @@ def recursive_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame
 
 def shop_demand_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many kilograms each shop needs next month: its cards' three-month means, summed bottom-up."""
-    lines = read_transactions(spark, data_dir)
-    totals = hierarchy.tagged_totals(baselines.rolling_mean_forecast(lines, [CARD]), read_cards(spark, data_dir), lines)
+    lines, cards = read_transactions(spark, data_dir), read_cards(spark, data_dir)
+    totals = hierarchy.tagged_totals(baselines.rolling_mean_forecast(lines, [CARD]), cards, lines)
     shops = hierarchy.with_card_average(hierarchy.subtotals(totals, SHOP, PREDICTION_MONTH))
     return shops.select(SHOP, hierarchy.KG, "num_cards", "avg_per_card", PREDICTION_MONTH)
 
@@ -63,3 +69,26 @@ def saved_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved card forecast against what was collected afterwards."""
     runs = read_saved_forecasts(spark, data_dir)
     return forecasts.score_saved_runs(runs, read_transactions(spark, data_dir), [CARD])
+
+
+def saved_shop_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved shop forecast against what the shops handed out afterwards."""
+    runs = read_saved_forecasts(spark, data_dir, "fps")
+    return forecasts.score_saved_runs(runs, read_transactions(spark, data_dir), [SHOP])
+
+
+def shop_safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each shop should stock of each commodity so as not to run out in 19 months of 20."""
+    return baselines.stock_levels(read_transactions(spark, data_dir), LEVELS["fps_commodity"])
+
+
+def reconciled_card_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest card forecast scaled to the newest shop forecast, so that both levels tell the same story."""
+    by_card, by_shop = (read_newest_forecast(spark, data_dir, level) for level in ("card", "fps"))
+    return forecasts.scale_to_shops(by_card, by_shop, read_transactions(spark, data_dir))
+
+
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each shop's need changed between the last two card runs, for amending orders already placed."""
+    newest, previous = read_newest_forecast(spark, data_dir), read_previous_forecast(spark, data_dir)
+    return forecasts.revisions_by_shop(newest, previous, read_transactions(spark, data_dir))

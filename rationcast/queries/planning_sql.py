@@ -98,14 +98,61 @@ FROM (SELECT home_fps, predicted_qty_kg AS direct FROM shop_forecasts
       UNION ALL BY NAME SELECT home_fps, predicted_qty_kg AS bottom_up FROM master)
 GROUP BY home_fps"""
 
-SAVED_FORECAST_ACCURACY = f"""{HISTORY},
+
+def _accuracy(table: str, key: str, key_of_line: str) -> str:
+    return f"""{HISTORY},
 outcomes AS (
     SELECT saved_at, prediction_month, predicted_qty_kg AS predicted,
            coalesce((SELECT sum(qty) FROM lines
-                     WHERE lines.card_no = f.card_no AND strftime(m, '%Y-%m') = f.prediction_month), 0) AS actual
-    FROM card_forecasts f
-    WHERE card_no IS NOT NULL AND prediction_month IN (SELECT strftime(m, '%Y-%m') FROM months)
+                     WHERE lines.{key_of_line} = f.{key} AND strftime(m, '%Y-%m') = f.prediction_month), 0) AS actual
+    FROM {table} f
+    WHERE {key} IS NOT NULL AND prediction_month IN (SELECT strftime(m, '%Y-%m') FROM months)
 )
 SELECT saved_at, prediction_month, count(*) AS num_rows, sum(predicted) AS predicted_kg,
        sum(actual) AS actual_kg, {ERRORS}
 FROM outcomes GROUP BY saved_at, prediction_month"""
+
+
+SAVED_FORECAST_ACCURACY = _accuracy("card_forecasts", "card_no", "card_no")
+
+SAVED_SHOP_FORECAST_ACCURACY = _accuracy("shop_forecasts", "home_fps", "shop")
+
+SHOP_SAFETY_STOCK = f"""{PAIR_PANEL},
+shortfalls AS (
+    SELECT home_fps, commodity_code, now.total_qty - greatest(avg(past.total_qty), 0) AS shortfall
+    FROM panel now JOIN panel past USING (home_fps, commodity_code)
+    WHERE past.months_back - now.months_back BETWEEN 1 AND 3
+    GROUP BY home_fps, commodity_code, now.months_back, now.total_qty
+),
+margins AS (SELECT home_fps, commodity_code, quantile_cont(shortfall, 0.95) AS margin FROM shortfalls GROUP BY ALL),
+means AS (
+    SELECT home_fps, commodity_code, greatest(avg(total_qty), 0) AS predicted_qty_kg
+    FROM panel WHERE months_back < 3 GROUP BY ALL
+)
+SELECT means.*, greatest(coalesce(margin, 0), 0) AS safety_stock_kg, predicted_qty_kg + safety_stock_kg AS stock_kg,
+       {NEXT_MONTH} AS prediction_month
+FROM means LEFT JOIN margins USING (home_fps, commodity_code)"""
+
+RECONCILED_CARD_FORECAST = f"""{MASTER},
+placed AS (
+    SELECT card_no, coalesce(home_fps, 'UNKNOWN') AS home_fps, sum(predicted_qty_kg) AS kg
+    FROM newest LEFT JOIN latest_shop USING (card_no) GROUP BY ALL
+),
+direct AS (FROM shop_forecasts WHERE saved_at = (SELECT max(saved_at) FROM shop_forecasts))
+SELECT card_no, home_fps, kg AS predicted_qty_kg,
+       CASE WHEN direct.predicted_qty_kg IS NULL THEN kg
+            WHEN sum(kg) OVER shop = 0 THEN direct.predicted_qty_kg / count(*) OVER shop
+            ELSE direct.predicted_qty_kg * kg / sum(kg) OVER shop END AS reconciled_qty_kg
+FROM placed LEFT JOIN direct USING (home_fps) WINDOW shop AS (PARTITION BY home_fps)"""
+
+FORECAST_REVISIONS = f"""{HISTORY}{SHOP_OF_CARD},
+per_card AS (
+    SELECT card_no, sum(predicted_qty_kg) FILTER (age = 1) AS new_kg, sum(predicted_qty_kg) FILTER (age = 2) AS old_kg
+    FROM (SELECT *, dense_rank() OVER (ORDER BY saved_at DESC) AS age FROM card_forecasts)
+    WHERE age <= 2 GROUP BY card_no
+)
+SELECT coalesce(home_fps, 'UNKNOWN') AS home_fps, coalesce(sum(old_kg), 0) AS previous_kg,
+       coalesce(sum(new_kg) FILTER (old_kg IS NULL), 0) AS added_kg,
+       coalesce(sum(old_kg) FILTER (new_kg IS NULL), 0) AS dropped_kg,
+       coalesce(sum(new_kg - old_kg), 0) AS revised_kg, coalesce(sum(new_kg), 0) AS newest_kg
+FROM per_card LEFT JOIN latest_shop USING (card_no) GROUP BY 1"""

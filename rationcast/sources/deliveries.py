@@ -5,7 +5,11 @@ the same table of lines (`file_id`, `kind`, `header`, `record_no`, `line`), on w
 The header line is record 0, and a file without any line has one row with a null `record_no`.
 """
 
-from urllib.parse import unquote, urlparse
+import re
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,20 +22,16 @@ from rationcast.functions.csv_text import (
     split_fields,
     to_clock,
 )
-from rationcast.functions.numbers import to_number
-from rationcast.operators.joins import join_lookup
 from rationcast.sources import files
-from rationcast.sources.schemas import LAYOUTS, TRANSACTIONS, Field, coerce
-from rationcast.sources.workspace import materialize, small_frame
+from rationcast.sources.schemas import LAYOUTS, Field, coerce
+from rationcast.sources.workspace import scratch_table, small_frame
 
 ACCEPTED = "ok"
 
-# The verdicts on a file. The first that applies is given.
-STATUSES = ("unknown_kind", "empty", "broken_quoting", "missing_column", "long_line", "bad_date", ACCEPTED)
-
 # The word in a file's path that gives away its kind. The first one found decides.
 KIND_HINTS = {"member": "members", "card": "cards", "txn": "transactions", "transaction": "transactions"}
 
+_URI_PREFIX = r"\A[^/]*(//[^/]*)?"
 _HEADERS = list(dict.fromkeys(field.header for layout in LAYOUTS.values() for field in layout))
 
 
@@ -46,12 +46,23 @@ def _slot(field: Field) -> Column:
     return F.col("header.slots")[_HEADERS.index(field.header)]
 
 
-def _text_at(slot: Column) -> Column:
-    return field_text(F.get("fields", slot))
+def _text_of(field: Field) -> Column:
+    return field_text(F.get("fields", _slot(field)))
+
+
+def _parse(text: Column, dtype: str) -> Column:
+    return to_clock(text, dtype) if dtype in CLOCK_FORMATS else coerce(text, "string", dtype)
 
 
 def lines_of_table(deliveries: DataFrame) -> DataFrame:
-    """The lines of a table of `file_id`, `kind` and `content`, found without a shuffle."""
+    """The lines of a table of `file_id`, `kind` and `content`.
+
+    Parsing costs far more than reading, so a table with fewer partitions than there are cores is spread
+    first. A large one needs no shuffle.
+    """
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    if deliveries.rdd.getNumPartitions() < cores:
+        deliveries = deliveries.repartition(cores, "file_id")
     split = deliveries.select("file_id", "kind", filled_lines(F.col("content")).alias("lines"))
     numbered = _with_header(split, F.get("lines", 0)).select(
         "file_id", "kind", "header", F.posexplode_outer("lines").alias("record_no", "line")
@@ -64,84 +75,110 @@ def kind_of(file_name: str) -> str:
     return next((kind for hint, kind in KIND_HINTS.items() if hint in file_name.lower()), "unknown")
 
 
-def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all `.csv` files under a folder; `file_id` is a file's path inside it.
+@contextmanager
+def lines_of_folder(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> Iterator[DataFrame]:
+    """The lines of the `.csv` files under a folder, for the length of the block.
 
-    A large file is read in blocks by many tasks. Only one row per block is sorted to find the file's header
-    and each block's first record number.
+    `file_id` is a file's path inside the folder; files whose id is in `skip` are not even opened. A large file
+    is read in blocks by many tasks, and only one row per block is sorted to find the file's header and each
+    block's first record number.
     """
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    # Lines are cut and checkpointed once, so that their positions cannot change under a retry.
-    lines = materialize(
+    uri_path = F.regexp_replace("_metadata.file_path", _URI_PREFIX, "")
+    listing = _listing(text, folder)
+    if skip is not None:
+        listing = listing.join(skip, "file_id", "left_anti")
+        text = text.where(uri_path.isin([path for (path,) in listing.select("uri_path").collect()]))
+    positioned = (
         text.select(
-            F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "").alias("uri_path"),
+            uri_path.alias("uri_path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
         .where(F.col("line") != "")
         .withColumn("position", F.monotonically_increasing_id())
     )
-    in_file = Window.partitionBy("uri_path").orderBy("block")
-    blocks = (
-        lines.groupBy("uri_path", "block")
-        .agg(F.count("*").alias("size"), F.min(F.struct("position", "line")).alias("top"))
-        .withColumn("shift", F.sum("size").over(in_file) - F.col("size") - F.col("top.position"))
-        .withColumn("header", F.first("top.line").over(in_file))
-    )
-    described = _with_header(_listing(text, folder).join(blocks, "uri_path", "left"), F.col("header"))
-    filled = join_lookup(lines, described, ["uri_path", "block"], "inner").select(
-        "file_id", "kind", "header", (F.col("position") + F.col("shift")).alias("record_no"), "line"
-    )
-    without_lines = described.where(F.col("block").isNull()).select("file_id", "kind", "header")
-    return filled.unionByName(without_lines, allowMissingColumns=True)
+    # Positions depend on how the files were cut into blocks, so the cut is made once and stored. Storing the
+    # blocks as well tells the planner whether they are few enough to broadcast.
+    with scratch_table(positioned) as lines, scratch_table(_blocks(lines, listing)) as blocks:
+        numbered = lines.join(blocks, ["uri_path", "block"]).select(
+            "file_id", "kind", "header", (F.col("position") + F.col("shift")).alias("record_no"), "line"
+        )
+        without_lines = blocks.where(F.col("block").isNull()).select("file_id", "kind", "header")
+        yield numbered.unionByName(without_lines, allowMissingColumns=True)
 
 
 def _listing(text: DataFrame, folder: str) -> DataFrame:
     """One row per file that the reader found, empty ones included."""
     spark = text.sparkSession
-    root = urlparse(files.full_path(spark, folder)).path
+    root = re.sub(_URI_PREFIX, "", files.full_path(spark, folder))
     rows = []
     for uri in text.inputFiles():
-        uri_path = urlparse(uri).path
+        uri_path = re.sub(_URI_PREFIX, "", uri)
         name = unquote(uri_path.removeprefix(f"{root}/"))
         rows.append({"uri_path": uri_path, "file_id": name, "kind": kind_of(name)})
+    if not rows:
+        raise FileNotFoundError(f"There are no CSV files under {folder}")
     return small_frame(spark, rows, "uri_path string, file_id string, kind string")
 
 
-def judge_files(lines: DataFrame) -> DataFrame:
-    """Per file: `status`, `num_records` and, if accepted, `num_bad_numbers` (numbers that load as null)."""
-    kind = F.col("kind")
-    clocks = [field for field in TRANSACTIONS if field.dtype in CLOCK_FORMATS]
-    measure_slot = F.coalesce(
-        *(F.when(kind == name, _slot(f)) for name, layout in LAYOUTS.items() for f in layout if f.dtype == "double")
-    )
-    lowest_required_slot = F.coalesce(
-        *(
-            F.when(kind == name, F.least(*(_slot(field) for field in layout if field.required)))
-            for name, layout in LAYOUTS.items()
+def _blocks(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per block, its file's header and the `shift` that turns a line's position into its record number."""
+    in_file = Window.partitionBy("uri_path").orderBy("block")
+    blocks = (
+        lines.groupBy("uri_path", "block")
+        .agg(F.count("*").alias("size"), F.min(F.struct("position", "line")).alias("top"))
+        .select(
+            "uri_path",
+            "block",
+            (F.sum("size").over(in_file) - F.col("size") - F.col("top.position")).alias("shift"),
+            F.first("top.line").over(in_file).alias("header"),
         )
     )
-    texts = lines.withColumn("fields", split_fields(F.col("line"))).withColumns(
-        {"measure": _text_at(measure_slot), **{field.name: _text_at(_slot(field)) for field in clocks}}
-    )
-    unreadable_clocks = [F.col(f.name).isNotNull() & to_clock(F.col(f.name), f.dtype).isNull() for f in clocks]
-    faults = {
-        "unknown_kind": ~F.coalesce(kind.isin(*LAYOUTS), F.lit(False)),
+    return _with_header(listing.join(blocks, "uri_path", "left"), F.col("header"))
+
+
+def _per_kind(value_for: Callable[[Sequence[Field]], Column]) -> Column:
+    """A value worked out from the layout of the line's kind; null for an unknown kind."""
+    return F.coalesce(*(F.when(F.col("kind") == kind, value_for(layout)) for kind, layout in LAYOUTS.items()))
+
+
+def _lacks_a_column(layout: Sequence[Field]) -> Column:
+    return F.least(*(_slot(field) for field in layout if field.required)) < 0
+
+
+def _count_unreadable(layout: Sequence[Field], dtypes: Collection[str]) -> Column:
+    """How many of a line's filled fields of the given types cannot be parsed."""
+    texts = [(F.col(field.name), field.dtype) for field in layout if field.dtype in dtypes]
+    return sum(((text.isNotNull() & _parse(text, dtype).isNull()).cast("int") for text, dtype in texts), F.lit(0))
+
+
+def judge_files(lines: DataFrame) -> DataFrame:
+    """Per file: `status`, `num_records` and, if accepted, `num_bad_numbers` (numbers that load as null)."""
+    is_record = F.col("record_no") > 0
+    # A file gets the first of these statuses that applies to any of its lines.
+    applies = {
+        "unknown_kind": _per_kind(lambda _: F.lit(True)).isNull(),
         "empty": F.col("record_no").isNull(),
         "broken_quoting": has_broken_quoting(F.col("line")),
-        "missing_column": lowest_required_slot < 0,
+        "missing_column": _per_kind(_lacks_a_column),
         "long_line": F.size("fields") > F.col("header.width"),
-        "bad_date": (kind == "transactions") & (F.col("record_no") > 0) & F.greatest(*unreadable_clocks),
+        "bad_date": is_record & (_per_kind(partial(_count_unreadable, dtypes=CLOCK_FORMATS)) > 0),
         ACCEPTED: F.lit(True),
     }
-    rank = F.coalesce(*(F.when(faults[status], rank) for rank, status in enumerate(STATUSES)))
-    is_record = F.col("record_no") > 0
-    is_lost = is_record & F.col("measure").isNotNull() & to_number(F.col("measure")).isNull()
-    status = F.lit(list(STATUSES))[F.min(rank)]
-    return texts.groupBy("file_id", "kind").agg(
-        status.alias("status"),
-        F.count_if(is_record).alias("num_records"),
-        F.when(status == ACCEPTED, F.count_if(is_lost)).alias("num_bad_numbers"),
+    line_rank = F.coalesce(*(F.when(condition, rank) for rank, condition in enumerate(applies.values())))
+    status = F.lit(list(applies))[F.min(line_rank)]
+    lost_numbers = F.when(is_record, _per_kind(partial(_count_unreadable, dtypes=["double"]))).otherwise(0)
+    parsed = [field for layout in LAYOUTS.values() for field in layout if field.dtype != "string"]
+    return (
+        lines.withColumn("fields", split_fields(F.col("line")))
+        .withColumns({field.name: _text_of(field) for field in parsed})
+        .groupBy("file_id", "kind")
+        .agg(
+            status.alias("status"),
+            F.count_if(is_record).alias("num_records"),
+            F.when(status == ACCEPTED, F.sum(lost_numbers)).alias("num_bad_numbers"),
+        )
     )
 
 
@@ -149,13 +186,8 @@ def typed_records(lines: DataFrame, kind: str) -> DataFrame:
     """The data lines of accepted files of one kind, bound by header name to its declared columns."""
     layout = LAYOUTS[kind]
     texts = (
-        lines.where(F.col("record_no") > 0)
+        lines.where((F.col("kind") == kind) & (F.col("record_no") > 0))
         .withColumn("fields", split_fields(F.col("line")))
-        .select("file_id", "record_no", *(_text_at(_slot(field)).alias(field.name) for field in layout))
+        .select("file_id", "record_no", *(_text_of(field).alias(field.name) for field in layout))
     )
-    return texts.withColumns({field.name: _parse(field) for field in layout if field.dtype != "string"})
-
-
-def _parse(field: Field) -> Column:
-    text = F.col(field.name)
-    return to_clock(text, field.dtype) if field.dtype in CLOCK_FORMATS else coerce(text, "string", field.dtype)
+    return texts.withColumns({field.name: _parse(F.col(field.name), field.dtype) for field in layout})

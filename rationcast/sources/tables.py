@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationcast.sources.schemas import CARDS, MEMBERS, conform, typed_transactions
@@ -67,7 +67,20 @@ def read_saved_forecasts(spark: SparkSession, data_dir: str, level: str = "card"
     return read_table(spark, data_dir, FORECAST_TABLES[level])
 
 
+def _newest_time(runs: DataFrame) -> Column:
+    return runs.select(F.max("saved_at")).scalar()
+
+
+def _newest_run(runs: DataFrame) -> DataFrame:
+    return runs.where(F.col("saved_at") == _newest_time(runs)).drop("saved_at")
+
+
 def read_newest_forecast(spark: SparkSession, data_dir: str, level: str = "card") -> DataFrame:
-    """The most recently saved run of a level. The filter reaches the Parquet scan."""
+    """The most recently saved run of a level."""
+    return _newest_run(read_saved_forecasts(spark, data_dir, level))
+
+
+def read_previous_forecast(spark: SparkSession, data_dir: str, level: str = "card") -> DataFrame:
+    """The run saved before the newest; no rows if there is none."""
     runs = read_saved_forecasts(spark, data_dir, level)
-    return runs.where(F.col("saved_at") == runs.select(F.max("saved_at")).scalar()).drop("saved_at")
+    return _newest_run(runs.where(F.col("saved_at") < _newest_time(runs)))

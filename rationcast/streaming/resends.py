@@ -31,10 +31,14 @@ class UnseenLines:
         if name in self._log:
             return
         seen = self._history.union(self.read()) if self._log.has_table("lines") else self._history
-        with scratch_table(batch.distinct()) as arrived, self._log.commit(name) as commit:
-            # A copy has its original's allotment date, so only those dates of the history are read. They are
-            # matched against the batch, whose size is known: a small one is broadcast and the history stays put.
-            day = F.col("allotment_date")
+        fingerprint, day = F.xxhash64(*self._columns), F.col("allotment_date")
+        with scratch_table(batch.distinct().withColumn("fingerprint", fingerprint)) as arrived:
+            # A copy has its original's allotment date, so only those dates of the history are read. The batch's
+            # fingerprints then pick out the few candidates; unless they are too many to broadcast, the history is
+            # not shuffled. Only the exact comparison at the end drops a line.
             days = [value for (value,) in arrived.where(day.isNotNull()).select(day).distinct().collect()]
-            copies = seen.where(day.isin(days) | day.isNull()).intersect(arrived)
-            commit.write("lines", arrived.subtract(copies))
+            candidates = seen.where(day.isin(days) | day.isNull()).join(
+                arrived.select("fingerprint"), fingerprint == F.col("fingerprint"), "left_semi"
+            )
+            with self._log.commit(name) as commit:
+                commit.write("lines", arrived.select(self._columns).subtract(candidates.distinct()))

@@ -49,7 +49,7 @@ def _typed(text: str | None, dtype: str):
 
 def load_csv(kind: str, content: str) -> tuple[tuple, list[tuple]]:
     """A file's verdict (status, records, bad numbers) and its typed rows."""
-    lines = [csv_fields(line) for line in re.split("\r?\n", content.removeprefix("﻿")) if line]
+    lines = [csv_fields(line) for line in re.split("\r?\n", content.removeprefix("\ufeff")) if line]
 
     def refused(status: str) -> tuple[tuple, list]:
         return (status, len(lines[1:]), None), []
@@ -105,9 +105,10 @@ class LeastSquaresRidge:
         return (self._standardised(features) @ self.weights + self.intercept).clip(min=0)
 
 
-def errors(actual, predicted) -> tuple[float, float, float | None, float]:
+def errors(actual, predicted) -> tuple[float, float, float | None, float | None]:
     actual = np.asarray(actual, float)
     miss, positive = np.abs(actual - predicted), actual > 0
     mse = (miss**2).mean()
     mape = 100 * (miss[positive] / actual[positive]).mean() if positive.any() else None
-    return miss.mean(), math.sqrt(mse), mape, 1 - mse / actual.var() if np.ptp(actual) else float(mse == 0)
+    r2 = 1 - mse / actual.var() if np.ptp(actual) else float(mse == 0)
+    return miss.mean(), math.sqrt(mse), mape, r2 if len(actual) > 1 else None

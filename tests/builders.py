@@ -157,7 +157,7 @@ def awkward_tables() -> dict[str, list[dict]]:
             line(None, -2, 1, commodity=None, **second),
         ],
         "ration_members": [
-            *(member("001", age, gender) for age, gender in [(17.5, "Female"), (18, "Male"), (60, "female"), (61, None)]),
+            *(member("001", *person) for person in [(17.5, "Female"), (18, "Male"), (60, "female"), (61, None)]),
             member("1", "NaN"),
             member(" 1", 30, member_id=None),
             member("", 999),
@@ -173,7 +173,7 @@ def awkward_tables() -> dict[str, list[dict]]:
             registered("", "A ", 1),
             registered("cancelled", "X"),
             registered(None, "A"),
-            *(registered(f"new {n}", *profile) for n, profile in enumerate([("A", 4), ("A", 9), ("TMP", 1), (None, 2)])),
+            *(registered(f"new {n}", *row) for n, row in enumerate([("A", 4), ("A", 9), ("TMP", 1), (None, 2)])),
             registered("new 0", "A", 4),
         ],
         "card_forecasts": [

@@ -8,7 +8,7 @@ from rationcast.errors import SchemaMismatchError
 from rationcast.plans import ingest
 from rationcast.plans.ingest import DeliveryStore
 from rationcast.queries import loading
-from rationcast.sources.deliveries import kind_of, lines_of_folder, lines_of_table
+from rationcast.sources.deliveries import kind_of
 from rationcast.sources.schemas import CARDS, conform
 from rationcast.sources.workspace import small_frame
 from tests import brute_force
@@ -20,13 +20,13 @@ TXN_HEADER = "TXN_NO,card_no,TXNDATETIME2,home_fps,card_category,ALLOTMENT_MONTH
 CARD_HEADER = "card_no,CARD_TYPE,NO_OF_MEMBERS\n"
 ODD_FILES = [
     ("ok", "transactions", TXN_HEADER + "1,007,2025-03-09 02:30:00,S1,A,2024-02-29,4.1e1, 5 \n2,007,,,,,41.5,abc\n3"),
-    ("ok", "cards", '﻿\r\n\n"NO_OF_MEMBERS",x,card_no,CARD_TYPE,card_no\r\n"4",," 0""1, ",A,9\r\n\r\n"",,"""",\r\n \n'),
+    ("ok", "cards", '\ufeff\r\n\n"NO_OF_MEMBERS",x,card_no,CARD_TYPE,card_no\r\n"4",," 0""1, ",A,9\r\n\r\n"",,"""",\r\n \n'),
     ("ok", "cards", CARD_HEADER),
     ("ok", "cards", CARD_HEADER + f'"{'a,""' * 30_000}",a\rb,NaN\n' + CARD_HEADER),
     ("ok", "members", "card_no,slno,age,gender,member_id\n1,3000000000,1e400,नारी,M\n1,2.0,-1,,\n"),
     ("unknown_kind", "invoices", 'a"\n1\n2'),
     ("empty", "cards", ""),
-    ("empty", "members", "﻿\r\n\n"),
+    ("empty", "members", "\ufeff\r\n\n"),
     ("broken_quoting", "cards", 'card_no\n1,2\n"open'),
     ("broken_quoting", "cards", CARD_HEADER + '1,a"b,2'),
     ("broken_quoting", "cards", CARD_HEADER + '1,"A" ,2'),
@@ -120,14 +120,25 @@ def test_a_folder_read_in_small_blocks_loads_like_whole_files(spark, tmp_path):
 
     store = DeliveryStore(spark, str(tmp_path / "store"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "512"}):
-        store.load(lines_of_folder(spark, str(folder)))
+        store.load_folder(str(folder))
     assert_same_rows(store.verdicts(), expected_verdicts(files))
     for kind in LOADERS:
         assert_same_rows(store.records(kind), expected_records(files, kind))
 
 
+def test_a_growing_folder_is_loaded_file_by_file_once(spark, tmp_path):
+    folder, store = tmp_path / "inbox", DeliveryStore(spark, str(tmp_path / "store"))
+    folder.mkdir()
+    with pytest.raises(FileNotFoundError):
+        store.load_folder(str(folder))
+    for name in ("cards 1.csv", "cards 2.csv", "cards 2.csv"):
+        (folder / name).write_text(CARD_HEADER + "7,A,2")
+        store.load_folder(str(folder))
+    assert_same_rows(store.records("cards").select("file_id", "card_no"), [("cards 1.csv", "7"), ("cards 2.csv", "7")])
+
+
 def test_the_most_specific_word_names_the_kind():
-    names = ["Txn Data.csv", "Txn Member Details.csv", "Txn Card Details.csv", "transactions/1.csv", "notes.csv"]
+    names = ["May TXN.csv", "txn/card members.csv", "txn/Cards.csv", "transactions/1.csv", "notes.csv"]
     assert [kind_of(name) for name in names] == ["transactions", "members", "cards", "transactions", "unknown"]
 
 
@@ -136,7 +147,7 @@ def test_no_file_is_loaded_twice_across_stops_and_reruns(spark, tmp_path, monkey
 
     def load(offered):
         store = DeliveryStore(spark, str(tmp_path))
-        store.load(lines_of_table(raw(spark, "csv_files", offered)), "cards")
+        store.load_table(raw(spark, "csv_files", offered), "cards")
         return store
 
     load(files[:2])

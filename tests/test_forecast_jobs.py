@@ -25,7 +25,7 @@ from rationcast.errors import NoTrainingRowsError
 from rationcast.plans import forecast as forecast_job
 from rationcast.plans import studies
 from rationcast.sources.snapshots import read_forecast
-from tests.builders import cards, lines, member, members, month, registered, series
+from tests.builders import awkward_tables, cards, lines, member, members, month, registered, series, write_data_folder
 from tests.compare import assert_same_rows, rows_of
 
 LINEAR = ForecastSettings("linear")
@@ -72,6 +72,13 @@ def test_neither_the_last_month_nor_row_order_reaches_the_forecast(spark, learne
     assert_same_rows(forecast(planted(spark)), forecast(planted(spark, last_month_factor=10, shuffle=2)))
 
 
+def test_any_transaction_columns_can_be_a_level(spark):
+    with Forecaster(planted(spark), ["home_fps", "card_no"]) as forecaster:
+        forecast = forecaster.predict(forecaster.train("linear"))
+    assert len(forecaster.features) == 25
+    assert (forecast.columns[:2], forecast.count()) == (["home_fps", "card_no"], 61)
+
+
 def test_advancing_scores_a_real_next_month_but_trains_on_the_same_rows(spark):
     def run(advance):
         with Forecaster(planted(spark), advance=advance) as forecaster:
@@ -147,9 +154,9 @@ def test_the_command_line_goes_from_csv_files_to_a_report(spark, tmp_path):
     data.mkdir()
     rows = [f"{5 * n},T{m},00{n},{month(m)} 10:00:00,S1,A,{month(m)},41" for n in (1, 2) for m in range(1, 10)]
     header = "qty,TXN_NO,card_no,TXNDATETIME2,home_fps,card_category,ALLOTMENT_MONTH,COMMODITY_CODE"
-    (data / "Txn.csv").write_text("\n".join([header, *rows]))
-    (data / "Txn members.csv").write_text("card_no,age,gender,member_id\n001,30,Male,1\n002,40,Female,2")
-    (data / "Txn cards.csv").write_text("card_no,CARD_TYPE,NO_OF_MEMBERS\n001,A,1\n002,S,1")
+    (data / "transactions.csv").write_text("\n".join([header, *rows]))
+    (data / "members.csv").write_text("card_no,age,gender,member_id\n001,30,Male,1\n002,40,Female,2")
+    (data / "cards.csv").write_text("card_no,CARD_TYPE,NO_OF_MEMBERS\n001,A,1\n002,S,1")
     predictions, reports, statistics = (str(tmp_path / name) for name in ("predictions", "reports", "statistics"))
 
     for job in (["forecast", "--model", "linear"], ["report"]):
@@ -157,6 +164,25 @@ def test_the_command_line_goes_from_csv_files_to_a_report(spark, tmp_path):
     cli.main(["statistics", "--data-dir", str(data), "--card-type", "S", "--output", statistics])
 
     (snapshot,) = Path(predictions).iterdir()
-    assert_same_rows(read_forecast(spark, str(snapshot)), [("001", 5, "2025-10"), ("002", 10, "2025-10")], tolerance=0.1)
+    expected = [("001", 5, "2025-10"), ("002", 10, "2025-10")]
+    assert_same_rows(read_forecast(spark, str(snapshot)), expected, tolerance=0.1)
     assert len(list(Path(reports).glob("report_*/view*"))) == 10
     assert_same_rows(spark.read.csv(statistics, header=True, inferSchema=True), [("S", 9, 10, 10, 0, 1)])
+
+
+def test_rerunning_the_update_adds_nothing_twice_and_keeps_earlier_forecasts(spark, tmp_path):
+    data_dir, predictions = write_data_folder(tmp_path, **awkward_tables()), tmp_path / "predictions"
+    folders = ["--history-dir", str(tmp_path / "history"), "--predictions-dir", str(predictions)]
+    for _ in range(2):
+        cli.main(["update", "--model", "linear", "--data-dir", data_dir, *folders])
+    first, second = (read_forecast(spark, str(path)) for path in predictions.iterdir())
+    assert_same_rows(first, second)
+    assert first.first().prediction_month == "2026-05"
+
+
+def test_any_query_can_be_listed_and_run_by_name(spark, small_data, tmp_path, capsys):
+    cli.main(["queries"])
+    listing = capsys.readouterr().out
+    assert "top_card_forecasts" in listing and "None" not in listing
+    cli.main(["query", "top_card_forecasts", "--data-dir", small_data, "--output", str(tmp_path / "top")])
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 10

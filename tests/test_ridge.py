@@ -44,7 +44,7 @@ def data_dir(request, small_data, tmp_path):
     return small_data if request.param == "generated" else write_data_folder(tmp_path, **awkward_tables())
 
 
-def test_card_forecast_and_coefficients(spark, data_dir):
+def test_card_forecast_coefficients_and_errors_by_type(spark, data_dir):
     table = connect(data_dir).execute(features_sql.CARD_FEATURE_TABLE).df()
     features, last = list(table.columns[3:]), table.allotment_yearmonth.max()
     train, latest = table[table.allotment_yearmonth < last].dropna(), table[table.allotment_yearmonth == last]
@@ -57,15 +57,23 @@ def test_card_forecast_and_coefficients(spark, data_dir):
         forecasting.ridge_coefficients(spark, data_dir),
         [*zip(features, model.means, model.deviations, model.weights), ("intercept", None, None, model.intercept)],
     )
+    by_type = [
+        (("A", "PH", "S")[code], rows.total_qty, model.predict(rows[features]))
+        for code, rows in latest.dropna().groupby("card_type_encoded")
+    ]
+    assert_same_rows(
+        forecasting.ridge_errors_by_card_type(spark, data_dir),
+        [(name, len(kg), kg.sum(), actual.sum(), *errors(actual, kg)) for name, actual, kg in by_type],
+    )
 
 
 def test_walk_forward_equals_six_separate_fits(spark, data_dir):
     cards = Histories(data_dir)
     size = len(cards.quantities)
-    expected = [
-        (cards.month(n), (n - 6) * size, size, *errors(cards.actuals(n), cards.fit_before(n).predict(cards.features(n))))
-        for n in range(cards.last - 5, cards.last + 1)
-    ]
+    expected = []
+    for n in range(cards.last - 5, cards.last + 1):
+        predicted = cards.fit_before(n).predict(cards.features(n))
+        expected.append((cards.month(n), (n - 6) * size, size, *errors(cards.actuals(n), predicted)))
     assert_same_rows(forecasting.ridge_walk_forward(spark, data_dir), expected)
 
 

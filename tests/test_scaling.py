@@ -66,7 +66,8 @@ def test_all_features_cost_one_scan_and_two_shuffles(spark, small_data, plan, qu
 
 
 def test_scans_read_only_what_is_needed(spark, small_data, plan):
-    assert "struct<card_no:string,allotment_date:date,qty:string>" in plan(features.card_lag_features(spark, small_data))
+    text = plan(features.card_lag_features(spark, small_data))
+    assert "struct<card_no:string,allotment_date:date,qty:string>" in text
 
 
 def test_a_lookup_splits_the_partition_of_a_hot_key(spark, crowded, plan):
