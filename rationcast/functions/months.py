@@ -29,6 +29,10 @@ def shift_month(day: date, months: int) -> date:
     return date(year, month + 1, 1)
 
 
+def _literal(day: date | None) -> Column:
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 @dataclass(frozen=True)
 class MonthSpan:
     """Consecutive months from `first` to `last`. A history without any date has the empty span."""
@@ -57,8 +61,8 @@ class MonthSpan:
 
     def from_first(self, offset: Column | int = 0) -> Column:
         """The month `offset` after the first, as a column; null for the empty span."""
-        return F.add_months(F.lit(self.first).cast("date"), offset)
+        return F.add_months(_literal(self.first), offset)
 
     def from_last(self, offset: Column | int = 0) -> Column:
         """The month `offset` after the last (before it, if negative); null for the empty span."""
-        return F.add_months(F.lit(self.last).cast("date"), offset)
+        return F.add_months(_literal(self.last), offset)

@@ -149,11 +149,16 @@ def with_split(table: DataFrame, features: Sequence[str], span: MonthSpan) -> Da
     return table.withColumn(SPLIT, F.when(is_complete, F.when(month < last, "train").when(month == last, "test")))
 
 
-def training_rows(inputs: Inputs, keys: Sequence[str], households: bool = True) -> DataFrame:
-    """The `train` rows of a level's model table, unstored: enough for a learner that reads them once."""
+def usable_rows(inputs: Inputs, keys: Sequence[str], households: bool = True) -> DataFrame:
+    """The rows of a level's model table that have all features, each with its `split`."""
     span = month_span(inputs.transactions)
     table = with_split(feature_table(inputs, keys, households, span), feature_names(keys, households), span)
-    return table.where(F.col(SPLIT) == "train").drop(SPLIT)
+    return table.where(F.col(SPLIT).isNotNull())
+
+
+def training_rows(inputs: Inputs, keys: Sequence[str], households: bool = True) -> DataFrame:
+    """The `train` rows alone, unstored: enough for a learner that reads them once."""
+    return usable_rows(inputs, keys, households).where(F.col(SPLIT) == "train").drop(SPLIT)
 
 
 def rows_to_score(table: DataFrame, features: Sequence[str], month: Column) -> DataFrame:

@@ -59,18 +59,22 @@ def monthly_totals(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def tally_transactions(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce lines to one row per entity, month and transaction, from which exact counts can be had.
+    """Reduce lines to one row per key, month and transaction, from which exact counts can be had.
 
-    Two distinct counts in one aggregate make Spark shuffle every line three times over. Here the
-    commodities ride along as a bit set instead. A code too large for it gets a row of its own, from a second
-    scan that Parquet's statistics usually skip entirely.
+    Two distinct counts in one aggregate make Spark handle every line three times over. Here the commodities
+    ride along as a bit set instead. Only a code that does not fit in it needs an extra row, as `other_code`.
     """
-    lines = entity_rows(lines, keys)
-    has_bit = F.col(COMMODITY).between(0, LAST_BIT_CODE)
-    bit = F.when(has_bit, F.expr(f"shiftleft(1L, {COMMODITY})"))
-    by_transaction = lines.select(*keys, MONTH, "txn_no", "qty", bit.alias("code_bits"))
-    by_other_code = lines.where(~has_bit).select(*keys, MONTH, F.col(COMMODITY).alias("other_code"))
-    return combine_tallies(by_transaction.unionByName(by_other_code, allowMissingColumns=True), keys)
+    has_bit, is_extra = F.col(COMMODITY).between(0, LAST_BIT_CODE), F.col("is_extra")
+    rows = lines.withColumn("is_extra", F.explode(F.when(~has_bit, F.lit([False, True])).otherwise(F.lit([False]))))
+    tallies = rows.select(
+        *keys,
+        MONTH,
+        F.when(~is_extra, F.col("txn_no")).alias("txn_no"),
+        F.when(is_extra, F.col(COMMODITY)).alias("other_code"),
+        F.when(~is_extra, F.col("qty")).alias("qty"),
+        F.when(has_bit, F.expr(f"shiftleft(1L, {COMMODITY})")).alias("code_bits"),
+    )
+    return combine_tallies(tallies, keys)
 
 
 def combine_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,11 +96,11 @@ def count_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def monthly_consumption(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like `monthly_totals`, with exact counts of distinct transactions and commodities."""
-    return count_tallies(tally_transactions(lines, keys), keys)
+    return count_tallies(tally_transactions(entity_rows(lines, keys), keys), keys)
 
 
 def fill_months(monthly: DataFrame, keys: Sequence[str], span: MonthSpan) -> DataFrame:
-    """Give every entity a row for every month of a span that covers its months, with 0 where it had none.
+    """Give every entity a row for every month of the span, with 0 where it had none.
 
     Each existing row also emits the gap that follows it, so no grid of entities and months is ever built,
     shuffled or joined. A task sees at most one row per month for an entity, however many lines it had, and
@@ -110,8 +114,8 @@ def fill_months(monthly: DataFrame, keys: Sequence[str], span: MonthSpan) -> Dat
         monthly.withColumn("position", F.coalesce(months_apart(MONTH, span.from_first()), F.lit(-1)))
         .withColumns(
             {
-                "start": F.when(F.lag(position).over(in_order).isNull(), 0).otherwise(position),
-                "stop": F.lead(position, 1, len(span)).over(in_order) - 1,
+                "start": F.when(F.lag(position).over(in_order).isNull() | (position < 0), 0).otherwise(position),
+                "stop": F.least(F.lead(position).over(in_order), F.lit(len(span))) - 1,
             }
         )
         .where(F.col("start") <= F.col("stop"))

@@ -53,14 +53,15 @@ class Forecaster:
         self._scored_month = self.span.from_last(int(advance))
         table = feature_table(inputs, self.keys, households, self.span.extended(int(advance)))
         is_needed = F.col(SPLIT).isNotNull() | (F.col(MONTH) == self._scored_month)
-        self._rows = with_split(table, self.features, self.span).where(is_needed)
+        self._rows = self._unstored = with_split(table, self.features, self.span).where(is_needed)
         self._cleanup = ExitStack()
 
     def __enter__(self) -> "Forecaster":
-        self._rows = self._cleanup.enter_context(scratch_table(self._rows, partition_by=[SPLIT]))
+        self._rows = self._cleanup.enter_context(scratch_table(self._unstored, partition_by=[SPLIT]))
         return self
 
     def __exit__(self, *failure: object) -> None:
+        self._rows = self._unstored
         self._cleanup.close()
 
     def training_rows(self) -> DataFrame:

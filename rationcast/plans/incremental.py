@@ -1,16 +1,17 @@
-"""Per-card tables that are kept current batch by batch, at a cost that follows the batch and not the history.
+"""Per-card tables that are kept current batch by batch, without going back to the lines of the history.
 
-A line can arrive any number of months late, so no month is ever final. What later batches may need is kept
-beside each table in Parquet; only the cards a batch touches are shuffled, recomputed and upserted. A batch
+A line can arrive any number of months late, so no month is ever final. Each batch is reduced to partial results,
+which are kept beside the table; only the rows that the batch touches are recomputed from them and upserted. A batch
 is merged in one named commit, and merging the same name again changes nothing.
 """
 
+from abc import ABC, abstractmethod
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rationcast.domain import CARD, DORMANT_AFTER_MONTHS, MONTH, QUANTITY, SHOP
+from rationcast.domain import CARD, COMMODITY, DORMANT_AFTER_MONTHS, MONTH, QUANTITY, SHOP
 from rationcast.functions.months import MonthSpan, months_apart
 from rationcast.functions.numbers import net_sum
 from rationcast.operators.joins import join_lookup
@@ -28,90 +29,112 @@ from rationcast.operators.panel import (
 from rationcast.operators.shops import last_visit
 from rationcast.sources.commits import Commit, CommitLog
 
-CELL = [CARD, MONTH]
+CELL = (CARD, MONTH)
 
 
-class IncrementalTable:
-    """What the tables share: the commit log, the months seen so far, and merging a batch at most once."""
+class IncrementalTable(ABC):
+    """A table with one row per value of `KEYS`, made from the `READS` columns of typed lines."""
+
+    KEYS: tuple[str, ...]
+    READS: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._log = CommitLog(spark, path)
 
+    def read(self) -> DataFrame:
+        """The current table."""
+        return self._log.merged("rows", self.KEYS)
+
     def span(self) -> MonthSpan:
         """The months from the first to the last of all lines merged so far."""
         return MonthSpan.covering(map(date.fromisoformat, self._log.note().get("months", ())))
 
     def merge(self, name: str, lines: DataFrame) -> bool:
-        """Merge one named batch of typed lines. False if it has been merged before."""
+        """Merge one named batch of typed lines, reading it once. False if it has been merged before."""
         if name in self._log:
             return False
-        touched = [month for (month,) in dated(lines).select(MONTH).distinct().collect()]
-        span = MonthSpan.covering([*self.span().months(), *touched])
         with self._log.commit(name) as commit:
-            commit.note = {"months": span.months()}
-            self._apply(commit, lines, touched, span)
+            # Sorted by month, the files can be pruned by their statistics without being split into many small ones.
+            partials = commit.write("partials", self._reduce(lines).sortWithinPartitions(MONTH))
+            touched = [month for (month,) in dated(partials).select(MONTH).distinct().collect()]
+            commit.note = {"months": self._months_with(touched)}
+            commit.upsert("rows", self._changed_rows(entity_rows(partials, [CARD]), touched, commit), self.KEYS)
         return True
 
-    def _apply(self, commit: Commit, lines: DataFrame, touched: list[date], span: MonthSpan) -> None:
-        """Write a batch's effect, given the months it touches and the span once it is merged."""
-        raise NotImplementedError
+    def _months_with(self, touched: list[date]) -> list[date]:
+        return MonthSpan.covering([*self.span().months(), *touched]).months()
+
+    def _with_earlier(self, partials: DataFrame, relevant: Column) -> DataFrame:
+        """A batch's partial results combined with the `relevant` earlier ones of the same keys."""
+        if not self._log.has_table("partials"):
+            return partials
+        touched_keys = partials.select(*self.KEYS).distinct()
+        earlier = join_lookup(self._log.appended("partials").where(relevant), touched_keys, self.KEYS, "left_semi")
+        return self._combine(earlier.unionByName(partials))
+
+    @abstractmethod
+    def _reduce(self, lines: DataFrame) -> DataFrame:
+        """The partial results of some lines. Lines without a card or month stay in."""
+
+    @abstractmethod
+    def _combine(self, partials: DataFrame) -> DataFrame:
+        """The partial results of several batches as if they were those of one."""
+
+    @abstractmethod
+    def _changed_rows(self, partials: DataFrame, touched: list[date], commit: Commit) -> DataFrame:
+        """The rows to upsert for a batch with these partial results, which lie in the `touched` months."""
 
 
 class ConsumptionTable(IncrementalTable):
     """Kilograms and exact distinct transactions and commodities per card and month with lines."""
 
-    def read(self) -> DataFrame:
-        """The current table."""
-        return self._log.merged("cells", CELL)
+    KEYS = CELL
+    READS = (*CELL, "txn_no", COMMODITY, "qty")
 
-    def _apply(self, commit: Commit, lines: DataFrame, touched: list[date], span: MonthSpan) -> None:
-        commit.upsert("cells", self._changed_cells(commit, lines, touched), CELL)
+    def _reduce(self, lines: DataFrame) -> DataFrame:
+        return tally_transactions(lines, [CARD])
 
-    def _changed_cells(self, commit: Commit, lines: DataFrame, touched: list[date]) -> DataFrame:
-        # Sorted by month, the files can be pruned by their statistics without being split into many small ones.
-        tallies = commit.write("tallies", tally_transactions(dated(lines), [CARD]).sortWithinPartitions(MONTH))
-        if self._log.has_table("tallies"):
-            same_months = self._log.appended("tallies").where(F.col(MONTH).isin(touched))
-            same_cells = join_lookup(same_months, tallies.select(*CELL).distinct(), CELL, "left_semi")
-            tallies = combine_tallies(same_cells.unionByName(tallies), [CARD])
-        return count_tallies(tallies, [CARD])
+    def _combine(self, partials: DataFrame) -> DataFrame:
+        return combine_tallies(partials, [CARD])
+
+    def _changed_rows(self, partials: DataFrame, touched: list[date], commit: Commit) -> DataFrame:
+        return count_tallies(self._with_earlier(dated(partials), F.col(MONTH).isin(touched)), [CARD])
 
 
 class PanelTable(ConsumptionTable):
-    """The dense card-by-month panel: a `ConsumptionTable` with zero rows for the months without lines."""
+    """The dense card-by-month panel: a `ConsumptionTable` that adds zero rows for new cards and new months."""
 
-    def _apply(self, commit: Commit, lines: DataFrame, touched: list[date], span: MonthSpan) -> None:
-        arrivals = entity_rows(lines, [CARD]).select(CARD).distinct()
-        known = self._log.appended("cards") if self._log.has_table("cards") else arrivals.limit(0)
+    def _changed_rows(self, partials: DataFrame, touched: list[date], commit: Commit) -> DataFrame:
+        arrivals = partials.select(CARD).distinct()
+        known = self._log.appended("cards") if self._log.has_table("cards") else arrivals.where(F.lit(False))
         new_cards = commit.write("cards", arrivals.join(known, CARD, "left_anti"))
-        new_months = sorted(set(span.months()) - set(self.span().months()))
-        new_cells = month_grid(new_cards, span.months()).union(month_grid(known, new_months))
-        cells = self._changed_cells(commit, lines, touched).join(new_cells, CELL, "full")
-        commit.upsert("cells", cells.fillna(0, list(MEASURES)), CELL)
+        months = self._months_with(touched)
+        new_months = sorted(set(months) - set(self.span().months()))
+        new_cells = month_grid(new_cards, months).union(month_grid(known, new_months))
+        counted = super()._changed_rows(partials, touched, commit)
+        return counted.join(new_cells, list(CELL), "full").fillna(0, list(MEASURES))
 
 
 class CardStatusTable(IncrementalTable):
     """Each card's current shop and dormancy. A late negative line can undo an active month."""
 
+    KEYS = (CARD,)
+    READS = (*CELL, "allotment_date", "txn_ts", SHOP, "qty")
+
     def read(self, threshold: int = DORMANT_AFTER_MONTHS) -> DataFrame:
         """The current table. Dormancy is worked out on reading, so a new month rewrites no idle card."""
         idle_months = months_apart(self.span().from_last(), "last_active_month")
-        return self._log.merged("status", [CARD]).withColumns(
-            {"months_inactive": idle_months, "is_inactive": F.coalesce(idle_months >= threshold, F.lit(False))}
-        )
-
-    def _apply(self, commit: Commit, lines: DataFrame, touched: list[date], span: MonthSpan) -> None:
-        by_month = entity_rows(lines, [CARD]).groupBy(*CELL)
-        months = commit.write("months", by_month.agg(net_sum("qty").alias(QUANTITY), last_visit().alias("visit")))
-        if self._log.has_table("months"):
-            earlier = join_lookup(self._log.appended("months"), months.select(CARD).distinct(), [CARD], "left_semi")
-            months = (
-                earlier.unionByName(months)
-                .groupBy(*CELL)
-                .agg(net_sum(QUANTITY).alias(QUANTITY), F.max("visit").alias("visit"))
-            )
-        status = months.groupBy(CARD).agg(
-            F.max("visit")[SHOP].alias(SHOP), last_active_month().alias("last_active_month")
-        )
-        commit.upsert("status", name_unknown_shop(status), [CARD])
+        is_inactive = F.coalesce(idle_months >= threshold, F.lit(False))
+        return super().read().withColumns({"months_inactive": idle_months, "is_inactive": is_inactive})
+
+    def _reduce(self, lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*CELL).agg(net_sum("qty").alias(QUANTITY), last_visit().alias("visit"))
+
+    def _combine(self, partials: DataFrame) -> DataFrame:
+        return partials.groupBy(*CELL).agg(net_sum(QUANTITY).alias(QUANTITY), F.max("visit").alias("visit"))
+
+    def _changed_rows(self, partials: DataFrame, touched: list[date], commit: Commit) -> DataFrame:
+        cards = self._with_earlier(partials, F.lit(True)).groupBy(CARD)
+        status = cards.agg(F.max("visit")[SHOP].alias(SHOP), last_active_month().alias("last_active_month"))
+        return name_unknown_shop(status)

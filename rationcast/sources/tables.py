@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rationcast.domain import LEVELS, PREDICTED, PREDICTION_MONTH
 from rationcast.sources.schemas import CARDS, MEMBERS, conform, typed_transactions
 
 TRANSACTIONS_TABLE = "ration_txns"
@@ -64,7 +65,8 @@ def read_inputs(spark: SparkSession, data_dir: str, households: bool = True) ->
 
 def read_saved_forecasts(spark: SparkSession, data_dir: str, level: str = "card") -> DataFrame:
     """All saved forecasts of a level. The rows that share a `saved_at` are one run."""
-    return read_table(spark, data_dir, FORECAST_TABLES[level])
+    table = read_table(spark, data_dir, FORECAST_TABLES[level])
+    return table.select(*LEVELS[level], PREDICTED, PREDICTION_MONTH, "saved_at")
 
 
 def _newest_time(runs: DataFrame) -> Column:

@@ -10,4 +10,4 @@ from rationcast.streaming.base import start_job
 
 def keep_current(table: IncrementalTable, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge every micro-batch of delivered lines into a consumption, panel or card status table."""
-    return start_job(typed_transactions(arriving), table.merge, table.path, every)
+    return start_job(typed_transactions(arriving).select(*table.READS), table.merge, table.path, every)

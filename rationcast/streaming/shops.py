@@ -8,23 +8,27 @@ from rationcast.domain import COMMODITY, MONTH, PREDICTED, PREDICTION_MONTH, SHO
 from rationcast.functions.months import month_label
 from rationcast.functions.numbers import ABSOLUTE_TOLERANCE
 from rationcast.operators.baselines import rolling_mean_forecast
-from rationcast.operators.panel import name_unknown_shop
+from rationcast.operators.panel import dated, month_span, name_unknown_shop, within_months
 from rationcast.sources.commits import CommitLog
 from rationcast.sources.schemas import typed_transactions
 from rationcast.streaming.base import start_job
 
 
 class OfftakeTracker:
-    """What each shop has handed out so far in the month of its forecast, to spot shops that are running out."""
+    """What each shop has handed out so far in the month of its forecast, to spot shops that are running out.
+
+    Only the forecast's months are counted, in a folder of their own: a forecast for another month starts afresh.
+    """
 
     def __init__(self, shop_forecast: DataFrame, path: str) -> None:
         self._forecast = shop_forecast.select(SHOP, PREDICTION_MONTH, PREDICTED)
-        self._log = CommitLog(shop_forecast.sparkSession, path)
+        self._span = month_span(shop_forecast.select(F.col(PREDICTION_MONTH).try_cast("date").alias(MONTH)))
+        self._log = CommitLog(shop_forecast.sparkSession, f"{path}/{self._span.first}_to_{self._span.last}")
 
     def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume tracking. Totals are kept for all months, so a restart may bring a newer forecast."""
-        lines = name_unknown_shop(typed_transactions(arriving))
-        totals = lines.groupBy(SHOP, MONTH).agg(F.sum("qty").alias("collected_kg"))
+        """Start or resume tracking."""
+        lines = within_months(dated(typed_transactions(arriving)), self._span.first, self._span.last)
+        totals = name_unknown_shop(lines).groupBy(SHOP, MONTH).agg(F.sum("qty").alias("collected_kg"))
         return start_job(totals, self._publish, self._log.path, every, "complete")
 
     def read(self) -> DataFrame:
@@ -35,6 +39,7 @@ class OfftakeTracker:
         collected = totals.select(SHOP, month_label(MONTH).alias(PREDICTION_MONTH), "collected_kg")
         remaining = F.col(PREDICTED) - F.col("collected_kg")
         with self._log.commit(name) as commit:
+            # Writing the totals reads all of the state exactly once, which is what makes Spark save it.
             offtake = (
                 self._forecast.join(commit.write("totals", collected), [SHOP, PREDICTION_MONTH], "left")
                 .fillna({"collected_kg": 0.0})

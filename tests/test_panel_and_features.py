@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rationcast.domain import CARD, LEVELS, MONTH, SHOP
+from rationcast.functions.months import MonthSpan
 from rationcast.operators import features, panel
 from rationcast.operators.households import demographics
 from rationcast.sources.tables import Inputs
@@ -43,6 +44,13 @@ def test_month_bounds_keep_a_mistyped_year_out(spark):
     assert_same_rows(panel.quantity_panel(bounded, [CARD]), [("C1", month(2), 2), ("C2", month(2), 0)])
 
 
+def test_a_panel_can_be_cut_to_any_span(spark):
+    rows = [*series("C1", [1, 2, None, 4, None, None, 7]), line("C1", None, 9), line("C2", 1, 1), line("C3", 9, 1)]
+    cut = panel.quantity_panel(lines(spark, rows), [CARD], MonthSpan(month(3), month(5)))
+    expected = {"C1": [0, 4, 0], "C2": [0, 0, 0], "C3": [0, 0, 0]}
+    assert_same_rows(cut, [(card, month(n), qty) for card in expected for n, qty in enumerate(expected[card], start=3)])
+
+
 ANY_LINE = st.builds(
     line,
     card=st.sampled_from(["C1", "C2", "", None]),
