@@ -4,6 +4,7 @@ The sums are kept per month and add up, so the same pass gives the model for any
 is a plain column expression and needs no vectors to score a row.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
@@ -53,6 +54,13 @@ def monthly_moments(rows: DataFrame, features: Sequence[str]) -> dict[date, Mome
     return moments
 
 
+def linear_forecast(features: Sequence[str], terms: Sequence[str]) -> Column:
+    """A clipped linear model, given SQL for each of the terms that `RidgeModel.unscaled` lists."""
+    *slopes, constant = terms
+    products = (f"{slope} * `{name}`" for slope, name in zip(slopes, features, strict=True))
+    return clip_at_zero(F.expr(" + ".join([*products, constant])))
+
+
 @dataclass(frozen=True)
 class RidgeModel:
     """Training means and population deviations, and weights in kilograms per deviation."""
@@ -63,14 +71,14 @@ class RidgeModel:
     weights: list[float]
     intercept: float
 
+    def unscaled(self) -> list[float]:
+        """The model on raw features: kilograms per unit of each, then the constant term."""
+        slopes = [weight / deviation if deviation else 0.0 for weight, deviation in zip(self.weights, self.deviations)]
+        return [*slopes, self.intercept - math.sumprod(slopes, self.means)]
+
     def prediction(self) -> Column:
         """The clipped forecast for a row that has all features."""
-        terms = [
-            f"{weight / deviation!r}D * (`{name}` - ({mean!r}D))"
-            for name, mean, deviation, weight in zip(self.features, self.means, self.deviations, self.weights)
-            if deviation > 0
-        ]
-        return clip_at_zero(F.expr(" + ".join([f"{self.intercept!r}D", *terms])))
+        return linear_forecast(self.features, [f"{term!r}D" for term in self.unscaled()])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows with `predicted_qty_kg`."""

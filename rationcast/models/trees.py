@@ -57,7 +57,7 @@ class TreeModel:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees on squared error."""
+    """Gradient-boosted trees on squared error. `rate` is MLlib's step size, and features are drawn per node."""
 
     trees: int = 100
     rate: float = 0.1

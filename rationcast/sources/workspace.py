@@ -51,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """The rows as a Parquet table that lasts as long as the block.
 
-    Unlike a checkpoint it is columnar, can be pruned, and tells the planner its true size.
+    Unlike a checkpoint it is columnar, can be pruned, and tells the planner its size.
     """
     spark = rows.sparkSession
     with files.temporary_folder(spark, f"{shared_folder(spark)}/rationcast") as folder:

@@ -18,9 +18,10 @@ from tests.compare import assert_same_rows
 # All file contents in this module, the corrupted ones included, are made up for the tests.
 TXN_HEADER = "TXN_NO,card_no,TXNDATETIME2,home_fps,card_category,ALLOTMENT_MONTH,COMMODITY_CODE,qty\n"
 CARD_HEADER = "card_no,CARD_TYPE,NO_OF_MEMBERS\n"
+ODD_HEADER = '\ufeff\r\n\n"NO_OF_MEMBERS",x,card_no,CARD_TYPE,card_no\r\n'
 ODD_FILES = [
     ("ok", "transactions", TXN_HEADER + "1,007,2025-03-09 02:30:00,S1,A,2024-02-29,4.1e1, 5 \n2,007,,,,,41.5,abc\n3"),
-    ("ok", "cards", '\ufeff\r\n\n"NO_OF_MEMBERS",x,card_no,CARD_TYPE,card_no\r\n"4",," 0""1, ",A,9\r\n\r\n"",,"""",\r\n \n'),
+    ("ok", "cards", ODD_HEADER + '"4",," 0""1, ",A,9\r\n\r\n"",,"""",\r\n \n'),
     ("ok", "cards", CARD_HEADER),
     ("ok", "cards", CARD_HEADER + f'"{'a,""' * 30_000}",a\rb,NaN\n' + CARD_HEADER),
     ("ok", "members", "card_no,slno,age,gender,member_id\n1,3000000000,1e400,नारी,M\n1,2.0,-1,,\n"),
