@@ -19,6 +19,9 @@ from rationcast.sources.workspace import materialize
 # core, fewer when there is too little work to share out, and more only when they would exceed this size.
 MAX_PARTITION_ROWS = 2_000_000
 
+# The histograms that one task of a forest may hold. MLlib's 256 MB exhausts executors with little memory per core.
+HISTOGRAM_MB = 32
+
 _VECTOR = "feature_vector"
 _COLUMNS = {"featuresCol": _VECTOR, "labelCol": QUANTITY, "weightCol": "copies", "predictionCol": PREDICTED}
 
@@ -100,6 +103,7 @@ class Forest:
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="all",
+            maxMemoryInMB=HISTOGRAM_MB,
             seed=self.seed,
             maxBins=self.bins,
             **_COLUMNS,
