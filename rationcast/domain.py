@@ -9,6 +9,7 @@ CARD_TYPE = "card_type"
 HOUSEHOLD_SIZE = "no_of_members"
 MONTH = "allotment_yearmonth"
 QUANTITY = "total_qty"
+KG = "total_qty_kg"
 PREDICTED = "predicted_qty_kg"
 PREDICTION_MONTH = "prediction_month"
 

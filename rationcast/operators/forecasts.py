@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rationcast.domain import CARD, COMMODITY, MONTH, PREDICTED, PREDICTION_MONTH, QUANTITY, SHOP
+from rationcast.domain import CARD, COMMODITY, KG, MONTH, PREDICTED, PREDICTION_MONTH, QUANTITY, SHOP
 from rationcast.functions.metrics import scorecard
 from rationcast.functions.months import month_label
 from rationcast.functions.numbers import sum_or_zero
-from rationcast.operators.hierarchy import KG, card_totals, subtotals, with_latest_shop
+from rationcast.operators.hierarchy import card_totals, subtotals, with_latest_shop
 from rationcast.operators.joins import join_lookup
 from rationcast.operators.panel import dated, entity_rows, month_span, monthly_totals, within_months
 from rationcast.operators.ranking import top_ranked

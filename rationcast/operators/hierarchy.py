@@ -16,6 +16,7 @@ from rationcast.domain import (
     CARD_TYPE,
     CARD_TYPES,
     DEFAULT_CARD_TYPE,
+    KG,
     MONTH,
     PREDICTED,
     PREDICTION_MONTH,
@@ -31,8 +32,6 @@ from rationcast.operators.panel import name_unknown_shop
 from rationcast.operators.ranking import top_ranked
 from rationcast.operators.shops import latest_shops
 
-KG = "total_qty_kg"
-
 # The figures of the overall view and their labels, in the order they are reported.
 OVERALL_LABELS = {
     "total_predicted_qty_kg": "Total Predicted Quantity (kg)",

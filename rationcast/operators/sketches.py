@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rationcast.domain import CARD, CARD_TYPE, MONTH, QUANTITY, SHOP
+from rationcast.domain import CARD, CARD_TYPE, KG, MONTH, QUANTITY, SHOP
 from rationcast.functions.months import month_label
 from rationcast.functions.numbers import sum_or_zero
-from rationcast.operators.hierarchy import KG
 from rationcast.operators.households import card_types
 from rationcast.operators.panel import dated, entity_rows, monthly_totals
 

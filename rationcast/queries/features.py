@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rationcast.domain import CARD, CARD_TYPE, LEVELS, MONTH, QUANTITY, SHOP
-from rationcast.operators import features, households, panel
+from rationcast.domain import CARD, CARD_TYPE, LEVELS, MONTH, QUANTITY, SHOP, level_keys
+from rationcast.operators import features, panel
+from rationcast.operators.households import HOUSEHOLD_FEATURES, attach_households, demographics
 from rationcast.plans.studies import export_training_sets
 from rationcast.sources.tables import read_cards, read_inputs, read_members, read_transactions
 from rationcast.sources.workspace import work_folder
@@ -50,24 +51,24 @@ def shop_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member list reduced to size, ages, gender mix and age bands per card."""
-    return households.demographics(read_members(spark, data_dir))
+    return demographics(read_members(spark, data_dir))
 
 
 def panel_with_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card panel with each card's demographics, type and registered size."""
     members, cards = read_members(spark, data_dir), read_cards(spark, data_dir)
-    attached = households.attach_households(_card_panel(spark, data_dir), members, cards)
-    return attached.select(CARD, MONTH, QUANTITY, CARD_TYPE, *households.HOUSEHOLD_FEATURES)
+    attached = attach_households(_card_panel(spark, data_dir), members, cards)
+    return attached.select(CARD, MONTH, QUANTITY, CARD_TYPE, *HOUSEHOLD_FEATURES)
 
 
-def card_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The card-level model table: monthly quantity and all 25 features."""
-    return features.feature_table(read_inputs(spark, data_dir), LEVELS["card"])
+def card_feature_table(spark: SparkSession, data_dir: str, level: str = "card", households: bool = True) -> DataFrame:
+    """The model table, by default of cards: monthly quantity and all 25 features."""
+    return features.feature_table(read_inputs(spark, data_dir, households), level_keys(level), households)
 
 
 def shop_commodity_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table of a level without households: monthly quantity and the 17 base features."""
-    return features.feature_table(read_inputs(spark, data_dir, households=False), LEVELS["fps_commodity"])
+    return card_feature_table(spark, data_dir, "fps_commodity", households=False)
 
 
 def training_split(spark: SparkSession, data_dir: str) -> DataFrame:

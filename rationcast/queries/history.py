@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rationcast.domain import CARD, COMMODITY, MONTH
+from rationcast.domain import CARD, COMMODITY, DORMANT_AFTER_MONTHS, MONTH
 from rationcast.functions.labels import commodity_name
 from rationcast.operators import households, lifecycle, shops, sketches, summaries
 from rationcast.plans.segments import save_segment_statistics
@@ -46,10 +46,10 @@ def card_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.lines_per_card_type(read_transactions(spark, data_dir), read_cards(spark, data_dir))
 
 
-def card_type_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segment statistics job: mean, median and spread of what type A cards collect for a month."""
+def card_type_monthly_stats(spark: SparkSession, data_dir: str, card_type: str = "A") -> DataFrame:
+    """The segment statistics job: mean, median and spread of what cards of one type (A) collect for a month."""
     output = f"{work_folder(spark, 'statistics')}/card_type_statistics.csv"
-    return save_segment_statistics(read_transactions(spark, data_dir), read_cards(spark, data_dir), output)
+    return save_segment_statistics(read_transactions(spark, data_dir), read_cards(spark, data_dir), output, card_type)
 
 
 def collection_timing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +80,9 @@ def cold_start_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates
 
 
-def inactive_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards that have collected nothing for three months or more."""
-    return lifecycle.dormant_cards(read_transactions(spark, data_dir))
+def inactive_cards(spark: SparkSession, data_dir: str, threshold: int = DORMANT_AFTER_MONTHS) -> DataFrame:
+    """The cards that have collected nothing for `threshold` (three) months or more."""
+    return lifecycle.dormant_cards(read_transactions(spark, data_dir), threshold)
 
 
 def inactivity_spells(spark: SparkSession, data_dir: str) -> DataFrame:

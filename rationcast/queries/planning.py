@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rationcast.domain import CARD, LEVELS, PREDICTION_MONTH, SHOP
+from rationcast.domain import CARD, KG, LEVELS, PREDICTION_MONTH, SHOP, level_keys
 from rationcast.operators import baselines, forecasts, hierarchy, lifecycle
 from rationcast.sources.tables import (
     read_cards,
@@ -38,7 +38,7 @@ def shop_demand_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, cards = read_transactions(spark, data_dir), read_cards(spark, data_dir)
     totals = hierarchy.tagged_totals(baselines.rolling_mean_forecast(lines, [CARD]), cards, lines)
     shops = hierarchy.with_card_average(hierarchy.subtotals(totals, SHOP, PREDICTION_MONTH))
-    return shops.select(SHOP, hierarchy.KG, "num_cards", "avg_per_card", PREDICTION_MONTH)
+    return shops.select(SHOP, KG, "num_cards", "avg_per_card", PREDICTION_MONTH)
 
 
 def procurement_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +51,10 @@ def shop_commodity_supply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.supply_plan(read_newest_forecast(spark, data_dir), read_transactions(spark, data_dir))
 
 
-def forecast_by_used_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_by_used_shop(spark: SparkSession, data_dir: str, level: str = "fps") -> DataFrame:
     """The most a shop could be asked for: the newest forecast of every card it has ever served."""
     forecast = read_newest_forecast(spark, data_dir)
-    return forecasts.carry_to_level(forecast, read_transactions(spark, data_dir), [CARD], [SHOP])
+    return forecasts.carry_to_level(forecast, read_transactions(spark, data_dir), [CARD], level_keys(level))
 
 
 def direct_vs_bottom_up(spark: SparkSession, data_dir: str) -> DataFrame:

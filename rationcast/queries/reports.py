@@ -49,7 +49,7 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card forecast tagged with card type and shop, to drill down from any total."""
+    """Each card forecast tagged with card type and shop, to drill down from any total; see `known_shop_cards`."""
     return hierarchy.master_rows(*_sources(spark, data_dir))
 
 
@@ -93,10 +93,10 @@ def shop_card_type_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.with_totals_line(hierarchy.shop_matrix(_totals(spark, data_dir)))
 
 
-def verify_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_consistency(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether views 2 to 4 agree with the grand total, and whether tagging inflated that total."""
     forecast, cards, lines = _sources(spark, data_dir)
-    return check_consistency(materialize(hierarchy.tagged_totals(forecast, cards, lines)), forecast)
+    return check_consistency(materialize(hierarchy.tagged_totals(forecast, cards, lines)), forecast, strict)
 
 
 def cross_check_card_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,12 +28,8 @@ class CommitLog:
         self.spark = spark
         self.path = path
 
-    def labels(self) -> list[str]:
-        """The labels of all commits, oldest first."""
-        return [entry.name.partition("_")[2] for entry in files.glob(self.spark, f"{self.path}/commit=*")]
-
     def __contains__(self, label: str) -> bool:
-        return label in self.labels()
+        return label in self._labels().values()
 
     def has_table(self, table: str) -> bool:
         """Whether any commit wrote the table."""
@@ -47,7 +43,8 @@ class CommitLog:
     @contextmanager
     def commit(self, label: str) -> Iterator["Commit"]:
         """Collect writes that become visible together when the block succeeds."""
-        with files.publishing(self.spark, f"{self.path}/commit={len(self.labels()):08d}_{label}") as draft:
+        number = max(self._labels(), default=-1) + 1
+        with files.publishing(self.spark, f"{self.path}/commit={number:08d}_{label}") as draft:
             commit = Commit(self, draft)
             yield commit
             files.write_json(self.spark, f"{draft}/{_NOTE_FILE}", commit.note)
@@ -75,6 +72,15 @@ class CommitLog:
         whole = self._required_parts(table)[-1]
         return [part for part in self._parts(_changes_to(table)) if part > whole]
 
+    def superseded(self, table: str) -> list[str]:
+        """The folders of a replaced or upserted table that are no longer read, for a retention job to clear."""
+        whole = self._required_parts(table)[-1]
+        return sorted(part for part in self._parts(table) + self._parts(_changes_to(table)) if part < whole)
+
+    def _labels(self) -> dict[int, str]:
+        names = (entry.name.removeprefix("commit=") for entry in files.glob(self.spark, f"{self.path}/commit=*"))
+        return {int(number): label for number, label in (name.split("_", 1) for name in names)}
+
     def _parts(self, table: str) -> list[str]:
         return [entry.path for entry in files.glob(self.spark, f"{self.path}/commit=*/table={table}")]
 

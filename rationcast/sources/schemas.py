@@ -69,12 +69,12 @@ def coerce(value: Column, found: str, wanted: str) -> Column:
 
 def conform(table: DataFrame, layout: Sequence[Field]) -> DataFrame:
     """The declared columns of a table, bound by name or CSV header and never by position."""
-    present = {name.lower(): dtype for name, dtype in table.dtypes}
+    present = {name.lower(): (name, dtype) for name, dtype in table.dtypes}
     columns = []
     for field in layout:
-        source = next((name for name in (field.name, field.header.lower()) if name in present), None)
-        if source is not None:
-            columns.append(coerce(F.col(source), present[source], field.dtype))
+        if source := present.get(field.name) or present.get(field.header.lower()):
+            name, dtype = source
+            columns.append(coerce(F.col(name), dtype, field.dtype))
         elif field.required:
             raise SchemaMismatchError(f"Required column {field.name} is not among {table.columns}")
         else:

@@ -55,9 +55,17 @@ def test_upserts_keep_the_newest_row_and_are_folded_in_eventually(spark, tmp_pat
             commit.upsert("t", spark.range(version, version + 3).withColumn("version", F.lit(version)), ["id"])
         expected |= dict.fromkeys(range(version, version + 3), version)
         assert len(log.change_sets("t")) == change_sets
+        assert len(log.superseded("t")) == version - change_sets
         assert_same_rows(log.merged("t", ["id"]), expected.items())
 
 
+def test_numbering_goes_on_from_the_newest_commit(spark, tmp_path):
+    (tmp_path / "commit=00000007_kept").mkdir()
+    with CommitLog(spark, str(tmp_path)).commit("next_one"):
+        pass
+    assert max(path.name for path in tmp_path.iterdir()) == "commit=00000008_next_one"
+
+
 def test_a_rerun_replaces_the_typed_history(spark, tmp_path):
     replace_typed_history(lines(spark, [line("old", 1, 1)]), str(tmp_path))
     stored = replace_typed_history(lines(spark, [line("C1", 2, "2.5"), line("C2", None, "x")]), str(tmp_path))
