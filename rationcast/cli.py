@@ -3,10 +3,11 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from rationcast.domain import LEVELS
-from rationcast.models import DEFAULT_MODEL_TYPE, MODEL_TYPES
-from rationcast.plans.forecast import ForecastSettings, forecast_and_report, run_forecast, update_and_forecast
+from rationcast.models import DEFAULT_MODEL_TYPE, MODEL_TYPES, save_model
+from rationcast.plans.forecast import ForecastSettings, forecast_and_report, rescore, run_forecast, update_and_forecast
 from rationcast.plans.ingest import DeliveryStore, open_data_folder
 from rationcast.plans.report import report_newest_snapshot, write_report
 from rationcast.plans.segments import save_segment_statistics
@@ -16,18 +17,34 @@ from rationcast.sources import files
 from rationcast.sources.snapshots import read_forecast
 
 
+def _month(text: str) -> date:
+    try:
+        return date.fromisoformat(f"{text}-01")
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a month like 2025-04") from None
+
+
 def _settings(args: argparse.Namespace) -> ForecastSettings:
-    return ForecastSettings(args.model, args.households, args.advance)
+    return ForecastSettings(args.model, args.households, args.advance, args.first_month, args.last_month)
 
 
 def _forecast(args: argparse.Namespace) -> None:
     """Train a model and save next month's forecast."""
     spark = build_session()
+    if args.save_model:
+        files.require_free(spark, args.save_model)
     if args.level == "card" and args.report:
         inputs = open_data_folder(spark, args.data_dir)
-        forecast_and_report(inputs, args.output, args.predictions_dir, args.reports_dir, _settings(args))
+        run, _ = forecast_and_report(inputs, args.output, args.predictions_dir, args.reports_dir, _settings(args))
     else:
-        run_forecast(spark, args.data_dir, args.level, args.output, args.predictions_dir, _settings(args))
+        run = run_forecast(spark, args.data_dir, args.level, args.output, args.predictions_dir, _settings(args))
+    if args.save_model:
+        save_model(spark, run.model, args.save_model)
+
+
+def _rescore(args: argparse.Namespace) -> None:
+    """Save a fresh forecast from a saved model, without training."""
+    rescore(open_data_folder(build_session(), args.data_dir), args.model_dir, args.level, args.predictions_dir)
 
 
 def _update(args: argparse.Namespace) -> None:
@@ -80,6 +97,8 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--model", choices=MODEL_TYPES, default=DEFAULT_MODEL_TYPE)
     model.add_argument("--households", action=switch, default=True, help="use household features at card levels")
     model.add_argument("--advance", action=switch, default=False, help="let the last month's quantities count")
+    model.add_argument("--first-month", type=_month, help="ignore lines allotted before this yyyy-MM")
+    model.add_argument("--last-month", type=_month, help="ignore lines allotted after this yyyy-MM")
     predictions.add_argument("--predictions-dir", default="predictions", help="where stamped forecasts are kept")
     reports.add_argument("--reports-dir", default="reports", help="where stamped reports are kept")
 
@@ -95,6 +114,11 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--level", choices=LEVELS, default="card")
     forecast.add_argument("--output", help="save at this new path instead of under a stamped name")
     forecast.add_argument("--report", action=switch, default=True, help="follow a card forecast with its report")
+    forecast.add_argument("--save-model", help="also save the model at this new path")
+
+    rescoring = job("rescore", _rescore, data, predictions)
+    rescoring.add_argument("--model-dir", required=True, help="where the model was saved")
+    rescoring.add_argument("--level", choices=LEVELS, default="card", help="the level it was trained at")
 
     update = job("update", _update, data, model, predictions)
     update.add_argument("--history-dir", required=True, help="where the history is kept from run to run")

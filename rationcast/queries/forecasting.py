@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationcast.domain import CARD, PREDICTION_MONTH
-from rationcast.models import Ridge, load_model, save_model
+from rationcast.models import Ridge, save_model
 from rationcast.operators.features import feature_names, training_rows
 from rationcast.plans import studies
 from rationcast.plans.forecast import (
     ForecastSettings,
     forecast_and_report,
     forecast_inputs,
+    rescore,
     run_forecast,
     update_and_forecast,
 )
-from rationcast.plans.forecaster import Forecaster, forecast_with
+from rationcast.plans.forecaster import Forecaster
 from rationcast.plans.ingest import DeliveryStore
 from rationcast.sources import tables
 from rationcast.sources.schemas import typed_transactions
-from rationcast.sources.snapshots import read_forecast, snapshot_path, write_forecast
 from rationcast.sources.workspace import small_frame, work_folder
 
 logger = logging.getLogger(__name__)
@@ -152,6 +152,4 @@ def rescore_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     delivered = typed_transactions(tables.read_table(spark, data_dir, tables.NEW_TRANSACTIONS_TABLE))
     extended = tables.Inputs(history.transactions.unionByName(delivered))
-    path = snapshot_path(spark, f"{folder}/predictions", "card")
-    write_forecast(forecast_with(load_model(spark, f"{folder}/model"), extended), "card", path)
-    return read_forecast(spark, path)
+    return rescore(extended, f"{folder}/model", "card", f"{folder}/predictions")

@@ -44,7 +44,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    # Renaming gives the columns new identities. Without it, Spark can fail to tell them from those of the table
+    # they came from when the two are joined again.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

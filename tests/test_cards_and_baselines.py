@@ -4,7 +4,7 @@ import pytest
 
 from rationcast.domain import CARD
 from rationcast.operators import baselines, lifecycle, shops
-from tests.builders import cards, line, lines, month, registered, series
+from tests.builders import cards, line, lines, month, registered, series, settings
 from tests.compare import assert_same_rows
 
 
@@ -23,11 +23,13 @@ def test_projection_feeds_on_its_own_forecasts(spark, quantities, continued):
     assert_same_rows(projected.select("horizon", "predicted_qty_kg"), enumerate(continued, start=1))
 
 
-def test_cold_start_falls_back_from_profile_to_type_to_all(spark):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_cold_start_falls_back_from_profile_to_type_to_all(spark, adaptive):
     history = lines(spark, series("C1", [30, None]) + series("C2", [40, 50]) + series("C3", [10, 20]))
     register = [("C1", "A", 2), ("C2", "A", 3), ("C3", "PH", 2), ("N1", "A", 2.0), ("N2", "A", 9), ("N3", "S", 1)]
-    estimates = lifecycle.cold_start_estimates(history, cards(spark, [registered(*row) for row in register]))
-    assert_same_rows(estimates, [("N1", "A", 2, 15), ("N2", "A", 9, 30), ("N3", "S", 1, 25)])
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        estimates = lifecycle.cold_start_estimates(history, cards(spark, [registered(*row) for row in register]))
+        assert_same_rows(estimates, [("N1", "A", 2, 15), ("N2", "A", 9, 30), ("N3", "S", 1, 25)])
 
 
 def test_dormancy_threshold(spark):

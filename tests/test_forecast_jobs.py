@@ -180,6 +180,15 @@ def test_rerunning_the_update_adds_nothing_twice_and_keeps_earlier_forecasts(spa
     assert first.first().prediction_month == "2026-05"
 
 
+def test_a_model_trained_as_of_an_earlier_month_rescores_the_whole_history(spark, small_data, tmp_path):
+    model, predictions = str(tmp_path / "model"), tmp_path / "predictions"
+    shared = ["--data-dir", small_data, "--level", "fps", "--predictions-dir", str(predictions)]
+    cli.main(["forecast", *shared, "--model", "linear", "--last-month", "2025-06", "--save-model", model])
+    cli.main(["rescore", *shared, "--model-dir", model])
+    months = [read_forecast(spark, str(path), "fps").first().prediction_month for path in predictions.iterdir()]
+    assert sorted(months) == ["2025-07", "2026-01"]
+
+
 def test_any_query_can_be_listed_and_run_by_name(spark, small_data, tmp_path, capsys):
     cli.main(["queries"])
     listing = capsys.readouterr().out
