@@ -39,7 +39,7 @@ def _forecast(args: argparse.Namespace) -> None:
     else:
         run = run_forecast(spark, args.data_dir, args.level, args.output, args.predictions_dir, _settings(args))
     if args.save_model:
-        save_model(spark, run.model, args.save_model)
+        save_model(spark, run.model, args.save_model, args.level)
 
 
 def _rescore(args: argparse.Namespace) -> None:

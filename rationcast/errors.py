@@ -20,7 +20,7 @@ class MissingForecastError(LookupError):
 
 
 class MissingModelError(LookupError):
-    """There is no trained model at the given place."""
+    """There is no trained model of the wanted level at the given place."""
 
 
 class ReconciliationError(RuntimeError):

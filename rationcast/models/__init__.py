@@ -28,16 +28,19 @@ def as_learner(choice: str | Learner) -> Learner:
     return MODEL_TYPES[choice]
 
 
-def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Save a model with its feature list and scaling, whole or not at all."""
+def save_model(spark: SparkSession, model: Model, path: str, level: str = "card") -> None:
+    """Save a model with its level, feature list and scaling, whole or not at all."""
     with files.publishing(spark, path) as draft:
         model.write(spark, f"{draft}/parameters")
-        files.write_json(spark, f"{draft}/model.json", {"kind": type(model).__name__, "features": model.features})
+        about = {"kind": type(model).__name__, "level": level, "features": model.features}
+        files.write_json(spark, f"{draft}/model.json", about)
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
-    """Load what `save_model` saved."""
+def load_model(spark: SparkSession, path: str, level: str = "card") -> Model:
+    """Load what `save_model` saved. A model of another level would score without complaint, so it is refused."""
     if not files.exists(spark, f"{path}/model.json"):
         raise MissingModelError(f"No trained model at {path}; train and save one first")
     about = files.read_json(spark, f"{path}/model.json")
+    if about["level"] != level:
+        raise MissingModelError(f"The model at {path} was trained at level {about['level']}, not {level}")
     return _MODEL_CLASSES[about["kind"]].read(spark, f"{path}/parameters", tuple(about["features"]))

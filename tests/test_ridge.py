@@ -103,6 +103,8 @@ def test_constant_features_weigh_nothing_and_the_model_survives_saving(spark, tm
     assert [weights[name] for name in ("month_sin", "month_cos", "rolling_std_6m", "activity_rate")] == [0] * 4
     save_model(spark, model, str(tmp_path / "model"))
     assert load_model(spark, str(tmp_path / "model")) == model
+    with pytest.raises(MissingModelError, match="trained at level card"):
+        load_model(spark, str(tmp_path / "model"), "fps")
 
 
 def test_loading_needs_a_trained_model(spark, tmp_path):
