@@ -45,11 +45,16 @@ def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     return sorted(entries)
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small value to a new file. Dates are written as ISO text."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     file_system, location = _resolve(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(json.dumps(value, indent=2, default=str).encode())
+        stream.write(content)
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small value to a new file. Dates are written as ISO text."""
+    write_bytes(spark, path, json.dumps(value, indent=2, default=str).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
