@@ -1,0 +1,50 @@
+"""Connected components by repeated contraction, in joins and aggregations."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rationcast.llm.tables import store
+from rationcast.operators.joins import join_lookup
+
+
+def _simplified(links: DataFrame) -> DataFrame:
+    ordered = links.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+    return store(ordered.where(F.col("one") != F.col("other")).distinct(), "links")
+
+
+def _parents(links: DataFrame, step: int) -> DataFrame:
+    """Each node's lowest neighbour, or itself.
+
+    Even steps compare the nodes themselves, which folds a star around its smallest node at once. Odd steps use a
+    fresh random order, which removes a fixed share of the nodes of any graph, so the steps are logarithmically few.
+    """
+
+    def rank(node: str) -> Column:
+        draw = F.xxhash64(node, F.lit(step)) if step % 2 else F.lit(0)
+        return F.named_struct(F.lit("draw"), draw, F.lit("node"), node)
+
+    lower = F.least(rank("one"), rank("other"))
+    ends = links.select(F.explode(F.array("one", "other")).alias("node"), lower.alias("lower"))
+    return store(ends.groupBy("node").agg(F.min("lower")["node"].alias("component")), "parents")
+
+
+def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    onward = join_lookup(earlier, later.toDF("component", "onward"), ["component"])
+    return onward.select("node", F.coalesce("onward", "component").alias("component"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """`node` and `component` for each node that `links` (`one`, `other`) joins to another.
+
+    A component is named by one of its nodes. No task ever holds the neighbours of a node, let alone a component.
+    """
+    links = _simplified(links)
+    steps = []
+    while not steps or not links.isEmpty():
+        steps.append(_parents(links, len(steps)))
+        for end in ("one", "other"):
+            links = links.join(steps[-1].toDF(end, "parent"), end).drop(end).withColumnRenamed("parent", end)
+        links = _simplified(links)
+    return reduce(_follow, reversed(steps))
