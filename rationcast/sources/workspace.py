@@ -49,6 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows now and keep them as a Parquet table in the shared folder.
+
+    Unlike a checkpoint it tells the planner its size, so it is broadcast only if it is small.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """The rows as a Parquet table that lasts as long as the block.
