@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rationcast.llm.tables import WORD_PATTERN, document_id, document_text, store
+from rationcast.llm.tables import WORD_PATTERN, document_id, document_text
+from rationcast.sources.workspace import store
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper_words")
 

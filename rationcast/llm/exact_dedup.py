@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rationcast.llm.hash_directory import Directory
-from rationcast.llm.tables import document_id, one_row_each, row_key, store
+from rationcast.llm.tables import document_id, one_row_each, row_key
 from rationcast.operators.joins import join_lookup
 from rationcast.sources import files
-from rationcast.sources.workspace import work_folder
+from rationcast.sources.workspace import store, work_folder
 
 _ENTRIES = "hash long, chain_place int, text string, n_bytes long, text_sha256 string, keep_id long, group_size long"
 

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rationcast.llm.tables import WORD_PATTERN, document_id, document_text, row_key, store, with_running_totals
+from rationcast.llm.tables import WORD_PATTERN, document_id, document_text, row_key, with_running_totals
+from rationcast.sources.workspace import store
 
 
 @dataclass(frozen=True)

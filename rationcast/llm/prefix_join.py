@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationcast.llm.arrays import offsets_of, ranges, run_offsets
-from rationcast.llm.components import connected_components
 from rationcast.llm.prefix_tiles import smallest_reachable, tile_links
 from rationcast.llm.shingle_sets import ShingleOrder, Similarity
-from rationcast.llm.tables import distinct_rows, document_text, one_row_each, row_key, store
+from rationcast.llm.tables import distinct_rows, document_text, one_row_each, row_key
 from rationcast.llm.tasks import Batches, map_batches, text_blocks
+from rationcast.operators.components import connected_components
 from rationcast.operators.joins import join_lookup
-from rationcast.sources.workspace import scratch_table
+from rationcast.sources.workspace import scratch_table, store
 
 # A tile pairs two slices of a block, each of about this many shingles.
 SLICE_SHINGLES = 1 << 18
