@@ -64,7 +64,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _repeated_starts(windows: Column) -> Column:
     """The positions, in order, of the windows that occur twice or more: once sorted, they have an equal neighbour."""
-    in_order = F.sort_array(F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("start"))))
+    placed = F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("start")))
 
     def repeated(sorted_windows: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
@@ -73,7 +73,7 @@ def _repeated_starts(windows: Column) -> Column:
 
         return F.sort_array(F.filter(sorted_windows, has_twin)["start"])
 
-    return _let(in_order, repeated)
+    return _let(F.sort_array(placed), repeated)
 
 
 def _repeat_words(words: Column, width: int) -> Column:

@@ -118,8 +118,8 @@ def _cutoffs(units: DataFrame, designs: DataFrame, mixing: Mixing) -> DataFrame:
     """For each source the `draw` that is kept, and as `cutoff` the key of the last document in its sample."""
     sampled = units.join(designs.where(F.col("sample_size") > 0), "stratum")
     sampled = sampled.where((_probability(mixing) > 0) & (_probability(mixing) < 1))
-    tickets = sampled.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(mixing.draws))))
-    tickets = tickets.select("stratum", "draw", "sample_size", "sample_words", "size", _ranking_key(mixing).alias("key"))
+    draws = sampled.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(mixing.draws))))
+    tickets = draws.select("stratum", "draw", "sample_size", "sample_words", "size", _ranking_key(mixing).alias("key"))
 
     totals = {"rank": F.lit(1), "words": F.col("size")}
     ranked = with_running_totals(tickets, ["key"], totals, per=["stratum", "draw"])

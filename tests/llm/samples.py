@@ -52,8 +52,8 @@ def odd_documents() -> list[dict]:
         document(12, " \n\t\r\v\f", source="blank"),
         document(13, "One", source="Web"),
         document(14, "oNE", source="Web"),
-        document(15, "É é 字\U0001f600 a\0b \n\n<|endoftext|>'s  \n\n"),
-        document(16, "é é 字\U0001f600 a\0b \n\n<|endoftext|>'s  \n\n"),
+        document(15, "É\u00a0é 字\U0001f600 a\0b\u2003\n\n<|endoftext|>'s  \n\n"),
+        document(16, "é\u00a0é 字\U0001f600 a\0b\u2003\n\n<|endoftext|>'s  \n\n"),
         document(2**62, prose(7, 30_000), source="books"),
         document(17, "x" * 20_000, source="books"),
     ]

@@ -79,7 +79,8 @@ def test_odd_edits_have_their_stated_meaning(spark):
         (None, 1, 0, 1, "nobody's"),
         (7, 1, 0, 1, "unknown"),
     ]
-    counted = count_tokens(corpus(spark, [document(1, "abc"), document(1, None), document(None, "x"), document(2, "y")]))
+    rows = [document(1, "abc"), document(1, None), document(None, "x"), document(2, "y")]
+    counted = count_tokens(corpus(spark, rows))
     edited = apply_edit_log(counted.withColumn("edits", F.lit("mine")), edit_log(spark, edits))
     expected = [(1, "b-c!!", 5), (1, "!-!", 5), (None, "x", 0), (2, "y", 0)]
     assert_same_rows(edited.select("doc_id", "text", "n_edits"), expected)

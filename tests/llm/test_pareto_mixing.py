@@ -44,7 +44,8 @@ def test_the_query_comes_near_each_target_with_a_sample_of_fixed_size(spark, med
     rows = generated(medium_data)
     allocations, targets = queries.pareto_mix(spark, medium_data), reshared_targets(rows)
     assert not runs_python(allocations)
-    assert_same_rows(allocations.select("doc_id", "size"), [(row["doc_id"], len(words_of(row["text"]))) for row in rows])
+    sizes = [(row["doc_id"], len(words_of(row["text"]))) for row in rows]
+    assert_same_rows(allocations.select("doc_id", "size"), sizes)
 
     for source, members in by_source(allocations).items():
         size = sum(row.size for row in members)

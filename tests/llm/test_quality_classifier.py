@@ -113,7 +113,8 @@ def test_the_query_is_accurate_on_labels_that_it_never_sees(spark, medium_data,
         hits = [row.predicted == quality for row in scored if row.held_out and truth.get(row.doc_id) == quality]
         assert np.mean(hits) >= 0.9
 
-    flipped = [{"doc_id": row.doc_id, "quality": truth[row.doc_id] ^ row.held_out} for row in scored if row.doc_id in truth]
+    held_out = {row.doc_id for row in scored if row.held_out}
+    flipped = [{"doc_id": doc_id, "quality": quality ^ (doc_id in held_out)} for doc_id, quality in truth.items()]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{medium_data}/documents.parquet"), tmp_path / "documents.parquet")
     assert_same_rows(queries.quality_scores(spark, str(tmp_path)), scored, tolerance=0)
