@@ -3,26 +3,29 @@
 1. Documents with the same shingle set become one *set*, and sets with the same size and prefix one *group*.
 2. Spark inverts the groups' prefixes. A token that two sets hold belongs to the *block* of its lowest group, so
    near copies, which share many tokens, meet in few blocks, and all other documents in none.
-3. A block is cut into *tiles* of bounded size. A tile filters its pairs of groups, expands those that pass into
-   their members and counts their common shingles. Only the block that owns a pair's first common token does so.
-4. Tiles report a spanning forest and a count of links per set, never the pairs, and Spark joins up the forests.
+3. A block is cut into *tiles* of bounded size, which filter their pairs of groups by size and by the position of
+   the first common token. Only the block that owns that token takes up a pair, so none is counted twice.
+4. The groups that still have a partner are expanded into their sets, whose texts are fetched and tiled again to
+   count common shingles exactly.
+5. Tiles report a spanning forest and a count of links per set, never the pairs, and Spark joins up the forests.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
-from itertools import batched, groupby, pairwise
-from operator import itemgetter
+from itertools import batched, chain, groupby, pairwise
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rationcast.llm.arrays import offsets_of, ranges, run_offsets
-from rationcast.llm.prefix_tiles import smallest_reachable, tile_links
+from rationcast.llm.prefix_tiles import Group, candidate_pairs, smallest_reachable, verified_links
 from rationcast.llm.shingle_sets import ShingleOrder, Similarity
 from rationcast.llm.tables import distinct_rows, document_text, one_row_each, row_key
 from rationcast.llm.tasks import Batches, map_batches, text_blocks
@@ -33,8 +36,8 @@ from rationcast.sources.workspace import scratch_table, store
 # A tile pairs two slices of a block, each of about this many shingles.
 SLICE_SHINGLES = 1 << 18
 
-# What a set costs a slice beside its shingles. It bounds the number of sets, and so of pairs, in a tile.
-_SET_SHINGLES = 512
+# What a member costs a slice beside its shingles. It bounds the number of members, and so of pairs, in a tile.
+_MEMBER_SHINGLES = 512
 
 # Shingles that recur within this much text go to the end of the order, the most frequent of them if there are
 # more than `_MAX_RECURRING`. Both numbers affect speed only.
@@ -45,7 +48,8 @@ _SKETCHES = (
     "row_key struct<doc_id: long, text_hash: long>, n_shingles long, set_key binary, group long, "
     "prefix array<long>, short_prefix long"
 )
-_TILE = ("block", "first_slice", "second_slice")
+_GROUP = ("group", "n_shingles", "is_mixed")
+_SHARED = ("token", "position", "block")
 
 
 def _recurrences(shingle_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -95,58 +99,107 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("set_key", "group", "n_shingles").agg(F.count("*").alias("copies"), first.alias("first"))
 
 
-def _blocks(sketches: DataFrame) -> DataFrame:
-    """Each `group` and `block` in which it may find a partner, with those of its tokens that the block `owned`."""
+def _sharing_groups(sketches: DataFrame) -> DataFrame:
+    """The groups that have `shared` prefix tokens, each with its `position` there and the `block` that owns it."""
     variant = F.xxhash64("set_key")
-    groups = sketches.groupBy("group", "short_prefix", "prefix").agg((F.min(variant) < F.max(variant)).alias("is_mixed"))
-    postings = groups.select("group", "short_prefix", "is_mixed", F.posexplode("prefix").alias("position", "token"))
+    groups = sketches.groupBy("group", "n_shingles", "short_prefix", "prefix")
+    groups = groups.agg((F.min(variant) < F.max(variant)).alias("is_mixed"))
+    postings = groups.select(*_GROUP, "short_prefix", F.posexplode("prefix").alias("position", "token"))
+
     has_two_sets = (F.min("group") < F.max("group")) | F.max("is_mixed")
-    can_be_first = F.max(F.col("position") < F.col("short_prefix"))
-    tokens = postings.groupBy("token").agg(F.min("group").alias("block"), (has_two_sets & can_be_first).alias("is_live"))
-    live = join_lookup(postings, tokens.where("is_live").select("token", "block"), ["token"], "inner")
-    return live.groupBy("group", "block").agg(F.collect_list("token").alias("owned"))
+    is_shared = has_two_sets & F.max(F.col("position") < F.col("short_prefix"))
+    tokens = postings.groupBy("token").agg(F.min("group").alias("block"), is_shared.alias("is_shared"))
+    shared = join_lookup(postings, tokens.where("is_shared").select("token", "block"), ["token"], "inner")
+    return shared.groupBy(*_GROUP).agg(F.sort_array(F.collect_list(F.struct(*_SHARED))).alias("shared"))
 
 
-def _tiles(documents: DataFrame, sets: DataFrame, blocks: DataFrame, slice_shingles: int) -> DataFrame:
-    """The text of each set of each block, once for every tile of its slice, sorted by tile."""
-    members = sets.join(blocks, "group")
-    n_slices = F.ceil(F.sum(F.least("n_shingles", F.lit(slice_shingles)) + _SET_SHINGLES) / slice_shingles)
-    members = join_lookup(members, members.groupBy("block").agg(n_slices.alias("n_slices")), ["block"], "inner")
-    seat = F.struct("block", "n_slices", F.pmod(F.xxhash64("set_key"), "n_slices").alias("slice"), "owned")
-    seats = members.groupBy("first.row_key", "set_key", "copies").agg(F.collect_list(seat).alias("seats"))
+def _seats(members: DataFrame, key: str, load: Column, slice_shingles: int) -> DataFrame:
+    """For each `key` among the `members` of blocks, the `seats` that say in which slice of which block it lies."""
+    n_slices = F.ceil(F.sum(F.least(load + _MEMBER_SHINGLES, F.lit(slice_shingles))) / slice_shingles)
+    blocks = members.groupBy("block").agg(n_slices.alias("n_slices"))
+    seat = F.struct("block", "n_slices", F.pmod(F.xxhash64(key), "n_slices").alias("slice"))
+    return join_lookup(members, blocks, ["block"], "inner").groupBy(key).agg(F.collect_list(seat).alias("seats"))
 
-    texts = distinct_rows(documents.select("doc_id", "text")).select("row_key", "row.text").join(seats, "row_key")
-    seated = texts.select("set_key", "copies", document_text().alias("text"), F.inline("seats"))
-    paired = seated.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-    tile = {"first_slice": F.least("slice", "partner"), "second_slice": F.greatest("slice", "partner")}
-    return paired.withColumns(tile).repartition(*_TILE).sortWithinPartitions(*_TILE, "set_key")
 
+def _tiled(seated: DataFrame) -> DataFrame:
+    """Each row once for every tile of each of its seats, sorted by tile."""
+    partner = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
+    rows = seated.select("*", F.inline("seats")).drop("seats").withColumn("partner", partner)
+    low, high = F.least("slice", "partner"), F.greatest("slice", "partner")
+    rows = rows.withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
+    return rows.repartition("block", "tile").sortWithinPartitions("block", "tile")
 
-def _tile_members(order: ShingleOrder, batches: Batches) -> Iterator[tuple]:
-    for block in text_blocks(batches):
-        tokens, offsets = order.sets(block["text"])
-        tiles = zip(*(block[name].to_pylist() for name in _TILE))
-        details = (block[name].to_pylist() for name in ("set_key", "copies", "slice"))
-        owned = (each.values.to_numpy() for each in block["owned"])
-        yield from zip(tiles, *details, owned, np.split(tokens, offsets[1:-1]))
+
+def _group_rows(batch: pa.RecordBatch) -> Iterator[tuple[tuple, int, int, Group]]:
+    """For each row of `_tiled`: its tile as (block, number, has two sides), its slice, its group's id and its group."""
+    tokens, positions, blocks = (field.to_numpy() for field in batch["shared"].values.flatten())
+    spans = (slice(*ends) for ends in pairwise(batch["shared"].offsets.to_numpy().tolist()))
+    columns = (batch[name].to_pylist() for name in ("block", "tile", "slice", "partner", *_GROUP))
+    for span, block, tile, side, partner, group_id, size, is_mixed in zip(spans, *columns):
+        group = Group(size, is_mixed, tokens[span], positions[span], blocks[span] == block)
+        yield (block, tile, side != partner), side, group_id, group
+
+
+def _as_batches(rows: Iterable[tuple], *names: str) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, 10_000):
+        yield pa.record_batch(list(map(pa.array, zip(*some))), list(names))
+
+
+def _filter(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The `group` and `block` of every group that has a candidate partner in its tile."""
+
+    def partnered() -> Iterator[tuple]:
+        for (block, _, is_two_sided), tile in groupby(chain.from_iterable(map(_group_rows, batches)), itemgetter(0)):
+            _, sides, group_ids, groups = zip(*tile)
+            pairs = candidate_pairs(groups, sides if is_two_sided else None, similarity)
+            yield from ((group_ids[number], block) for number in set(pairs.ravel().tolist()))
+
+    return _as_batches(partnered(), "group", "block")
+
+
+def _partnered_groups(groups: DataFrame, similarity: Similarity, slice_shingles: int) -> DataFrame:
+    blocks = groups.select("group", F.size("shared").alias("load"), F.array_distinct("shared.block").alias("block"))
+    seats = _seats(blocks.withColumn("block", F.explode("block")), "group", F.col("load"), slice_shingles)
+    tiles = _tiled(groups.join(seats, "group"))
+    return map_batches(tiles, partial(_filter, similarity), "group long, block long").distinct()
 
 
 def _verify(recurring: Broadcast, similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
     """For each linked set of each tile, the smallest set it reaches there and the documents it is linked with."""
+    order = ShingleOrder(similarity.shingle_words, recurring.value)
+
+    def set_rows() -> Iterator[tuple]:
+        for batch in text_blocks(batches):
+            tokens, offsets = order.sets(batch["text"])
+            sets = zip(batch["set_key"].to_pylist(), batch["copies"].to_pylist(), np.split(tokens, offsets[1:-1]))
+            yield from map(add, _group_rows(batch), sets)
 
     def linked_sets() -> Iterator[tuple]:
-        members = _tile_members(ShingleOrder(similarity.shingle_words, recurring.value), batches)
-        for (_, first_slice, second_slice), tile in groupby(members, itemgetter(0)):
-            _, keys, copies, slices, owned, sets = zip(*tile)
-            links = tile_links(sets, slices if first_slice < second_slice else None, np.concatenate(owned), similarity)
-            if links.size:
-                roots = smallest_reachable(len(sets), links)
-                n_links = np.zeros(len(sets), np.int64)
-                np.add.at(n_links, links.ravel(), np.array(copies)[links[::-1].ravel()])
-                yield from ((keys[each], keys[roots[each]], n_links[each]) for each in np.flatnonzero(n_links))
+        for (_, _, is_two_sided), tile in groupby(set_rows(), itemgetter(0)):
+            _, sides, group_ids, groups, keys, copies, sets = zip(*sorted(tile, key=itemgetter(4)))
+            members = defaultdict(list)
+            for number, seat in enumerate(zip(sides, group_ids)):
+                members[seat].append(number)
+            group_sides = [side for side, _ in members] if is_two_sided else None
+            candidates = candidate_pairs([groups[first] for first, *_ in members.values()], group_sides, similarity)
 
-    for rows in batched(linked_sets(), 10_000):
-        yield pa.record_batch(list(map(pa.array, zip(*rows))), ["one", "other", "n_links"])
+            links = verified_links(sets, list(members.values()), candidates, similarity)
+            roots, n_links = smallest_reachable(len(sets), links), np.zeros(len(sets), np.int64)
+            np.add.at(n_links, links.ravel(), np.array(copies)[links[::-1].ravel()])
+            yield from ((keys[each], keys[roots[each]], n_links[each]) for each in np.flatnonzero(n_links))
+
+    return _as_batches(linked_sets(), "one", "other", "n_links")
+
+
+def _tiled_texts(
+    documents: DataFrame, sets: DataFrame, groups: DataFrame, partnered: DataFrame, slice_shingles: int
+) -> DataFrame:
+    """One text for each set of the partnered groups, in tiles."""
+    seats = _seats(sets.join(partnered, "group"), "set_key", F.col("n_shingles"), slice_shingles)
+    wanted = sets.join(groups, ["group", "n_shingles"]).join(seats, "set_key")
+    wanted = wanted.withColumn("row_key", F.col("first.row_key"))
+    texts = distinct_rows(documents.select("doc_id", "text")).select("row_key", "row.text").join(wanted, "row_key")
+    return _tiled(texts.select(*_GROUP, "shared", "seats", "set_key", "copies", document_text().alias("text")))
 
 
 def _per_document(sketches: DataFrame, sets: DataFrame, forests: DataFrame) -> DataFrame:
@@ -197,8 +250,9 @@ def find_near_copies(
 
         sketches = hold(map_batches(texts, partial(_sketch, recurring, similarity), _SKETCHES))
         worded = sketches.where(F.col("n_shingles") > 0)
-        sets = hold(_distinct_sets(worded))
-        tiles = _tiles(documents, sets, hold(_blocks(worded)), slice_shingles)
+        sets, groups = hold(_distinct_sets(worded)), hold(_sharing_groups(worded))
+        partnered = hold(_partnered_groups(groups, similarity, slice_shingles))
+        tiles = _tiled_texts(documents, sets, groups, partnered, slice_shingles)
         verify = partial(_verify, recurring, similarity)
         forests = hold(map_batches(tiles, verify, "one binary, other binary, n_links long"))
         return store(_per_document(sketches, sets, forests), "near-copies")

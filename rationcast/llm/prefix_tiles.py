@@ -1,7 +1,7 @@
-"""One tile of the grouped prefix join: a bounded number of sets, whose groups are paired, filtered and verified."""
+"""One tile of the grouped prefix join: a bounded number of groups, which are paired, filtered and verified."""
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,7 +20,7 @@ class _BitRows:
         shared = np.flatnonzero(counts[columns] > 1)
         rows, columns = owners(offsets)[shared], (np.cumsum(counts > 1) - 1)[columns[shared]]
         self.tokens = tokens[counts > 1]
-        self._cells, self._positions = rows * len(self.tokens) + columns, shared - offsets[rows]
+        self._cells, self._places = rows * len(self.tokens) + columns, shared
         self._bits = np.zeros((len(sets), len(self.tokens) // 64 + 1), np.uint64)
         np.bitwise_or.at(self._bits, (rows, columns >> 6), np.uint64(1) << (columns & 63).view(np.uint64))
 
@@ -43,26 +43,40 @@ class _BitRows:
             columns.append(np.where(words != 0, 64 * places + trailing_zeros, -1))
         return np.concatenate(columns)
 
-    def positions(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """How many tokens of each row come before that of the column."""
-        return self._positions[np.searchsorted(self._cells, rows * len(self.tokens) + columns)]
+    def places(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Where each row has the token of the column, when all rows are laid end to end."""
+        return self._places[np.searchsorted(self._cells, rows * len(self.tokens) + columns)]
 
 
-def _group_pairs(
-    sizes: np.ndarray, prefixes: list[np.ndarray], may_pair: np.ndarray, owned: np.ndarray, similarity: Similarity
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of different groups that pass the size, prefix and position filters and belong to this tile."""
+class Group(NamedTuple):
+    """Sets of one size and prefix: the prefix `tokens` that others share, their `positions`, and those `owned` here."""
+
+    size: int
+    is_mixed: bool
+    tokens: np.ndarray
+    positions: np.ndarray
+    owned: np.ndarray
+
+
+def candidate_pairs(groups: Sequence[Group], sides: Sequence[int] | None, similarity: Similarity) -> np.ndarray:
+    """The pairs of groups that pass the size, prefix and position filters, as two rows of their numbers.
+
+    A pair counts only where its first common token is owned. With `sides`, only groups from different sides are
+    paired; without, a group that `is_mixed` from several sets is also paired with itself.
+    """
+    sizes = np.array([group.size for group in groups])
     fits = 100 * np.minimum.outer(sizes, sizes) >= similarity.percent * np.maximum.outer(sizes, sizes)
-    ones, others = np.nonzero(np.triu(may_pair & fits, 1))
-    if len(ones) == 0:
-        return ones, others
-    rows = _BitRows(prefixes)
-    columns = rows.first_common(ones, others)
-    is_ours = np.append(np.isin(rows.tokens, owned), False)[columns]
-    ones, others, columns = ones[is_ours], others[is_ours], columns[is_ours]
-    room = np.minimum(sizes[ones] - rows.positions(ones, columns), sizes[others] - rows.positions(others, columns))
-    can_link = room >= similarity.needed_overlap(sizes[ones], sizes[others])
-    return ones[can_link], others[can_link]
+    pairs = np.array(np.nonzero(np.triu(fits & np.not_equal.outer(sides, sides) if sides else fits, 1)))
+    if pairs.size:
+        rows = _BitRows([group.tokens for group in groups])
+        columns = rows.first_common(*pairs)
+        pairs = pairs[:, columns >= 0]
+        places = rows.places(pairs, columns[columns >= 0])
+        room = sizes[pairs] - np.concatenate([group.positions for group in groups])[places]
+        is_owned = np.concatenate([group.owned for group in groups])[places[0]]
+        pairs = pairs[:, is_owned & (room.min(axis=0) >= similarity.needed_overlap(*sizes[pairs]))]
+    mixed = [number for number, group in enumerate(groups) if group.is_mixed and group.owned[0] and not sides]
+    return np.hstack([pairs, np.array([mixed, mixed], int)])
 
 
 def _member_pairs(groups: list[list[int]], ones: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -75,32 +89,13 @@ def _member_pairs(groups: list[list[int]], ones: np.ndarray, others: np.ndarray)
     return members[pairs[:, pairs[0] < pairs[1]]]
 
 
-def tile_links(
-    sets: Sequence[np.ndarray], sides: Sequence[int] | None, owned: np.ndarray, similarity: Similarity
+def verified_links(
+    sets: Sequence[np.ndarray], groups: list[list[int]], candidates: np.ndarray, similarity: Similarity
 ) -> np.ndarray:
-    """The linked pairs among `sets` whose first common token is one of `owned`, as two rows of their numbers.
-
-    With `sides`, only sets from different sides are paired.
-    """
-    groups = defaultdict(list)
-    for number, tokens in enumerate(sets):
-        prefix = tokens[: similarity.prefix_length(len(tokens))]
-        groups[sides[number] if sides else 0, len(tokens), prefix.tobytes()].append(number)
-    group_sides, sizes = np.array([key[:2] for key in groups]).T
-    prefixes = [np.frombuffer(key[2], np.int64) for key in groups]
-    groups = list(groups.values())
-
-    may_pair = np.not_equal.outer(group_sides, group_sides) | (sides is None)
-    ones, others = _group_pairs(sizes, prefixes, may_pair, owned, similarity)
-    if sides is None:
-        within = np.array([n for n, members in enumerate(groups) if len(members) > 1 and prefixes[n][0] in owned], int)
-        ones, others = np.append(ones, within), np.append(others, within)
-    if len(ones) == 0:
-        return np.zeros((2, 0), int)
-
-    pairs = _member_pairs(groups, ones, others)
-    set_sizes = np.array([len(each) for each in sets])
-    return pairs[:, _BitRows(sets).overlaps(*pairs) >= similarity.needed_overlap(*set_sizes[pairs])]
+    """Expand candidate pairs of groups into pairs of their member sets, and keep those that overlap enough."""
+    pairs = _member_pairs(groups, *candidates)
+    sizes = np.array([len(each) for each in sets])
+    return pairs[:, _BitRows(sets).overlaps(*pairs) >= similarity.needed_overlap(*sizes[pairs])]
 
 
 def smallest_reachable(n_nodes: int, links: np.ndarray) -> np.ndarray:

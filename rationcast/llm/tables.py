@@ -27,7 +27,9 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """A short key that tells rows apart even where `doc_id` is null or used twice. Repeated rows share it."""
-    return F.struct(document_id(), F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    # Both fields are nullable, as in a stored key. Otherwise a join would cast the key, and so shuffle the texts anew.
+    text = F.col("text").cast("string")
+    return F.struct(document_id(), F.when(text.isNotNull(), F.xxhash64(text)).alias("text_hash"))
 
 
 def distinct_rows(documents: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rationcast.llm import queries
 from rationcast.llm.prefix_join import find_near_copies
-from rationcast.llm.prefix_tiles import smallest_reachable, tile_links
+from rationcast.llm.prefix_tiles import Group, candidate_pairs, smallest_reachable, verified_links
 from rationcast.llm.shingle_sets import Similarity
 from rationcast.operators.components import connected_components
 from tests.compare import assert_same_rows
@@ -55,13 +55,20 @@ def test_tiles_find_every_link_exactly_once(percent):
         if 100 * len({*sets[one]} & {*sets[other]}) >= percent * len({*sets[one], *sets[other]})
     ]
 
+    # Even tokens belong to one block and odd ones to another, and each block has two slices.
     found = []
-    for owned in (np.arange(0, 150, 2), np.arange(1, 150, 2)):
-        for slices in ({0}, {1}, {0, 1}):
-            members = np.array([n for n in range(len(sets)) if n % 2 in slices])
-            sides = (members % 2).tolist() if len(slices) == 2 else None
-            links = tile_links([np.array(sets[n]) for n in members], sides, owned, similarity)
-            found += [tuple(sorted(pair)) for pair in members[links].T.tolist()]
+    for block, slices in product((0, 1), ({0}, {1}, {0, 1})):
+        members = defaultdict(list)
+        for number, tokens in enumerate(sets):
+            if number % 2 in slices:
+                members[number % 2, len(tokens), tokens[: similarity.prefix_length(len(tokens))]].append(number)
+        groups = [
+            Group(size, len(numbers) > 1, np.array(prefix), np.arange(len(prefix)), np.array(prefix) % 2 == block)
+            for (_, size, prefix), numbers in members.items()
+        ]
+        candidates = candidate_pairs(groups, [side for side, *_ in members] if len(slices) == 2 else None, similarity)
+        links = verified_links(list(map(np.array, sets)), list(members.values()), candidates, similarity)
+        found += [tuple(sorted(pair)) for pair in links.T.tolist()]
     assert sorted(found) == expected
 
 
@@ -79,7 +86,8 @@ def test_components_of_two_long_paths(spark):
 @pytest.mark.parametrize("similarity", [Similarity(), queries.CLOSE_COPIES], ids=["five words", "three words"])
 def test_tangled_and_odd_rows_in_many_tiles_match_comparing_all_pairs(spark, similarity):
     letters = [chr(n) for n in range(97, 97 + similarity.shingle_words + 9)]
-    at_the_threshold = [document(90, " ".join(letters)), document(91, " ".join(letters[10 - similarity.percent // 10 :]))]
+    fewer_letters = letters[10 - similarity.percent // 10 :]
+    at_the_threshold = [document(90, " ".join(letters)), document(91, " ".join(fewer_letters))]
     rows = tangled_documents() + odd_documents() + at_the_threshold
     expected = by_comparing_all_pairs(rows, similarity)
     assert expected[-1][2:] == (90, 1)
