@@ -13,8 +13,10 @@ DECIMAL_TEXT = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *
 ABSOLUTE_TOLERANCE = 1e-8
 RELATIVE_TOLERANCE = 1e-5
 
-# A sum this small next to its largest term is floating-point residue.
-RESIDUE = 1e-12
+# The largest relative error of rounding to a double.
+UNIT_ROUNDOFF = 2.0**-53
+
+MILLIGRAMS_PER_KG = 1e6
 
 
 def finite(value: Column) -> Column:
@@ -38,13 +40,15 @@ def sum_or_zero(value: Column | str) -> Column:
 
 
 def net_sum(value: Column | str) -> Column:
-    """Aggregate: like `sum_or_zero`, but exactly 0 when the terms cancel out.
+    """Aggregate: like `sum_or_zero`, but a sum within rounding error of a whole number of milligrams is that number.
 
     0.1 + 0.2 - 0.3 leaves a residue whose sign depends on row order. Left in, it would decide whether a
-    cancelled month counts as active.
+    cancelled month counts as active. Adding `n` doubles errs by at most `n` roundings of their absolute sum.
     """
     total = F.sum(value)
-    return F.when(F.abs(total) > F.max(F.abs(value)) * RESIDUE, total).otherwise(0.0)
+    error = F.count(value) * F.sum(F.abs(value)) * UNIT_ROUNDOFF
+    tidy = F.rint(total * MILLIGRAMS_PER_KG) / MILLIGRAMS_PER_KG
+    return F.when(F.abs(total - tidy) > error, total).when(tidy != 0, tidy).otherwise(0.0)
 
 
 def clip_at_zero(value: Column) -> Column:

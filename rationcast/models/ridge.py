@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from rationcast.domain import MONTH, PREDICTED, QUANTITY
 from rationcast.errors import NoTrainingRowsError
-from rationcast.functions.numbers import RESIDUE, clip_at_zero
+from rationcast.functions.numbers import clip_at_zero
 from rationcast.sources import files
 from rationcast.sources.workspace import small_frame
 
+# A feature whose range is this small next to its mean varies only by floating-point residue.
+RESIDUE = 1e-12
+
 
 class Moments(NamedTuple):
     """What ridge needs to know of some rows. The arrays list the features in order, then the target."""

@@ -42,7 +42,16 @@ def test_whole_numbers_must_fit_32_bits(spark):
 
 
 @pytest.mark.parametrize(
-    ("terms", "total"), [([0.1, 0.2, -0.3], 0.0), ([None], 0.0), ([1e-20], 1e-20), ([1e6, -1e6, 0.25], 0.25)]
+    ("terms", "total"),
+    [
+        ([0.1, 0.2, -0.3], 0.0),
+        ([None], 0.0),
+        ([1e-20], 1e-20),
+        ([1e6, -1e6, 0.25], 0.25),
+        ([1e13, 5.0, -1e13], 5.0),
+        ([100.1, -100.0], 0.1),
+        ([1e305], 1e305),
+    ],
 )
 def test_net_sum_is_zero_only_when_terms_cancel(spark, terms, total):
     assert apply(spark, net_sum, terms, "double") == [total]
