@@ -14,9 +14,6 @@ from rationcast.sources.workspace import materialize, small_frame
 
 logger = logging.getLogger(__name__)
 
-# A warning names at most so many card types, commonest first.
-TYPES_LOGGED = 100
-
 STATISTICS = "card_type string, num_lines bigint, mean_kg double, median_kg double, std_kg double, num_cards bigint"
 
 
@@ -31,8 +28,9 @@ def save_segment_statistics(lines: DataFrame, cards: DataFrame, output: str, car
     if None in num_lines:
         logger.warning("%d transaction lines have no card type", num_lines[None])
     if card_type not in num_lines:
-        present = [name for name, _ in coverage.where(~is_untyped).orderBy(F.desc("num_lines")).take(TYPES_LOGGED)]
-        logger.warning("Card type %r has no lines; the types present are %s", card_type, present)
+        logger.warning("Card type %r has no lines", card_type)
+        for present in coverage.where(~is_untyped).orderBy(F.desc("num_lines"), CARD_TYPE).toLocalIterator():
+            logger.warning("Card type %r is present, with %d lines", *present)
         return small_frame(spark, [], STATISTICS)
 
     allotments = materialize(allotments_of_type(lines, cards, card_type).select(CARD, "kg"))
