@@ -3,8 +3,11 @@
 A *learner* holds the settings of a model type, and its `fit` gives a *model* that can score rows and be saved.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
+from rationcast.domain import CARD, level_keys
 from rationcast.errors import MissingModelError
 from rationcast.models.ridge import Ridge, RidgeModel
 from rationcast.models.trees import Boosting, Forest, TreeModel
@@ -16,16 +19,20 @@ Model = TreeModel | RidgeModel
 DEFAULT_MODEL_TYPE = "gradient_boosting"
 MODEL_TYPES: dict[str, Learner] = {"gradient_boosting": Boosting(), "random_forest": Forest(), "linear": Ridge()}
 
+# Unlike households, shops and commodities differ in size a thousandfold, so their trees work in multiples of each
+# entity's recent mean.
+SCALED_MODEL_TYPES = MODEL_TYPES | {"gradient_boosting": Boosting(scale_by="rolling_mean_6m")}
+
 _MODEL_CLASSES = {model.__name__: model for model in (TreeModel, RidgeModel)}
 
 
-def as_learner(choice: str | Learner) -> Learner:
-    """The standard learner of a named model type, or the given learner itself."""
+def as_learner(choice: str | Learner, level: str | Sequence[str] = "card") -> Learner:
+    """A level's standard learner of a named model type, or the given learner itself."""
     if isinstance(choice, Learner):
         return choice
     if choice not in MODEL_TYPES:
         raise ValueError(f"Unknown model type {choice!r}; choose one of {', '.join(MODEL_TYPES)}")
-    return MODEL_TYPES[choice]
+    return (MODEL_TYPES if CARD in level_keys(level) else SCALED_MODEL_TYPES)[choice]
 
 
 def save_model(spark: SparkSession, model: Model, path: str, level: str = "card") -> None:

@@ -7,35 +7,42 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationcast.domain import PREDICTED, QUANTITY
 from rationcast.errors import NoTrainingRowsError
 from rationcast.functions.numbers import clip_at_zero
+from rationcast.sources import files
 from rationcast.sources.workspace import materialize
 
-# Every tree level is one Spark job that moves a histogram per partition. So training uses one partition per
-# core, fewer when there is too little work to share out, and more only when they would exceed this size.
-MAX_PARTITION_ROWS = 2_000_000
+# The number of tasks that hold the training rows. MLlib draws its bins and bootstraps per partition, so this is a
+# setting of the model, like the seed. Allow one for every two million rows or so.
+PARTITIONS = 8
 
 # The histograms that one task of a forest may hold. MLlib's 256 MB exhausts executors with little memory per core.
 HISTOGRAM_MB = 32
 
+# Added to every scale, so that an entity with no recent collections can still be forecast. About one household's month.
+SMALLEST_SCALE_KG = 35.0
+
+_SCALE_FILE = "scale_by.json"
 _VECTOR = "feature_vector"
-_COLUMNS = {"featuresCol": _VECTOR, "labelCol": QUANTITY, "weightCol": "copies", "predictionCol": PREDICTED}
+_COLUMNS = {"featuresCol": _VECTOR, "labelCol": "target", "weightCol": "weight", "predictionCol": PREDICTED}
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted tree ensemble with the features it reads."""
+    """A fitted tree ensemble with the features it reads, and the one that scales its forecasts, if any."""
 
     features: tuple[str, ...]
     pipeline: PipelineModel
+    scale_by: str | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows with `predicted_qty_kg`, clipped at 0."""
-        return self.pipeline.transform(rows).drop(_VECTOR).withColumn(PREDICTED, clip_at_zero(F.col(PREDICTED)))
+        predicted = clip_at_zero(_scale(self.scale_by) * F.col(PREDICTED))
+        return self.pipeline.transform(rows).select(*rows.columns, predicted.alias(PREDICTED))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error that the splits remove, largest first and ties by name."""
@@ -45,22 +52,33 @@ class TreeModel:
     def rmse_by_tree_count(self, rows: DataFrame) -> dict[int, float]:
         """For a boosted model: the unclipped RMSE on the rows after each tree, all from one pass."""
         assembler, ensemble = self.pipeline.stages
-        errors = ensemble.evaluateEachIteration(assembler.transform(rows).withColumn("copies", F.lit(1)), "squared")
+        errors = ensemble.evaluateEachIteration(_examples(rows, assembler, self.scale_by), "squared")
         return {trees: math.sqrt(error) for trees, error in enumerate(errors, start=1)}
 
     def write(self, spark: SparkSession, path: str) -> None:
         """Write the trees; see `save_model`."""
         self.pipeline.write().session(spark).save(path)
+        if self.scale_by:
+            files.write_json(spark, f"{path}/{_SCALE_FILE}", self.scale_by)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, features: tuple[str, ...]) -> "TreeModel":
         """Read the trees; see `load_model`."""
-        return cls(features, PipelineModel.read().session(spark).load(path))
+        scale_file = f"{path}/{_SCALE_FILE}"
+        scale_by = files.read_json(spark, scale_file) if files.exists(spark, scale_file) else None
+        return cls(features, PipelineModel.read().session(spark).load(path), scale_by)
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees on squared error. `rate` is MLlib's step size, and features are drawn per node."""
+    """Gradient-boosted trees on squared error, with features drawn per node.
+
+    `rate` is MLlib's step size. MLlib gives the first tree full weight, and its gradient carries a factor of 2,
+    so at 0.1 every later tree corrects a fifth of the residual that it sees.
+
+    A leaf gives all its rows the same kilograms, so the few largest entities would share one forecast. With
+    `scale_by`, a feature in kilograms, a leaf gives each row a multiple of its own value of that feature instead.
+    """
 
     trees: int = 100
     rate: float = 0.1
@@ -69,6 +87,8 @@ class Boosting:
     feature_share: float = 0.8
     seed: int = 42
     bins: int = 255
+    scale_by: str | None = None
+    partitions: int = PARTITIONS
 
     def fit(self, rows: DataFrame, features: Sequence[str]) -> TreeModel:
         """Learn `total_qty` from rows that have all features."""
@@ -83,7 +103,7 @@ class Boosting:
             maxBins=self.bins,
             **_COLUMNS,
         )
-        return _fit(regressor, rows, features, min_partition_rows=20_000)
+        return _fit(regressor, rows, features, self.partitions, self.scale_by)
 
 
 @dataclass(frozen=True)
@@ -95,6 +115,7 @@ class Forest:
     min_leaf_rows: int = 5
     seed: int = 42
     bins: int = 32
+    partitions: int = PARTITIONS
 
     def fit(self, rows: DataFrame, features: Sequence[str]) -> TreeModel:
         """Learn `total_qty` from rows that have all features."""
@@ -108,23 +129,33 @@ class Forest:
             maxBins=self.bins,
             **_COLUMNS,
         )
-        return _fit(regressor, rows, features, min_partition_rows=5_000)
+        return _fit(regressor, rows, features, self.partitions)
+
 
+def _scale(scale_by: str | None) -> Column:
+    return F.abs(scale_by) + SMALLEST_SCALE_KG if scale_by else F.lit(1.0)
 
-def _fit(regressor: Estimator, rows: DataFrame, features: Sequence[str], min_partition_rows: int) -> TreeModel:
-    """Lay the rows out for training and fit.
 
-    Equal rows become one with a weight, so a card registered over and over cannot crowd a partition. MLlib
-    draws its bins and bootstraps by row position, so the rows are placed by their values alone: the same
-    data gives the same model however it was stored. The checkpoint is what a lost executor restarts from.
+def _examples(rows: DataFrame, assembler: VectorAssembler, scale_by: str | None) -> DataFrame:
+    """With these weights, the squared error of a multiple of the scale is the squared error in kilograms."""
+    scale = _scale(scale_by)
+    target, weight = F.col(QUANTITY) / scale, scale * scale
+    return assembler.transform(rows).select(_VECTOR, target.alias("target"), weight.alias("weight"))
+
+
+def _fit(
+    regressor: Estimator, rows: DataFrame, features: Sequence[str], partitions: int, scale_by: str | None = None
+) -> TreeModel:
+    """Lay the rows out for training, in one shuffle, and fit.
+
+    MLlib draws by row position, so the rows are placed by entity and month alone: the same data gives the same
+    model however it was stored and on any cluster. The checkpoint is what a lost executor restarts from.
     """
-    size = rows.count()
-    if size == 0:
-        raise NoTrainingRowsError()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(math.ceil(size / min_partition_rows), cores), math.ceil(size / MAX_PARTITION_ROWS))
-    weighted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    placed = weighted.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+    values = [*features, QUANTITY]
+    identity = [name for name in rows.columns if name not in values] or values
+    placed = rows.repartition(partitions, *identity).sortWithinPartitions(*identity, *values)
     assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
-    examples = materialize(assembler.transform(placed).select(_VECTOR, QUANTITY, "copies"))
-    return TreeModel(tuple(features), PipelineModel([assembler, regressor.fit(examples)]))
+    examples = materialize(_examples(placed, assembler, scale_by))
+    if examples.isEmpty():
+        raise NoTrainingRowsError()
+    return TreeModel(tuple(features), PipelineModel([assembler, regressor.fit(examples)]), scale_by)

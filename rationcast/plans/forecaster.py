@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from rationcast.domain import MONTH, PREDICTED, PREDICTION_MONTH, QUANTITY, level_keys
 from rationcast.functions.metrics import error_scores
 from rationcast.functions.months import MonthSpan, month_label
+from rationcast.functions.numbers import clip_at_zero
 from rationcast.models import DEFAULT_MODEL_TYPE, Learner, Model, as_learner
+from rationcast.operators.baselines import BASELINE_FEATURES
 from rationcast.operators.features import BASE_FEATURES, SPLIT, feature_names, feature_table, rows_to_score, with_split
 from rationcast.operators.panel import month_span
 from rationcast.sources.tables import Inputs
@@ -74,7 +76,7 @@ class Forecaster:
 
     def train(self, learner: str | Learner = DEFAULT_MODEL_TYPE) -> Model:
         """Fit a named model type, or a learner with settings of its own."""
-        return as_learner(learner).fit(self.training_rows(), self.features)
+        return as_learner(learner, self.keys).fit(self.training_rows(), self.features)
 
     def evaluate(self, model: Model) -> Scores:
         """Score a model on the held-out month."""
@@ -86,6 +88,13 @@ class Forecaster:
         )
         return Scores(*figures.collect()[0])
 
+    def evaluate_baselines(self) -> dict[str, dict[str, float | None]]:
+        """The errors, on the same held-out rows, of repeating the previous month and of the three-month mean."""
+        forecasts = {name: clip_at_zero(F.col(BASELINE_FEATURES[name])) for name in ("last_value", "rolling_mean")}
+        outcomes = self.test_rows().withColumns(forecasts).unpivot(QUANTITY, list(forecasts), "model", PREDICTED)
+        errors = outcomes.groupBy("model").agg(F.struct(*error_scores(QUANTITY, PREDICTED)))
+        return {name: scores.asDict() for name, scores in errors.collect()}
+
     def predict(self, model: Model, keep: Sequence[str] = ()) -> DataFrame:
         """Next month's forecast for every entity, with the features named in `keep` beside it."""
         candidates = self._rows.where(~F.col(SPLIT).eqNullSafe("train"))
