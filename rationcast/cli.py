@@ -1,20 +1,30 @@
 """The command line: `python -m rationcast <job> ...`, or the same through `spark-submit`."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from rationcast.domain import LEVELS
 from rationcast.models import DEFAULT_MODEL_TYPE, MODEL_TYPES, save_model
-from rationcast.plans.forecast import ForecastSettings, forecast_and_report, rescore, run_forecast, update_and_forecast
-from rationcast.plans.ingest import DeliveryStore, open_data_folder
+from rationcast.operators.features import uses_households
+from rationcast.plans.forecast import (
+    ForecastSettings,
+    forecast_and_report,
+    forecast_inputs,
+    rescore,
+    update_and_forecast,
+)
+from rationcast.plans.ingest import DeliveryStore, clean_history, open_data_folder
 from rationcast.plans.report import report_newest_snapshot, write_report
 from rationcast.plans.segments import save_segment_statistics
 from rationcast.queries.catalog import QUERIES
 from rationcast.session import build_session
 from rationcast.sources import files
 from rationcast.sources.snapshots import read_forecast
+from rationcast.sources.tables import Inputs, read_transactions
 
 
 def _month(text: str) -> date:
@@ -25,7 +35,14 @@ def _month(text: str) -> date:
 
 
 def _settings(args: argparse.Namespace) -> ForecastSettings:
-    return ForecastSettings(args.model, args.households, args.advance, args.first_month, args.last_month)
+    months = args.first_month, args.last_month
+    return ForecastSettings(args.model, args.households, args.advance, *months, args.partitions)
+
+
+def _inputs(args: argparse.Namespace, households: bool = True) -> Inputs:
+    spark = build_session()
+    inputs = open_data_folder(spark, args.data_dir, households)
+    return replace(inputs, transactions=read_transactions(spark, args.cleaned_dir)) if args.cleaned_dir else inputs
 
 
 def _forecast(args: argparse.Namespace) -> None:
@@ -33,29 +50,36 @@ def _forecast(args: argparse.Namespace) -> None:
     spark = build_session()
     if args.save_model:
         files.require_free(spark, args.save_model)
-    if args.level == "card" and args.report:
-        inputs = open_data_folder(spark, args.data_dir)
+    reports = args.level == "card" and args.report
+    inputs = _inputs(args, reports or uses_households(LEVELS[args.level], args.households))
+    if reports:
         run, _ = forecast_and_report(inputs, args.output, args.predictions_dir, args.reports_dir, _settings(args))
     else:
-        run = run_forecast(spark, args.data_dir, args.level, args.output, args.predictions_dir, _settings(args))
+        run = forecast_inputs(inputs, args.level, args.output, args.predictions_dir, _settings(args))
     if args.save_model:
         save_model(spark, run.model, args.save_model, args.level)
 
 
 def _rescore(args: argparse.Namespace) -> None:
     """Save a fresh forecast from a saved model, without training."""
-    rescore(open_data_folder(build_session(), args.data_dir), args.model_dir, args.level, args.predictions_dir)
+    rescore(_inputs(args), args.model_dir, args.level, args.predictions_dir)
 
 
 def _update(args: argparse.Namespace) -> None:
-    """Add newly delivered batches to a stored history, retrain and save a card forecast."""
-    update_and_forecast(build_session(), args.data_dir, args.history_dir, args.predictions_dir, _settings(args))
+    """Add new batches, or new and grown CSV files, to a stored history, retrain and save a card forecast."""
+    spark = build_session()
+    update_and_forecast(spark, args.data_dir, args.history_dir, args.predictions_dir, _settings(args), args.output)
+
+
+def _clean(args: argparse.Namespace) -> None:
+    """Repair card numbers and quarantine unusable lines, into a folder that other jobs take as --cleaned-dir."""
+    inputs = open_data_folder(build_session(), args.data_dir)
+    clean_history(inputs.transactions, inputs.cards, args.output).groupBy("status").count().show()
 
 
 def _report(args: argparse.Namespace) -> None:
     """Reconcile and write the five views of a saved card forecast."""
-    spark = build_session()
-    inputs = open_data_folder(spark, args.data_dir)
+    spark, inputs = build_session(), _inputs(args)
     if args.forecast:
         write_report(read_forecast(spark, args.forecast), inputs.cards, inputs.transactions, args.reports_dir)
     else:
@@ -64,7 +88,7 @@ def _report(args: argparse.Namespace) -> None:
 
 def _statistics(args: argparse.Namespace) -> None:
     """Describe the monthly consumption of one card type."""
-    inputs = open_data_folder(build_session(), args.data_dir)
+    inputs = _inputs(args)
     save_segment_statistics(inputs.transactions, inputs.cards, args.output, args.card_type).show()
 
 
@@ -76,7 +100,10 @@ def _load(args: argparse.Namespace) -> None:
 def _query(args: argparse.Namespace) -> None:
     """Run one ready-made query on a folder of Parquet tables."""
     spark = build_session()
-    result = QUERIES[args.name](spark, args.data_dir)
+    query, options = QUERIES[args.name], {"state_dir": args.state_dir} if args.state_dir else {}
+    if options and "state_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} keeps no state, so it takes no --state-dir")
+    result = query(spark, args.data_dir, **options)
     if args.output is None:
         result.show(truncate=False)
     else:
@@ -91,9 +118,12 @@ def _queries(args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, model, predictions, reports = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    data, cleaned, model, predictions, reports = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     switch = argparse.BooleanOptionalAction
     data.add_argument("--data-dir", required=True, help="folder that holds the inputs")
+    cleaned.add_argument("--cleaned-dir", help="take the transactions from this output of the clean job")
+    model.add_argument("--output", help="save here, in place of the forecast before, instead of under a stamped name")
+    model.add_argument("--partitions", type=int, help="tasks that hold a tree model's training rows; part of the model")
     model.add_argument("--model", choices=MODEL_TYPES, default=DEFAULT_MODEL_TYPE)
     model.add_argument("--households", action=switch, default=True, help="use household features at card levels")
     model.add_argument("--advance", action=switch, default=False, help="let the last month's quantities count")
@@ -110,31 +140,34 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         return options
 
-    forecast = job("forecast", _forecast, data, model, predictions, reports)
+    forecast = job("forecast", _forecast, data, cleaned, model, predictions, reports)
     forecast.add_argument("--level", choices=LEVELS, default="card")
-    forecast.add_argument("--output", help="save at this new path instead of under a stamped name")
     forecast.add_argument("--report", action=switch, default=True, help="follow a card forecast with its report")
     forecast.add_argument("--save-model", help="also save the model at this new path")
 
-    rescoring = job("rescore", _rescore, data, predictions)
+    rescoring = job("rescore", _rescore, data, cleaned, predictions)
     rescoring.add_argument("--model-dir", required=True, help="where the model was saved")
     rescoring.add_argument("--level", choices=LEVELS, default="card", help="the level it was trained at")
 
     update = job("update", _update, data, model, predictions)
     update.add_argument("--history-dir", required=True, help="where the history is kept from run to run")
 
-    report = job("report", _report, data, predictions, reports)
+    report = job("report", _report, data, cleaned, predictions, reports)
     report.add_argument("--forecast", help="report on this forecast instead of the newest")
 
-    statistics = job("statistics", _statistics, data)
+    statistics = job("statistics", _statistics, data, cleaned)
     statistics.add_argument("--card-type", default="A")
     statistics.add_argument("--output", required=True, help="new path for the CSV")
 
     load = job("load", _load, data)
     load.add_argument("--store-dir", required=True, help="where the typed tables are kept from run to run")
 
+    clean = job("clean", _clean, data)
+    clean.add_argument("--output", required=True, help="where the clean and the quarantined lines are kept")
+
     query = job("query", _query, data)
     query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("--state-dir", help="where a stream or a load keeps its state, so that a rerun resumes")
     query.add_argument("--output", help="write the result as Parquet to this new path instead of showing its top")
 
     job("queries", _queries)

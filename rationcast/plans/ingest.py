@@ -2,39 +2,52 @@
 
 import logging
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationcast.domain import MONTH
 from rationcast.operators.audit import profile_inputs
+from rationcast.operators.cleaning import CLEAN, repair_card_numbers, with_line_status
 from rationcast.operators.features import with_clock_parts
 from rationcast.plans.concurrency import side_by_side
 from rationcast.sources import files
-from rationcast.sources.commits import CommitLog
-from rationcast.sources.deliveries import ACCEPTED, judge_files, lines_of_folder, lines_of_table, typed_records
+from rationcast.sources.commits import Commit, CommitLog
+from rationcast.sources.deliveries import (
+    ACCEPTED,
+    FILE_STATE,
+    judge_files,
+    lines_of_folder,
+    lines_of_table,
+    list_folder,
+    typed_records,
+)
 from rationcast.sources.history import TransactionHistory
 from rationcast.sources.schemas import LAYOUTS
 from rationcast.sources.tables import (
     NEW_TRANSACTIONS_TABLE,
+    QUARANTINE_TABLE,
     TRANSACTIONS_TABLE,
     Inputs,
     read_inputs,
     read_table,
     table_path,
 )
-from rationcast.sources.workspace import work_folder
+from rationcast.sources.versions import replace_table
+from rationcast.sources.workspace import scratch_table, work_folder
 
 logger = logging.getLogger(__name__)
 
-# So many refused files are named in the log; `DeliveryStore.refused` has them all.
-REFUSALS_LOGGED = 20
+# One file as one load stored it.
+_LOAD = ["file_id", "load"]
 
 
 class DeliveryStore:
     """Typed tables loaded from CSV deliveries, and the verdict on every file offered so far.
 
-    A file is known by its id. A corrected file must therefore be delivered under a new one.
+    A file in a folder is known by its path. Once its length or modification time changes it is loaded again, and
+    its new rows, or none if it is now refused, take the place of the old. A file in a table is known by its id.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -47,18 +60,30 @@ class DeliveryStore:
     def load_table(self, deliveries: DataFrame, kind: str | None = None) -> None:
         """Load the new files, of one kind or of all, from a table of `file_id`, `kind` and `content`."""
         lines = lines_of_table(deliveries if kind is None else deliveries.where(F.col("kind") == kind))
+        kinds = list(LAYOUTS) if kind is None else [kind]
         if self.exists():
             lines = lines.join(self.verdicts(), "file_id", "left_anti")
-        self._load(lines, LAYOUTS if kind is None else [kind])
+        if self._has_work(lines, kinds):
+            with self._log.commit("load") as commit:
+                self._load(commit, lines, kinds)
 
     def load_folder(self, folder: str) -> None:
-        """Load the new `.csv` files under a folder. A word in each file's path tells its kind."""
-        with lines_of_folder(self._log.spark, folder, skip=self.verdicts() if self.exists() else None) as lines:
-            self._load(lines, LAYOUTS)
+        """Load the new and the changed `.csv` files under a folder. Each file's header tells its kind."""
+        listing = list_folder(self._log.spark, folder)
+        if is_known := self._log.has_table("states"):
+            listing = listing.join(self._current("states"), FILE_STATE, "left_anti")
+        with scratch_table(listing) as wanted:
+            if not self._has_work(wanted, LAYOUTS):
+                return
+            with lines_of_folder(folder, wanted) as lines, self._log.commit("load") as commit:
+                commit.write("states", wanted.select(FILE_STATE))
+                if is_known:
+                    commit.write("outdated", self._current("states").join(wanted, "file_id", "left_semi").select(_LOAD))
+                self._load(commit, lines, LAYOUTS)
 
     def verdicts(self) -> DataFrame:
         """One row per file offered, with its `status`."""
-        return self._log.appended("files")
+        return self._current("files").drop("load")
 
     def refused(self) -> DataFrame:
         """The files that were set aside; `status` is the reason."""
@@ -66,32 +91,47 @@ class DeliveryStore:
 
     def records(self, kind: str) -> DataFrame:
         """The typed rows of one kind, each with its `file_id` and `record_no`."""
-        return self._log.appended(kind)
+        return self._current(kind).drop("load")
 
     def inputs(self) -> Inputs:
         """The loaded tables as the inputs of a forecast. Their rows, cards and date range are logged."""
         inputs = Inputs.from_tables(self.records("transactions"), self.records("members"), self.records("cards"))
         for profile in profile_inputs(inputs).collect():
             logger.info("Loaded %s", profile.asDict())
-        return inputs
-
-    def _load(self, lines: DataFrame, kinds: Iterable[str]) -> None:
-        """Store verdicts and rows in one commit, so that a rerun after a stop loads no file twice and loses none."""
-        if self.exists() and lines.isEmpty():
-            logger.info("No new files to load")
-            return
-        with self._log.commit("load") as commit:
-            refused = commit.write("files", judge_files(lines)).where(F.col("status") != ACCEPTED)
-            accepted = lines.join(refused, "file_id", "left_anti")
-            side_by_side(self._log.spark, lambda kind: commit.write(kind, typed_records(accepted, kind)), kinds)
-            for row in refused.orderBy("file_id").take(REFUSALS_LOGGED):
-                logger.warning("Refused %s file %s: %s", row.kind, row.file_id, row.status)
-        logger.info("The verdict on every file is stored under %s", self._log.path)
+        return replace(inputs, refused=self.refused().select("file_id", "kind", "status"))
+
+    def _current(self, table: str) -> DataFrame:
+        """A table's rows, each with the `load` that stored it, but for those of files that were loaded again."""
+        rows = self._log.appended(table, with_commit=True).withColumnRenamed("commit", "load")
+        if self._log.has_table("outdated"):
+            rows = rows.join(self._log.appended("outdated"), _LOAD, "left_anti")
+        return rows
+
+    def _has_work(self, new: DataFrame, kinds: Iterable[str]) -> bool:
+        if all(map(self._log.has_table, kinds)) and new.isEmpty():
+            logger.info("No new or changed files to load")
+            return False
+        return True
+
+    def _load(self, commit: Commit, lines: DataFrame, kinds: Iterable[str]) -> None:
+        """Verdicts and rows share one commit, so that a rerun after a stop loads no file twice and loses none."""
+        refused = commit.write("files", judge_files(lines)).where(F.col("status") != ACCEPTED)
+        accepted = lines.join(refused, "file_id", "left_anti")
+        side_by_side(self._log.spark, lambda kind: commit.write(kind, typed_records(accepted, kind)), kinds)
+        n_refused = 0
+        for n_refused, row in enumerate(refused.toLocalIterator(), start=1):
+            logger.warning("Refused file %s: %s", row.file_id, row.status)
+        logger.info("%d files were refused; every verdict is stored under %s", n_refused, self._log.path)
+
+
+def holds_tables(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a folder has its inputs as Parquet tables."""
+    return files.exists(spark, table_path(data_dir, TRANSACTIONS_TABLE))
 
 
 def open_data_folder(spark: SparkSession, data_dir: str, households: bool = True) -> Inputs:
     """The inputs in a folder that holds Parquet tables, a `DeliveryStore`, or raw CSV files still to be loaded."""
-    if files.exists(spark, table_path(data_dir, TRANSACTIONS_TABLE)):
+    if holds_tables(spark, data_dir):
         return read_inputs(spark, data_dir, households)
     store = DeliveryStore(spark, data_dir)
     if not store.exists():
@@ -110,11 +150,16 @@ def bring_history_up_to_date(spark: SparkSession, data_dir: str, history_dir: st
 
 def replace_typed_history(lines: DataFrame, path: str) -> DataFrame:
     """Store typed lines with their calendar fields, by month, in place of any earlier version."""
-    with CommitLog(lines.sparkSession, path).commit("typed") as commit:
-        commit.write("lines", with_clock_parts(lines), partition_by=[MONTH])
-    return read_typed_history(lines.sparkSession, path)
+    return replace_table(with_clock_parts(lines), path, MONTH)
 
 
-def read_typed_history(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of what `replace_typed_history` stored."""
-    return CommitLog(spark, path).latest("lines")
+def clean_history(delivered: DataFrame, cards: DataFrame, folder: str) -> DataFrame:
+    """Repair the card numbers of delivered lines, and store them in `folder` in place of any earlier version.
+
+    Sound lines become its `ration_txns` table, which the forecast jobs can read, and all others its
+    `quarantined_txns`. Returns both as stored.
+    """
+    lines = with_line_status(repair_card_numbers(delivered, cards))
+    is_clean = F.col("status") == CLEAN
+    quarantined = replace_table(lines.where(~is_clean), table_path(folder, QUARANTINE_TABLE))
+    return replace_table(lines.where(is_clean), table_path(folder, TRANSACTIONS_TABLE)).unionByName(quarantined)

@@ -66,17 +66,17 @@ def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, "card", "random_forest")
 
 
-def forecast_run_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_run_from_csv(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The card forecast for another region, from its raw CSV deliveries to the saved result."""
-    folder = work_folder(spark, "region")
+    folder = state_dir or work_folder(spark, "region")
     store = DeliveryStore(spark, f"{folder}/loaded")
     store.load_table(tables.read_table(spark, data_dir, tables.CSV_FILES_TABLE))
     return forecast_inputs(store.inputs(), predictions_dir=f"{folder}/predictions").forecast
 
 
-def append_and_reforecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_and_reforecast(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The monthly update: add the delivered batches to a stored history, retrain and save a fresh forecast."""
-    folder = work_folder(spark, "update")
+    folder = state_dir or work_folder(spark, "update")
     return update_and_forecast(spark, data_dir, f"{folder}/history", f"{folder}/predictions").forecast
 
 

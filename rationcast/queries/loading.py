@@ -1,14 +1,18 @@
-"""Loading, checking and storing the inputs."""
+"""Loading, checking and storing the inputs.
+
+A query that stores something keeps it in `state_dir`, where a rerun doubles nothing. Without one it starts afresh in
+the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rationcast.domain import MONTH, QUANTITY
+from rationcast.domain import CARD, KG, MONTH, QUANTITY
 from rationcast.functions.months import month_of
 from rationcast.functions.numbers import sum_or_zero, to_number
 from rationcast.operators.audit import card_issues, implausible_months, profile_inputs
 from rationcast.plans.incremental import PanelTable
-from rationcast.plans.ingest import DeliveryStore, bring_history_up_to_date, replace_typed_history
+from rationcast.plans.ingest import DeliveryStore, bring_history_up_to_date, clean_history, replace_typed_history
 from rationcast.sources import tables
 from rationcast.sources.deliveries import judge_files, lines_of_table
 from rationcast.sources.history import split_batches
@@ -17,8 +21,8 @@ from rationcast.sources.snapshots import export_runs, newest_snapshot, read_fore
 from rationcast.sources.workspace import work_folder
 
 
-def _load(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    store = DeliveryStore(spark, work_folder(spark, "loaded"))
+def _load(spark: SparkSession, data_dir: str, kind: str, state_dir: str | None) -> DataFrame:
+    store = DeliveryStore(spark, state_dir or work_folder(spark, "loaded"))
     store.load_table(tables.read_table(spark, data_dir, tables.CSV_FILES_TABLE), kind)
     return store.records(kind)
 
@@ -28,24 +32,35 @@ def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_files(lines_of_table(tables.read_table(spark, data_dir, tables.CSV_FILES_TABLE)))
 
 
-def load_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_transactions_csv(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Load the transaction files. A bad number becomes null; a bad date refuses the whole file."""
-    return _load(spark, data_dir, "transactions")
+    return _load(spark, data_dir, "transactions", state_dir)
 
 
-def load_members_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_members_csv(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Load the household member files. An unreadable age becomes null."""
-    return _load(spark, data_dir, "members")
+    return _load(spark, data_dir, "members", state_dir)
 
 
-def load_cards_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_cards_csv(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Load the card register files. An unreadable household size becomes null."""
-    return _load(spark, data_dir, "cards")
+    return _load(spark, data_dir, "cards", state_dir)
 
 
-def store_typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_typed_transactions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Store the history typed and partitioned by month, with calendar fields, and read it back."""
-    return replace_typed_history(tables.read_transactions(spark, data_dir), work_folder(spark, "typed"))
+    return replace_typed_history(tables.read_transactions(spark, data_dir), state_dir or work_folder(spark, "typed"))
+
+
+def clean_transaction_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Reunite damaged card numbers, quarantine unusable lines, and account for all lines by card and status."""
+    delivered, cards = tables.read_table(spark, data_dir, tables.TRANSACTIONS_TABLE), tables.read_cards(spark, data_dir)
+    stored = clean_history(delivered, cards, state_dir or work_folder(spark, "cleaned"))
+    return stored.groupBy(CARD, "status").agg(
+        F.count("*").alias("num_lines"),
+        F.count("delivered_card_no").alias("num_repaired"),
+        sum_or_zero(to_number(F.col("qty"))).alias(KG),
+    )
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,19 +78,19 @@ def suspect_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     return implausible_months(tables.read_transactions(spark, data_dir))
 
 
-def append_transaction_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_transaction_batches(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Append each delivered batch to a stored history once, then account for it by batch and month."""
     return (
-        bring_history_up_to_date(spark, data_dir, work_folder(spark, "history"))
+        bring_history_up_to_date(spark, data_dir, state_dir or work_folder(spark, "history"))
         .read()
         .groupBy(BATCH_DATE, month_of("allotment_date").alias(MONTH))
         .agg(F.count("*").alias("num_lines"), sum_or_zero(to_number(F.col("qty"))).alias(QUANTITY))
     )
 
 
-def merge_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_monthly_panel(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Store the card panel of the history, merge each delivered batch into it, and read it back."""
-    panel = PanelTable(spark, work_folder(spark, "panel"))
+    panel = PanelTable(spark, state_dir or work_folder(spark, "panel"))
     panel.merge("opening", tables.read_transactions(spark, data_dir))
     for day, lines in split_batches(tables.read_table(spark, data_dir, tables.NEW_TRANSACTIONS_TABLE)):
         panel.merge(day.isoformat(), typed_transactions(lines))

@@ -43,3 +43,18 @@ LATEST_FORECAST_SNAPSHOT = """
 SELECT 'predictions_card_level_' || strftime(saved_at, '%Y%m%d_%H%M%S') AS snapshot_name,
        card_no, predicted_qty_kg, prediction_month
 FROM card_forecasts QUALIFY rank() OVER (ORDER BY saved_at DESC) = 1"""
+
+CLEAN_TRANSACTION_HISTORY = f"""{HISTORY},
+repairs AS (
+    SELECT delivered.card_no, min(registered.card_no) AS repaired
+    FROM (SELECT DISTINCT card_no FROM ration_txns ANTI JOIN ration_cards USING (card_no)) delivered
+    JOIN ration_cards registered
+      ON ltrim(trim(delivered.card_no, ' '), '0') = ltrim(trim(registered.card_no, ' '), '0')
+    WHERE regexp_full_match(delivered.card_no, ' *[0-9]+ *') AND regexp_full_match(registered.card_no, ' *[0-9]+ *')
+    GROUP BY delivered.card_no HAVING count(DISTINCT registered.card_no) = 1
+)
+SELECT coalesce(repaired, card_no) AS card_no,
+       CASE WHEN card_no IS NULL THEN 'no_card' WHEN m IS NULL THEN 'no_month' WHEN qty IS NULL THEN 'bad_qty'
+            ELSE 'clean' END AS status,
+       count(*) AS num_lines, count(repaired) AS num_repaired, coalesce(sum(qty), 0) AS total_qty_kg
+FROM lines LEFT JOIN repairs USING (card_no) GROUP BY 1, 2"""

@@ -2,7 +2,8 @@
 
 A commit is a folder, `commit=<number>_<label>`, that appears in one rename. Whatever a job writes for one
 batch therefore lands together or not at all, and the label tells a rerun that the batch is already there.
-Nothing committed is ever changed or removed. One job writes to a log at a time.
+A commit whose tables have long been superseded moves to `_retired/`, which keeps the log short; nothing is
+deleted. One job writes to a log at a time.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rationcast.sources import files
+from rationcast.sources.versions import RETIRED
 
 # After this many sets of changes a keyed table is written whole again, which bounds the work of a read.
 MAX_CHANGE_SETS = 16
@@ -29,7 +31,7 @@ class CommitLog:
         self.path = path
 
     def __contains__(self, label: str) -> bool:
-        return label in self._labels().values()
+        return label in self._labels().values() or files.exists(self.spark, f"{self.path}/{RETIRED}/{label}")
 
     def has_table(self, table: str) -> bool:
         """Whether any commit wrote the table."""
@@ -40,6 +42,11 @@ class CommitLog:
         notes = files.glob(self.spark, f"{self.path}/commit=*/{_NOTE_FILE}")
         return files.read_json(self.spark, notes[-1].path) if notes else {}
 
+    def notes(self) -> list[dict]:
+        """The notes of all commits, oldest first."""
+        notes = files.glob(self.spark, f"{self.path}/commit=*/{_NOTE_FILE}")
+        return [files.read_json(self.spark, note.path) for note in notes]
+
     @contextmanager
     def commit(self, label: str) -> Iterator["Commit"]:
         """Collect writes that become visible together when the block succeeds."""
@@ -48,10 +55,13 @@ class CommitLog:
             commit = Commit(self, draft)
             yield commit
             files.write_json(self.spark, f"{draft}/{_NOTE_FILE}", commit.note)
+        if commit.replaced:
+            self._retire(commit.replaced)
 
-    def appended(self, table: str) -> DataFrame:
-        """The rows of every commit: a table that grows."""
-        return self._read(self._required_parts(table)).drop("commit")
+    def appended(self, table: str, with_commit: bool = False) -> DataFrame:
+        """The rows of every commit: a table that grows. The `commit` column sorts in the order of writing."""
+        rows = self._read(self._required_parts(table))
+        return rows if with_commit else rows.drop("commit")
 
     def latest(self, table: str) -> DataFrame:
         """The rows of the newest commit that wrote the table: a table that is replaced."""
@@ -72,10 +82,16 @@ class CommitLog:
         whole = self._required_parts(table)[-1]
         return [part for part in self._parts(_changes_to(table)) if part > whole]
 
-    def superseded(self, table: str) -> list[str]:
-        """The folders of a replaced or upserted table that are no longer read, for a retention job to clear."""
-        whole = self._required_parts(table)[-1]
-        return sorted(part for part in self._parts(table) + self._parts(_changes_to(table)) if part < whole)
+    def _retire(self, tables: Sequence[str]) -> None:
+        """The version before the current one stays in place, for readers that began before it was replaced."""
+        stale = set()
+        for table in tables:
+            previous = self._parts(table)[-2:][0]
+            stale |= {part for part in self._parts(table) + self._parts(_changes_to(table)) if part < previous}
+        in_use = {part.rpartition("/")[0] for part in self._parts("*") if part not in stale}
+        for folder in sorted({part.rpartition("/")[0] for part in stale} - in_use):
+            name = folder.rpartition("/")[2]
+            files.move(self.spark, folder, f"{self.path}/{RETIRED}/{name.partition('_')[2]}/{name}")
 
     def _labels(self) -> dict[int, str]:
         names = (entry.name.removeprefix("commit=") for entry in files.glob(self.spark, f"{self.path}/commit=*"))
@@ -102,6 +118,7 @@ class Commit:
     def __init__(self, log: CommitLog, draft: str) -> None:
         self.log = log
         self.note: dict = {}
+        self.replaced: list[str] = []
         self._draft = draft
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -111,14 +128,19 @@ class Commit:
         files.write_json(spark, f"{path}/{_SCHEMA_FILE}", rows.schema.jsonValue())
         return spark.read.schema(rows.schema).parquet(path)
 
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """`write` a table whose earlier versions are no longer needed."""
+        self.replaced.append(table)
+        return self.write(table, rows)
+
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows by their non-null keys, usually without rewriting the other rows."""
         if not self.log.has_table(table):
-            self.write(table, changes)
+            self.replace(table, changes)
         elif len(self.log.change_sets(table)) < MAX_CHANGE_SETS:
             self.write(_changes_to(table), changes)
         else:
-            self.write(table, _overlay(self.log.merged(table, keys), changes, keys))
+            self.replace(table, _overlay(self.log.merged(table, keys), changes, keys))
 
 
 def _changes_to(table: str) -> str:

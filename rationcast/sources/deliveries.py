@@ -9,7 +9,6 @@ import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,13 +23,14 @@ from rationcast.functions.csv_text import (
 )
 from rationcast.sources import files
 from rationcast.sources.schemas import LAYOUTS, Field, coerce
-from rationcast.sources.workspace import scratch_table, small_frame
+from rationcast.sources.workspace import scratch_table
 
 ACCEPTED = "ok"
 
-# The word in a file's path that gives away its kind. The first one found decides.
-KIND_HINTS = {"member": "members", "card": "cards", "txn": "transactions", "transaction": "transactions"}
+# What tells one state of a file in a folder from the next.
+FILE_STATE = ["file_id", "length", "modified"]
 
+_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
 _URI_PREFIX = r"\A[^/]*(//[^/]*)?"
 _HEADERS = list(dict.fromkeys(field.header for layout in LAYOUTS.values() for field in layout))
 
@@ -70,28 +70,46 @@ def lines_of_table(deliveries: DataFrame) -> DataFrame:
     return numbered.withColumn("record_no", F.col("record_no").cast("long"))
 
 
-def kind_of(file_name: str) -> str:
-    """The kind of input a file holds, going by its path inside the delivery folder."""
-    return next((kind for hint, kind in KIND_HINTS.items() if hint in file_name.lower()), "unknown")
+def _uri_path(uri: str) -> Column:
+    return F.regexp_replace(uri, _URI_PREFIX, "").alias("uri_path")
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `FILE_STATE` of every `.csv` file under a folder. `file_id` is a file's path inside the folder."""
+    found = spark.read.load(folder, "binaryFile", **_CSV_FILES)
+    # A scan has no row for an empty file, so the names come from the reader's own listing, inside the JVM.
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found._jdf.inputFiles())
+    if uris.isEmpty():
+        raise FileNotFoundError(f"There are no CSV files under {folder}")
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    names = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+
+    root = re.sub(_URI_PREFIX, "", files.full_path(spark, folder))
+    inside = F.regexp_replace("uri_path", rf"\A{re.escape(root)}/", "")
+    modified = F.unix_millis("modificationTime").alias("modified")
+    states = found.select(_uri_path("_metadata.file_path"), "length", modified)
+    return (
+        names.select(_uri_path("value"))
+        .withColumn("file_id", F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B"))))
+        .join(states, "uri_path", "left")
+        .fillna(0)
+    )
 
 
 @contextmanager
-def lines_of_folder(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> Iterator[DataFrame]:
-    """The lines of the `.csv` files under a folder, for the length of the block.
+def lines_of_folder(folder: str, listing: DataFrame) -> Iterator[DataFrame]:
+    """The lines of some files of `list_folder`, for the length of the block.
 
-    `file_id` is a file's path inside the folder; files whose id is in `skip` are not even opened. A large file
-    is read in blocks by many tasks, and only one row per block is sorted to find the file's header and each
-    block's first record number.
+    A file is of the first kind whose required columns its header has, or of none. Files older than all the wanted
+    ones are not even opened. A large file is read in blocks by many tasks, and only one row per block is sorted to
+    find the file's header and each block's first record number.
     """
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    uri_path = F.regexp_replace("_metadata.file_path", _URI_PREFIX, "")
-    listing = _listing(text, folder)
-    if skip is not None:
-        listing = listing.join(skip, "file_id", "left_anti")
-        text = text.where(uri_path.isin([path for (path,) in listing.select("uri_path").collect()]))
+    oldest = listing.where(F.col("length") > 0).select(F.min("modified")).collect()[0][0]
     positioned = (
-        text.select(
-            uri_path.alias("uri_path"),
+        listing.sparkSession.read.text(folder, lineSep="\n", **_CSV_FILES)
+        .where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(oldest).cast("long")))
+        .select(
+            _uri_path("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
@@ -123,7 +141,7 @@ def _listing(text: DataFrame, folder: str) -> DataFrame:
 
 
 def _blocks(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per block, its file's header and the `shift` that turns a line's position into its record number."""
+    """Per block, its file's header and kind, and the `shift` that turns a line's position into its record number."""
     in_file = Window.partitionBy("uri_path").orderBy("block")
     blocks = (
         lines.groupBy("uri_path", "block")
@@ -135,7 +153,8 @@ def _blocks(lines: DataFrame, listing: DataFrame) -> DataFrame:
             F.first("top.line").over(in_file).alias("header"),
         )
     )
-    return _with_header(listing.join(blocks, "uri_path", "left"), F.col("header"))
+    kind = F.coalesce(*(F.when(~_lacks_a_column(layout), kind) for kind, layout in LAYOUTS.items()))
+    return _with_header(listing.join(blocks, "uri_path", "left"), F.col("header")).withColumn("kind", kind)
 
 
 def _per_kind(value_for: Callable[[Sequence[Field]], Column]) -> Column:
@@ -158,10 +177,10 @@ def judge_files(lines: DataFrame) -> DataFrame:
     is_record = F.col("record_no") > 0
     # A file gets the first of these statuses that applies to any of its lines.
     applies = {
-        "unknown_kind": _per_kind(lambda _: F.lit(True)).isNull(),
+        "unknown_kind": F.col("kind").isNotNull() & _per_kind(lambda _: F.lit(True)).isNull(),
         "empty": F.col("record_no").isNull(),
         "broken_quoting": has_broken_quoting(F.col("line")),
-        "missing_column": _per_kind(_lacks_a_column),
+        "missing_column": F.col("kind").isNull() | _per_kind(_lacks_a_column),
         "long_line": F.size("fields") > F.col("header.width"),
         "bad_date": is_record & (_per_kind(partial(_count_unreadable, dtypes=CLOCK_FORMATS)) > 0),
         ACCEPTED: F.lit(True),

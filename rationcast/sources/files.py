@@ -84,6 +84,15 @@ def require_free(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists and is left as it is")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new, unused path."""
+    require_free(spark, target)
+    file_system, final = _resolve(spark, target)
+    file_system.mkdirs(final.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], final):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """A path to write to, which becomes `target` in one rename if the block succeeds.
@@ -91,10 +100,7 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     A job that fails or is stopped therefore leaves nothing at `target`.
     """
     require_free(spark, target)
-    file_system, final = _resolve(spark, target)
-    with temporary_folder(spark, final.getParent().toString()) as folder:
+    with temporary_folder(spark, _resolve(spark, target)[1].getParent().toString()) as folder:
         draft = f"{folder}/result"
         yield draft
-        require_free(spark, target)
-        if not file_system.rename(_resolve(spark, draft)[1], final):
-            raise OSError(f"Could not move the finished result to {target}")
+        move(spark, draft, target)

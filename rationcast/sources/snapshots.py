@@ -13,6 +13,7 @@ from rationcast.domain import PREDICTED, PREDICTION_MONTH, level_keys
 from rationcast.errors import MissingForecastError
 from rationcast.sources import files
 from rationcast.sources.schemas import TRANSACTIONS
+from rationcast.sources.versions import current_version, replacing
 
 # How a run's time appears in the names of its outputs.
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
@@ -20,6 +21,9 @@ STAMP_FORMAT = "%Y%m%d_%H%M%S"
 # The file inside a snapshot folder that describes its run. It is written last.
 RUN_FILE = "_run.json"
 
+# The CSV table inside a snapshot folder that lists the delivered files which the forecast had to do without.
+REFUSED_FILES = "_refused_files/list.csv"
+
 
 class Snapshot(NamedTuple):
     """A saved forecast: its name without extension, and where it lies."""
@@ -49,16 +53,33 @@ def snapshot_path(spark: SparkSession, folder: str, level: str, moment: datetime
     return unused_path(spark, f"{folder}/predictions_{level}_level_{run_stamp(moment)}", ".csv")
 
 
-def write_forecast(forecast: DataFrame, level: str, path: str, about: Mapping | None = None) -> None:
-    """Save a forecast at `path`, whole or not at all, with facts `about` its run beside the rows."""
+def write_forecast(
+    forecast: DataFrame,
+    level: str,
+    path: str,
+    about: Mapping | None = None,
+    refused: DataFrame | None = None,
+    replace: bool = False,
+) -> None:
+    """Save a forecast whole or not at all, with facts `about` its run and the `refused` files beside the rows.
+
+    `path` must be new, unless the forecast is to `replace` earlier ones that were saved there in the same way.
+    """
     spark = forecast.sparkSession
-    with files.publishing(spark, path) as draft:
+    with (replacing if replace else files.publishing)(spark, path) as draft:
         write_csv(forecast.select(*level_keys(level), PREDICTED, PREDICTION_MONTH), draft)
+        if refused is not None:
+            write_csv(refused, f"{draft}/{REFUSED_FILES}")
         files.write_json(spark, f"{draft}/{RUN_FILE}", {"level": level, **(about or {})})
 
 
 def read_forecast(spark: SparkSession, path: str, level: str = "card") -> DataFrame:
-    """A saved forecast. Reading fails if its header is not that of the level."""
+    """A saved forecast, in its current version. Reading fails if its header is not that of the level.
+
+    A folder that a job wrote is read part by part, and its keys may hold line breaks. A single file of any size
+    is split among tasks, so there they may not.
+    """
+    path = current_version(spark, path)
     dtypes = {field.name: field.dtype for field in TRANSACTIONS}
     keys = ", ".join(f"{key} {dtypes[key]}" for key in level_keys(level))
     # With a null marker that no key equals, a bare empty field reads as null and a quoted one as empty text.
@@ -69,7 +90,7 @@ def read_forecast(spark: SparkSession, path: str, level: str = "card") -> DataFr
         enforceSchema=False,
         escape='"',
         nullValue="\0",
-        multiLine=True,
+        multiLine=files.exists(spark, f"{path}/{RUN_FILE}"),
         mode="FAILFAST",
     )
 

@@ -13,16 +13,21 @@ NEW_TRANSACTIONS_TABLE = "new_txns"
 MEMBERS_TABLE = "ration_members"
 CARDS_TABLE = "ration_cards"
 CSV_FILES_TABLE = "csv_files"
+QUARANTINE_TABLE = "quarantined_txns"
 FORECAST_TABLES = {"card": "card_forecasts", "fps": "shop_forecasts"}
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The typed inputs of a forecast. Members and cards are needed only for household features."""
+    """The typed inputs of a forecast. Members and cards are needed only for household features.
+
+    Inputs that were loaded from CSV deliveries also tell which files were `refused`.
+    """
 
     transactions: DataFrame
     members: DataFrame | None = None
     cards: DataFrame | None = None
+    refused: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, transactions: DataFrame, members: DataFrame, cards: DataFrame) -> "Inputs":

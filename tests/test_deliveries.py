@@ -1,3 +1,4 @@
+import os
 import random
 from datetime import date, datetime
 
@@ -8,7 +9,6 @@ from rationcast.errors import SchemaMismatchError
 from rationcast.plans import ingest
 from rationcast.plans.ingest import DeliveryStore
 from rationcast.queries import loading
-from rationcast.sources.deliveries import kind_of
 from rationcast.sources.schemas import CARDS, conform
 from rationcast.sources.workspace import small_frame
 from tests import brute_force
@@ -110,19 +110,20 @@ def test_ids_keep_their_zeros_and_times_their_hour(spark, tmp_path):
 def test_a_folder_read_in_small_blocks_loads_like_whole_files(spark, tmp_path):
     long_file = ("cards", "\n" * 5000 + CARD_HEADER + "".join(f"{n},A,{n % 7}\r\n\n" for n in range(3000)))
     files = [
-        file | {"file_id": f"{file['kind']}/office 100% {file['file_id']}.csv"}
+        file | {"file_id": f"{file['kind']}/office+100% {file['file_id']}.csv"}
         for file in as_table([*ODD_FILES, long_file])
     ]
     folder = tmp_path / "card office"
     for file in files:
         (folder / file["kind"]).mkdir(parents=True, exist_ok=True)
         (folder / file["file_id"]).write_bytes(file["content"].encode())
-        file["kind"] = kind_of(file["file_id"])
 
     store = DeliveryStore(spark, str(tmp_path / "store"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "512"}):
         store.load_folder(str(folder))
-    assert_same_rows(store.verdicts(), expected_verdicts(files))
+    # In a folder only a sound header can name a kind, so no file is refused for an unknown one.
+    expected = expected_verdicts([file | {"kind": file["kind"].replace("invoices", "cards")} for file in files])
+    assert_same_rows(store.verdicts().drop("kind"), [(file_id, *verdict) for file_id, _, *verdict in expected])
     for kind in LOADERS:
         assert_same_rows(store.records(kind), expected_records(files, kind))
 
@@ -138,9 +139,39 @@ def test_a_growing_folder_is_loaded_file_by_file_once(spark, tmp_path):
     assert_same_rows(store.records("cards").select("file_id", "card_no"), [("cards 1.csv", "7"), ("cards 2.csv", "7")])
 
 
-def test_the_most_specific_word_names_the_kind():
-    names = ["May TXN.csv", "txn/card members.csv", "txn/Cards.csv", "transactions/1.csv", "notes.csv"]
-    assert [kind_of(name) for name in names] == ["transactions", "members", "cards", "transactions", "unknown"]
+def test_the_header_and_not_the_path_tells_a_files_kind(spark, tmp_path):
+    contents = {
+        "card_transactions.csv": (TXN_HEADER, "transactions", "ok"),
+        "smart_card/transactions.csv": (TXN_HEADER, "transactions", "ok"),
+        "members.csv": (CARD_HEADER, "cards", "ok"),
+        "both.csv": (f"CARD_TYPE,NO_OF_MEMBERS,{TXN_HEADER}", "transactions", "ok"),
+        "txn.csv": ("card_no,qty\n", None, "missing_column"),
+    }
+    (tmp_path / "inbox/smart_card").mkdir(parents=True)
+    for name, (header, *_) in contents.items():
+        (tmp_path / "inbox" / name).write_text(f"{header}1,2")
+    store = DeliveryStore(spark, str(tmp_path / "store"))
+    store.load_folder(str(tmp_path / "inbox"))
+    expected = [(name, *verdict) for name, (_, *verdict) in contents.items()]
+    assert_same_rows(store.verdicts().select("file_id", "kind", "status"), expected)
+
+
+def test_a_changed_file_replaces_its_rows_or_loses_them_if_it_is_now_refused(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", DeliveryStore(spark, str(tmp_path / "store"))
+    inbox.mkdir()
+    (inbox / "steady.csv").write_text(CARD_HEADER + "0,A,1")
+    for modified, rows, loaded in [(1, "1,A,1", "01"), (1, "1,A,1\n2,A,1", "012"), (2, '1,A,1\n2,",1', "0")]:
+        (inbox / "growing.csv").write_text(CARD_HEADER + rows)
+        os.utime(inbox / "growing.csv", (modified, modified))
+        store.load_folder(str(inbox))
+        assert_same_rows(store.records("cards").select("card_no"), zip(loaded))
+    verdicts = [("steady.csv", "ok"), ("growing.csv", "broken_quoting")]
+    assert_same_rows(store.verdicts().select("file_id", "status"), verdicts)
+
+
+def test_every_refused_file_is_named(spark, tmp_path, caplog):
+    DeliveryStore(spark, str(tmp_path)).load_table(raw(spark, "csv_files", as_table([("cards", "")] * 30)), "cards")
+    assert all(f"Refused file {n}: empty" in caplog.text for n in range(30))
 
 
 def test_no_file_is_loaded_twice_across_stops_and_reruns(spark, tmp_path, monkeypatch):

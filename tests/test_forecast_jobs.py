@@ -3,9 +3,11 @@
 import json
 import random
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 
 from rationcast import (
     Boosting,
@@ -25,8 +27,20 @@ from rationcast.errors import NoTrainingRowsError
 from rationcast.plans import forecast as forecast_job
 from rationcast.plans import studies
 from rationcast.sources.snapshots import read_forecast
-from tests.builders import awkward_tables, cards, lines, member, members, month, registered, series, write_data_folder
+from tests.builders import (
+    awkward_tables,
+    cards,
+    lines,
+    member,
+    members,
+    month,
+    registered,
+    series,
+    settings,
+    write_data_folder,
+)
 from tests.compare import assert_same_rows, rows_of
+from tests.test_deliveries import TXN_HEADER
 
 LINEAR = ForecastSettings("linear")
 SMALL_TREES = [Boosting(trees=4, depth=3), Forest(trees=4, depth=4)]
@@ -72,6 +86,36 @@ def test_neither_the_last_month_nor_row_order_reaches_the_forecast(spark, learne
     assert_same_rows(forecast(planted(spark)), forecast(planted(spark, last_month_factor=10, shuffle=2)))
 
 
+@pytest.mark.parametrize("learner", SMALL_TREES, ids=["boosting", "forest"])
+def test_the_size_of_the_cluster_does_not_reach_the_model(spark, monkeypatch, learner):
+    def forecast(cores: int):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        values = ["abs(hash(id)) % 5000 AS x", "id % 97 AS y", "double(abs(hash(id)) % 5000 + id % 997) AS total_qty"]
+        rows = spark.range(0, 25_000, 1, cores).selectExpr("id", *values)
+        with settings(spark, {"spark.sql.leafNodeDefaultParallelism": str(cores)}):
+            return rows_of(learner.fit(rows, ["x", "y"]).predict(rows.where("id < 300")))
+
+    assert_same_rows(forecast(1), forecast(4))
+
+
+def test_repeated_rows_count_towards_the_size_of_a_leaf(spark):
+    rows = spark.range(60).selectExpr("id % 2 AS x", "id % 2 * 100D AS total_qty")
+    assert_same_rows(Boosting(trees=1).fit(rows, ["x"]).predict(rows).distinct(), [(0, 0, 0), (1, 100, 100)])
+
+
+def test_a_dominant_shop_is_told_from_the_next_largest(spark):
+    size = "CASE id DIV 30 WHEN 0 THEN 20000 WHEN 1 THEN 2000 WHEN 2 THEN 1000 ELSE 50 + id DIV 30 % 90 END"
+    history = spark.range(1500 * 30).selectExpr(
+        "string(id DIV 30) AS home_fps",
+        "add_months(DATE '2023-01-01', int(id % 30)) AS allotment_yearmonth",
+        f"({size}) * (1D + hash(id) % 1000 / 20000) AS qty",
+    )
+    learner = replace(ForecastSettings().learner_at("fps"), trees=2)
+    with Forecaster(Inputs(history), "fps") as forecaster:
+        largest = forecaster.predict(forecaster.train(learner)).where("home_fps IN ('0', '1', '2')").orderBy("home_fps")
+    assert [row.predicted_qty_kg for row in largest.collect()] == pytest.approx([20000, 2000, 1000], rel=0.1)
+
+
 def test_any_transaction_columns_can_be_a_level(spark):
     with Forecaster(planted(spark), ["home_fps", "card_no"]) as forecaster:
         forecast = forecaster.predict(forecaster.train("linear"))
@@ -107,6 +151,7 @@ def test_bad_arguments_fail_before_any_training(spark, small_data, tmp_path):
         run_forecast(spark, small_data, settings=ForecastSettings("crystal_ball"))
     with pytest.raises(ValueError, match="Unknown model type"):
         studies.compare_models(planted(spark), candidates={"a": "crystal_ball"})
+    (tmp_path / "somebody's file").touch()
     with pytest.raises(FileExistsError):
         run_forecast(spark, small_data, output=str(tmp_path))
 
@@ -123,6 +168,14 @@ def test_a_run_saves_its_forecast_and_its_summary(spark, small_data, tmp_path):
     assert summary["held_out"]["rmse"] == run.scores.rmse and len(summary["top_features"]) == 5
 
 
+def test_a_model_that_loses_to_a_baseline_is_warned_of(spark, tmp_path, caplog):
+    rising = Inputs(lines(spark, series("C1", range(10, 110, 10))))
+    run = forecast_job.forecast_inputs(rising, "fps", str(tmp_path), settings=ForecastSettings(Boosting(trees=1)))
+    errors = {name: scores["mae"] for name, scores in run.summary["held_out_baselines"].items()}
+    assert (errors, run.scores.mae) == ({"last_value": 10, "rolling_mean": 20}, 20)
+    assert "the last_value baseline beat the model" in caplog.text and "rolling_mean baseline" not in caplog.text
+
+
 def test_a_failed_report_is_a_warning_and_can_be_rerun(spark, tmp_path, monkeypatch, caplog):
     inputs, folders = planted(spark), (str(tmp_path / "predictions"), str(tmp_path / "reports"))
     monkeypatch.setattr(forecast_job, "write_report", lambda *_: 1 / 0)
@@ -180,6 +233,23 @@ def test_rerunning_the_update_adds_nothing_twice_and_keeps_earlier_forecasts(spa
     assert first.first().prediction_month == "2026-05"
 
 
+def test_the_update_takes_grown_csv_files_and_publishes_to_the_same_path(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "forecast.csv")
+    inbox.mkdir()
+    (inbox / "a.csv").write_text("card_no,age,gender,member_id\n001,30,Male,1")
+    (inbox / "b.csv").write_text("card_no,CARD_TYPE,NO_OF_MEMBERS\n001,A,1")
+    (inbox / "c.csv").write_text(TXN_HEADER)
+    (inbox / "d.csv").write_text("remarks")
+    folders = ["--data-dir", str(inbox), "--history-dir", str(tmp_path / "store"), "--output", output]
+    for months, ahead in [(range(1, 9), "2025-09"), ([9], "2025-10")]:
+        with (inbox / "c.csv").open("a") as transactions:
+            transactions.writelines(f"\nT{m},001,,S1,A,{month(m)},41,5" for m in months)
+        cli.main(["update", "--model", "linear", *folders])
+        assert_same_rows(read_forecast(spark, output), [("001", 5, ahead)])
+    (refused,) = Path(output).glob("version=*/_refused_files/list.csv")
+    assert_same_rows(spark.read.csv(str(refused), header=True), [("d.csv", None, "missing_column")])
+
+
 def test_a_model_trained_as_of_an_earlier_month_rescores_the_whole_history(spark, small_data, tmp_path):
     model, predictions = str(tmp_path / "model"), tmp_path / "predictions"
     shared = ["--data-dir", small_data, "--level", "fps", "--predictions-dir", str(predictions)]

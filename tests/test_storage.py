@@ -50,13 +50,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
 def test_upserts_keep_the_newest_row_and_are_folded_in_eventually(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "MAX_CHANGE_SETS", 2)
     log, expected = CommitLog(spark, str(tmp_path / "a log")), {}
-    for version, change_sets in enumerate([0, 1, 2, 0, 1]):
+    for version, change_sets in enumerate([0, 1, 2, 0, 1, 2, 0]):
         with log.commit(f"v{version}") as commit:
             commit.upsert("t", spark.range(version, version + 3).withColumn("version", F.lit(version)), ["id"])
         expected |= dict.fromkeys(range(version, version + 3), version)
         assert len(log.change_sets("t")) == change_sets
-        assert len(log.superseded("t")) == version - change_sets
         assert_same_rows(log.merged("t", ["id"]), expected.items())
+    assert sorted(path.name[-2:] for path in tmp_path.glob("a log/commit=*")) == ["v3", "v4", "v5", "v6"]
+    assert "v0" in log and "v7" not in log
 
 
 def test_numbering_goes_on_from_the_newest_commit(spark, tmp_path):
@@ -70,6 +71,7 @@ def test_a_rerun_replaces_the_typed_history(spark, tmp_path):
     replace_typed_history(lines(spark, [line("old", 1, 1)]), str(tmp_path))
     stored = replace_typed_history(lines(spark, [line("C1", 2, "2.5"), line("C2", None, "x")]), str(tmp_path))
     assert_same_rows(stored.select("card_no", "qty", "allotment_month"), [("C1", 2.5, 2), ("C2", None, None)])
+    assert spark.read.parquet(str(tmp_path)).count() == 2
 
 
 @pytest.fixture
@@ -168,3 +170,15 @@ def test_a_stopped_write_leaves_no_snapshot(spark, tmp_path):
     assert not list(tmp_path.iterdir())
     with pytest.raises(MissingForecastError):
         snapshots.newest_snapshot(spark, str(tmp_path))
+
+
+def test_a_forecast_replaces_the_one_before_unless_its_run_is_stopped(spark, tmp_path):
+    def save(rows):
+        snapshots.write_forecast(rows, "card", str(tmp_path), refused=spark.range(1), replace=True)
+
+    for card in ("C1", "C2"):
+        save(forecast(spark, [saved(card, 1.0)]))
+    with pytest.raises(Exception, match="stopped"):
+        save(failing_at(forecast(spark, [saved(f"C{n}", 1.0) for n in range(9)]), "card_no", "C5"))
+    for current in (snapshots.read_forecast(spark, str(tmp_path)), spark.read.csv(str(tmp_path), header=True)):
+        assert_same_rows(current.select("card_no"), [("C2",)])
