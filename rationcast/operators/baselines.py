@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rationcast.domain import MONTH, PREDICTED, PREDICTION_MONTH, QUANTITY
+from rationcast.domain import CARD, KG, MONTH, PREDICTED, PREDICTION_MONTH, QUANTITY, SHOP
 from rationcast.functions.metrics import error_scores
 from rationcast.functions.months import MonthSpan, month_label
 from rationcast.functions.numbers import clip_at_zero, net_sum
 from rationcast.operators.features import WARM_UP_MONTHS, activity_features, lag_features, rolling_features
-from rationcast.operators.panel import entity_rows, month_span, quantity_panel
+from rationcast.operators.panel import entity_rows, month_span, name_unknown_shop, quantity_panel
+from rationcast.operators.shops import last_moment, last_visit
 
 ROLLING_MONTHS = 3
 
@@ -28,10 +29,17 @@ def month_total(value: str, span: MonthSpan, months_back: int) -> Column:
     return net_sum(F.when(F.col(MONTH) == span.from_last(-months_back), F.col(value)))
 
 
+def _trailing_total(value: str, span: MonthSpan, months: int = ROLLING_MONTHS) -> Column:
+    return net_sum(F.when(F.col(MONTH).between(span.from_last(-months), span.from_last(-1)), F.col(value)))
+
+
+def _per_month(total: Column, span: MonthSpan, months: int = ROLLING_MONTHS) -> Column:
+    return clip_at_zero(total / max(min(months, len(span) - 1), 1))
+
+
 def trailing_mean(value: str, span: MonthSpan, months: int = ROLLING_MONTHS) -> Column:
     """Aggregate: the clipped mean of up to `months` months before the last, empty months counting as 0."""
-    recent = F.col(MONTH).between(span.from_last(-months), span.from_last(-1))
-    return clip_at_zero(net_sum(F.when(recent, F.col(value))) / max(min(months, len(span) - 1), 1))
+    return _per_month(_trailing_total(value, span, months), span, months)
 
 
 def next_month_baselines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,10 +61,14 @@ def next_month_baselines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def rolling_mean_forecast(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The three-month mean in the shape of any other forecast."""
-    baselines = next_month_baselines(lines, keys)
-    return baselines.select(*keys, F.col("rolling_mean_kg").alias(PREDICTED), PREDICTION_MONTH)
+def placed_rolling_means(lines: DataFrame) -> DataFrame:
+    """Each card's three-month mean as its total at its latest shop, both from one pass over the lines."""
+    span = month_span(lines)
+    at_shops = entity_rows(lines, [CARD]).where(F.lit(bool(span))).groupBy(CARD, SHOP)
+    cards = at_shops.agg(last_moment(), _trailing_total("qty", span).alias("qty")).groupBy(CARD)
+    placed = cards.agg(last_visit()[SHOP].alias(SHOP), _per_month(net_sum("qty"), span).alias(KG))
+    next_month = month_label(span.from_last(1))
+    return name_unknown_shop(placed).withColumns({"num_cards": F.lit(1), PREDICTION_MONTH: next_month})
 
 
 def holdout_scores(lines: DataFrame, keys: Sequence[str]) -> DataFrame:

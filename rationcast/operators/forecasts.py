@@ -11,8 +11,9 @@ from rationcast.functions.months import month_label
 from rationcast.functions.numbers import sum_or_zero
 from rationcast.operators.hierarchy import card_totals, subtotals, with_latest_shop
 from rationcast.operators.joins import join_lookup
-from rationcast.operators.panel import dated, entity_rows, month_span, monthly_totals, within_months
+from rationcast.operators.panel import dated, entity_rows, month_span, monthly_totals, name_unknown_shop, within_months
 from rationcast.operators.ranking import top_ranked
+from rationcast.operators.shops import last_moment, last_visit
 from rationcast.sources.workspace import materialize
 
 
@@ -54,16 +55,23 @@ def supply_plan(forecast: DataFrame, lines: DataFrame) -> DataFrame:
 
     The forecast of a card without such habits goes whole to a null commodity.
     """
+    collected = F.greatest(F.when(F.col(COMMODITY).isNotNull(), F.col("qty")), F.lit(0.0))
+    card = Window.partitionBy(CARD)
+    card_kg = F.sum("kg").over(card)
     habits = (
-        entity_rows(lines, [CARD, COMMODITY])
-        .groupBy(CARD, COMMODITY)
-        .agg(F.sum(F.greatest("qty", F.lit(0.0))).alias("kg"))
-        .where(F.col("kg") > 0)
-        .withColumn("share", F.col("kg") / F.sum("kg").over(Window.partitionBy(CARD)))
+        entity_rows(lines, [CARD])
+        .groupBy(CARD, SHOP, COMMODITY)
+        .agg(last_moment(), F.sum(collected).alias("kg"))
+        .select(
+            CARD,
+            last_visit().over(card)[SHOP].alias(SHOP),
+            F.when(card_kg > 0, F.col(COMMODITY)).alias(COMMODITY),
+            F.coalesce(F.try_divide("kg", card_kg), 1 / F.count("*").over(card)).alias("share"),
+        )
+        .where(F.col("share") > 0)
     )
     return (
-        with_latest_shop(card_totals(forecast), lines)
-        .join(habits, CARD, "left")
+        name_unknown_shop(card_totals(forecast).join(habits, CARD, "left"))
         .groupBy(SHOP, COMMODITY)
         .agg(F.sum(F.col(KG) * F.coalesce("share", F.lit(1.0))).alias("planned_qty_kg"))
     )

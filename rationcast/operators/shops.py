@@ -6,30 +6,51 @@ from pyspark.sql import functions as F
 from rationcast.domain import CARD, MONTH, SHOP
 from rationcast.operators.panel import dated
 
+# Spark can take the maximum of a number in a hash table, but must sort the rows to take that of a struct. So a
+# line's date and time are packed into one decimal: days times `_DAY_STEP`, plus the timestamp's seconds. Nulls
+# stand below any day and any time.
+_DAY_STEP, _NO_DAY, _NO_TIME = 10**14, -(2**32), -(10**13)
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def last_moment() -> Column:
+    """Aggregate, named `moment`: the last allotment date of some lines and the last time on it, as one number."""
+    days = F.coalesce(F.unix_date("allotment_date"), F.lit(_NO_DAY)).cast("decimal(10, 0)")
+    seconds = F.coalesce((F.col("txn_ts") - F.expr(_EPOCH)).cast("decimal(20, 6)"), F.lit(_NO_TIME))
+    return F.max(days * _DAY_STEP + seconds).alias("moment")
+
 
 def last_visit() -> Column:
-    """Aggregate: date, time and shop of the last line that names a shop.
+    """Aggregate over rows with a shop and its `last_moment`: both, from the last row that names a shop.
 
-    Lines are ordered by those three in turn, nulls earliest, so the result never depends on row order.
+    Visits are ordered by date, time and shop, nulls earliest, so the result never depends on row order.
     """
-    return F.max(F.when(F.col(SHOP).isNotNull(), F.struct("allotment_date", "txn_ts", SHOP)))
+    return F.max(F.when(F.col(SHOP).isNotNull(), F.struct("moment", SHOP)))
 
 
-def _visits(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col(CARD).isNotNull() & F.col(SHOP).isNotNull())
+def _last_visits(lines: DataFrame, *keys: str) -> DataFrame:
+    visits = lines.where(F.col(CARD).isNotNull() & F.col(SHOP).isNotNull())
+    return visits.groupBy(*keys, SHOP).agg(last_moment()).groupBy(*keys).agg(last_visit().alias("visit"))
 
 
 def latest_shops(lines: DataFrame) -> DataFrame:
     """The shop each card used most recently, and when. Cards that never show a shop are left out."""
-    latest = _visits(lines).groupBy(CARD).agg(last_visit().alias("visit"))
-    return latest.select(CARD, f"visit.{SHOP}", "visit.allotment_date", "visit.txn_ts")
+    days = F.round(F.col("visit.moment") / _DAY_STEP).cast("decimal(10, 0)")
+    seconds = F.col("visit.moment") - days * _DAY_STEP
+    return _last_visits(lines, CARD).select(
+        CARD,
+        f"visit.{SHOP}",
+        F.when(days != _NO_DAY, F.date_from_unix_date(days.cast("int"))).alias("allotment_date"),
+        F.when(seconds != _NO_TIME, F.expr(_EPOCH) + seconds.cast("interval second")).alias("txn_ts"),
+    )
 
 
 def moves_between_shops(lines: DataFrame) -> DataFrame:
     """Per ordered pair of shops, how often a card's shop changed from one to the other between its months."""
-    monthly_shops = dated(_visits(lines)).groupBy(CARD, MONTH).agg(last_visit()[SHOP].alias("to_fps"))
     return (
-        monthly_shops.withColumn("from_fps", F.lag("to_fps").over(Window.partitionBy(CARD).orderBy(MONTH)))
+        _last_visits(dated(lines), CARD, MONTH)
+        .withColumn("to_fps", F.col("visit")[SHOP])
+        .withColumn("from_fps", F.lag("to_fps").over(Window.partitionBy(CARD).orderBy(MONTH)))
         .where(F.col("from_fps") != F.col("to_fps"))
         .groupBy("from_fps", "to_fps")
         .agg(F.count("*").alias("num_moves"), F.count_distinct(CARD).alias("num_cards"))

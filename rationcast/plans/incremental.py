@@ -1,14 +1,14 @@
 """Per-card tables that are kept current batch by batch, without going back to the lines of the history.
 
 A line can arrive any number of months late, so no month is ever final. Each batch is reduced to partial results,
-which are kept beside the table; only the rows that the batch touches are recomputed from them and upserted. A batch
-is merged in one named commit, and merging the same name again changes nothing.
+and only the rows that it touches are recomputed and upserted. A batch is merged in one named commit, and merging the
+same name again changes nothing.
 """
 
 from abc import ABC, abstractmethod
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationcast.domain import CARD, COMMODITY, DORMANT_AFTER_MONTHS, MONTH, QUANTITY, SHOP
@@ -26,12 +26,17 @@ from rationcast.operators.panel import (
     name_unknown_shop,
     tally_transactions,
 )
-from rationcast.operators.shops import last_visit
+from rationcast.operators.shops import last_moment, last_visit
 from rationcast.sources.commits import Commit, CommitLog
 
 CELL = (CARD, MONTH)
 
 
+def noted_span(log: CommitLog) -> MonthSpan:
+    """The `months` that a log's newest commit has noted."""
+    return MonthSpan.covering(map(date.fromisoformat, log.note().get("months", ())))
+
+
 class IncrementalTable(ABC):
     """A table with one row per value of `KEYS`, made from the `READS` columns of typed lines."""
 
@@ -48,15 +53,14 @@ class IncrementalTable(ABC):
 
     def span(self) -> MonthSpan:
         """The months from the first to the last of all lines merged so far."""
-        return MonthSpan.covering(map(date.fromisoformat, self._log.note().get("months", ())))
+        return noted_span(self._log)
 
     def merge(self, name: str, lines: DataFrame) -> bool:
         """Merge one named batch of typed lines, reading it once. False if it has been merged before."""
         if name in self._log:
             return False
         with self._log.commit(name) as commit:
-            # Sorted by month, the files can be pruned by their statistics without being split into many small ones.
-            partials = commit.write("partials", self._reduce(lines).sortWithinPartitions(MONTH))
+            partials = self._store_partials(lines, commit)
             touched = [month for (month,) in dated(partials).select(MONTH).distinct().collect()]
             commit.note = {"months": self._months_with(touched)}
             commit.upsert("rows", self._changed_rows(entity_rows(partials, [CARD]), touched, commit), self.KEYS)
@@ -65,21 +69,9 @@ class IncrementalTable(ABC):
     def _months_with(self, touched: list[date]) -> list[date]:
         return MonthSpan.covering([*self.span().months(), *touched]).months()
 
-    def _with_earlier(self, partials: DataFrame, relevant: Column) -> DataFrame:
-        """A batch's partial results combined with the `relevant` earlier ones of the same keys."""
-        if not self._log.has_table("partials"):
-            return partials
-        touched_keys = partials.select(*self.KEYS).distinct()
-        earlier = join_lookup(self._log.appended("partials").where(relevant), touched_keys, self.KEYS, "left_semi")
-        return self._combine(earlier.unionByName(partials))
-
-    @abstractmethod
-    def _reduce(self, lines: DataFrame) -> DataFrame:
-        """The partial results of some lines. Lines without a card or month stay in."""
-
     @abstractmethod
-    def _combine(self, partials: DataFrame) -> DataFrame:
-        """The partial results of several batches as if they were those of one."""
+    def _store_partials(self, lines: DataFrame, commit: Commit) -> DataFrame:
+        """Store the partial results of some lines. Lines without a card or month stay in."""
 
     @abstractmethod
     def _changed_rows(self, partials: DataFrame, touched: list[date], commit: Commit) -> DataFrame:
@@ -92,14 +84,18 @@ class ConsumptionTable(IncrementalTable):
     KEYS = CELL
     READS = (*CELL, "txn_no", COMMODITY, "qty")
 
-    def _reduce(self, lines: DataFrame) -> DataFrame:
-        return tally_transactions(lines, [CARD])
-
-    def _combine(self, partials: DataFrame) -> DataFrame:
-        return combine_tallies(partials, [CARD])
+    def _store_partials(self, lines: DataFrame, commit: Commit) -> DataFrame:
+        # Exact counts need every transaction of a month, so the partial results of all batches are kept. Sorted by
+        # month, their files can be pruned by their statistics without being split into many small ones.
+        return commit.write("partials", tally_transactions(lines, [CARD]).sortWithinPartitions(MONTH))
 
     def _changed_rows(self, partials: DataFrame, touched: list[date], commit: Commit) -> DataFrame:
-        return count_tallies(self._with_earlier(dated(partials), F.col(MONTH).isin(touched)), [CARD])
+        tallies = dated(partials)
+        if self._log.has_table("partials"):
+            same_months = self._log.appended("partials").where(F.col(MONTH).isin(touched))
+            earlier = join_lookup(same_months, tallies.select(*CELL).distinct(), CELL, "left_semi")
+            tallies = combine_tallies(earlier.unionByName(tallies), [CARD])
+        return count_tallies(tallies, [CARD])
 
 
 class PanelTable(ConsumptionTable):
@@ -117,7 +113,11 @@ class PanelTable(ConsumptionTable):
 
 
 class CardStatusTable(IncrementalTable):
-    """Each card's current shop and dormancy. A late negative line can undo an active month."""
+    """Each card's current shop and dormancy.
+
+    A late negative line can undo an active month, so a card's one stored row carries its monthly totals. A batch
+    looks up the rows of its own cards and never goes back to earlier batches.
+    """
 
     KEYS = (CARD,)
     READS = (*CELL, "allotment_date", "txn_ts", SHOP, "qty")
@@ -126,15 +126,19 @@ class CardStatusTable(IncrementalTable):
         """The current table. Dormancy is worked out on reading, so a new month rewrites no idle card."""
         idle_months = months_apart(self.span().from_last(), "last_active_month")
         is_inactive = F.coalesce(idle_months >= threshold, F.lit(False))
-        return super().read().withColumns({"months_inactive": idle_months, "is_inactive": is_inactive})
-
-    def _reduce(self, lines: DataFrame) -> DataFrame:
-        return lines.groupBy(*CELL).agg(net_sum("qty").alias(QUANTITY), last_visit().alias("visit"))
+        status = name_unknown_shop(super().read().select(CARD, f"visit.{SHOP}", "last_active_month"))
+        return status.withColumns({"months_inactive": idle_months, "is_inactive": is_inactive})
 
-    def _combine(self, partials: DataFrame) -> DataFrame:
-        return partials.groupBy(*CELL).agg(net_sum(QUANTITY).alias(QUANTITY), F.max("visit").alias("visit"))
+    def _store_partials(self, lines: DataFrame, commit: Commit) -> DataFrame:
+        return commit.replace("partials", lines.groupBy(*CELL, SHOP).agg(net_sum("qty").alias(QUANTITY), last_moment()))
 
     def _changed_rows(self, partials: DataFrame, touched: list[date], commit: Commit) -> DataFrame:
-        cards = self._with_earlier(partials, F.lit(True)).groupBy(CARD)
-        status = cards.agg(F.max("visit")[SHOP].alias(SHOP), last_active_month().alias("last_active_month"))
-        return name_unknown_shop(status)
+        if self._log.has_table("rows"):
+            stored = self._log.merged("rows", self.KEYS).join(partials.select(CARD), CARD, "left_semi")
+            partials = partials.unionByName(stored.select(CARD, "visit.*", F.inline("months")))
+        months = partials.groupBy(*CELL).agg(net_sum(QUANTITY).alias(QUANTITY), last_visit().alias("visit"))
+        return months.groupBy(CARD).agg(
+            F.max("visit").alias("visit"),
+            last_active_month().alias("last_active_month"),
+            F.collect_list(F.struct(MONTH, QUANTITY)).alias("months"),
+        )

@@ -36,7 +36,7 @@ def recursive_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame
 def shop_demand_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many kilograms each shop needs next month: its cards' three-month means, summed bottom-up."""
     lines, cards = read_transactions(spark, data_dir), read_cards(spark, data_dir)
-    totals = hierarchy.tagged_totals(baselines.rolling_mean_forecast(lines, [CARD]), cards, lines)
+    totals = hierarchy.with_card_type(baselines.placed_rolling_means(lines), cards)
     shops = hierarchy.with_card_average(hierarchy.subtotals(totals, SHOP, PREDICTION_MONTH))
     return shops.select(SHOP, KG, "num_cards", "avg_per_card", PREDICTION_MONTH)
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over arriving transaction lines.
 
 No job sets a watermark, because a line counts for its allotment month however late it comes. State that is
-small (per shop) lives in Spark's state store. State that grows with the history (per line, per card and month)
-would never expire there, so it lives in Parquet beside the result.
+small (per shop) may live in Spark's state store. State that grows with the history (per line, per card and
+month) would never expire there, so it lives in Parquet beside the result.
 """

@@ -1,14 +1,15 @@
-"""Per-shop tables republished from running totals that Spark's state store keeps."""
+"""Per-shop tables republished from running totals after every batch."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rationcast.domain import COMMODITY, MONTH, PREDICTED, PREDICTION_MONTH, SHOP
-from rationcast.functions.months import month_label
-from rationcast.functions.numbers import ABSOLUTE_TOLERANCE
-from rationcast.operators.baselines import rolling_mean_forecast
-from rationcast.operators.panel import dated, month_span, name_unknown_shop, within_months
+from rationcast.functions.months import MonthSpan, month_label
+from rationcast.functions.numbers import ABSOLUTE_TOLERANCE, net_sum
+from rationcast.operators.baselines import ROLLING_MONTHS, trailing_mean
+from rationcast.operators.panel import dated, entity_rows, month_span, name_unknown_shop, within_months
+from rationcast.plans.incremental import noted_span
 from rationcast.sources.commits import CommitLog
 from rationcast.sources.schemas import typed_transactions
 from rationcast.streaming.base import start_job
@@ -41,15 +42,19 @@ class OfftakeTracker:
         with self._log.commit(name) as commit:
             # Writing the totals reads all of the state exactly once, which is what makes Spark save it.
             offtake = (
-                self._forecast.join(commit.write("totals", collected), [SHOP, PREDICTION_MONTH], "left")
+                self._forecast.join(commit.replace("totals", collected), [SHOP, PREDICTION_MONTH], "left")
                 .fillna({"collected_kg": 0.0})
                 .withColumns({"remaining_kg": remaining, "is_over": remaining < -ABSOLUTE_TOLERANCE})
             )
-            commit.write("offtake", offtake)
+            commit.replace("offtake", offtake)
 
 
 class RefreshedBaseline:
-    """The three-month mean per shop and commodity, over a fixed history plus all lines that arrived since."""
+    """The three-month mean per shop and commodity, over a fixed history plus all lines that arrived since.
+
+    The last month only ever moves on, so a month that has left the mean can never count again. Each pair's row
+    carries the totals of the four months that still can, and a batch costs the same however long the history is.
+    """
 
     KEYS = (SHOP, COMMODITY)
 
@@ -58,22 +63,36 @@ class RefreshedBaseline:
         self._log = CommitLog(history.sparkSession, path)
 
     def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume publishing. The history is reduced to monthly totals once, on the first start."""
-        if "history" not in self._log:
-            with self._log.commit("history") as commit:
-                opening = commit.write("opening", self._monthly(self._history))
-                commit.write("forecast", rolling_mean_forecast(opening, self.KEYS))
-        return start_job(self._monthly(arriving), self._publish, self._log.path, every, "complete")
+        """Start or resume publishing. The history is read once, on the first start."""
+        self.merge("history", typed_transactions(self._history))
+        lines = typed_transactions(arriving).select(*self.KEYS, MONTH, "qty")
+        return start_job(lines, self.merge, self._log.path, every)
 
     def read(self) -> DataFrame:
         """The forecast that was published last."""
-        return self._log.latest("forecast")
+        return self._log.latest("forecast").where(F.col(PREDICTION_MONTH).isNotNull()).drop("recent")
 
-    def _monthly(self, lines: DataFrame) -> DataFrame:
-        # Null keys are kept: lines that belong to no pair still tell where the history begins and ends.
-        return typed_transactions(lines).groupBy(*self.KEYS, MONTH).agg(F.sum("qty").alias("qty"))
-
-    def _publish(self, name: str, totals: DataFrame) -> None:
+    def merge(self, name: str, lines: DataFrame) -> bool:
+        """Publish a whole forecast that takes in one named batch of typed lines. False if it was taken in before."""
+        if name in self._log:
+            return False
         with self._log.commit(name) as commit:
-            monthly = self._log.latest("opening").unionByName(commit.write("totals", totals))
-            commit.write("forecast", rolling_mean_forecast(monthly, self.KEYS))
+            # Null keys are kept: lines that belong to no pair still tell where the history begins and ends.
+            arrived = commit.replace("arrived", lines.groupBy(*self.KEYS, MONTH).agg(net_sum("qty").alias("qty")))
+            span = MonthSpan.covering([*noted_span(self._log).months(), *month_span(arrived).months()])
+            commit.note = {"months": span.months()}
+            commit.replace("forecast", self._forecast(entity_rows(arrived, self.KEYS), span))
+        return True
+
+    def _forecast(self, totals: DataFrame, span: MonthSpan) -> DataFrame:
+        if self._log.has_table("forecast"):
+            totals = totals.unionByName(self._log.latest("forecast").select(*self.KEYS, F.inline_outer("recent")))
+        is_recent = F.col(MONTH) >= span.from_last(-ROLLING_MONTHS)
+        recent = F.collect_list(F.when(is_recent, F.struct(MONTH, "qty")))
+        return (
+            totals.groupBy(*self.KEYS, F.when(is_recent, F.col(MONTH)).alias(MONTH))
+            .agg(net_sum("qty").alias("qty"))
+            .groupBy(*self.KEYS)
+            .agg(trailing_mean("qty", span).alias(PREDICTED), recent.alias("recent"))
+            .withColumn(PREDICTION_MONTH, month_label(span.from_last(1)))
+        )

@@ -70,6 +70,15 @@ def test_scans_read_only_what_is_needed(spark, small_data, plan):
     assert "struct<card_no:string,allotment_date:date,qty:string>" in text
 
 
+@pytest.mark.parametrize(
+    "query", [history.latest_shop, planning.shop_demand_baseline, planning.shop_commodity_supply_plan]
+)
+def test_latest_shops_come_from_one_scan_that_is_reduced_before_any_sort(spark, small_data, plan, query):
+    nodes = plan(query(spark, small_data)).splitlines()
+    (scan,) = [number for number, node in enumerate(nodes) if "ration_txns.parquet" in node]
+    assert re.findall(r"\w+Aggregate|Sort|Exchange", "\n".join(nodes[:scan]))[-1] == "HashAggregate"
+
+
 def test_a_lookup_splits_the_partition_of_a_hot_key(spark, crowded, plan):
     lookup = crowded.groupBy("key").count()
     with settings(spark, NO_BROADCASTS | TINY_PARTITIONS):
