@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 
 from rationcast.domain import CARD, COMMODITY, DORMANT_AFTER_MONTHS, MONTH
 from rationcast.functions.labels import commodity_name
-from rationcast.operators import households, lifecycle, shops, sketches, summaries
+from rationcast.operators import (
+    entitlements,
+    households,
+    lifecycle,
+    linked_cards,
+    missed_months,
+    shops,
+    sketches,
+    summaries,
+)
 from rationcast.plans.segments import save_segment_statistics
-from rationcast.sources.tables import read_cards, read_transactions
+from rationcast.sources.tables import read_cards, read_members, read_transactions
 from rationcast.sources.workspace import materialize, work_folder
 
 logger = logging.getLogger(__name__)
@@ -95,6 +104,21 @@ def card_lifecycle_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.monthly_flows(read_transactions(spark, data_dir))
 
 
+def missed_month_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missed card-months as system gaps, idle shops, pauses and departures, to see where zeros hide unmet demand."""
+    return missed_months.miss_causes(read_transactions(spark, data_dir))
+
+
+def entitlement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each card type collects of each commodity in a month, and whether that grows with household size."""
+    return entitlements.observed_entitlements(read_transactions(spark, data_dir), read_cards(spark, data_dir))
+
+
+def linked_card_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that share members, directly or through other cards, and how much grain they drew."""
+    return linked_cards.card_groups(read_members(spark, data_dir), read_transactions(spark, data_dir))
+
+
 def approx_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly history with estimated distinct counts, for inputs on which exact ones cost too much."""
     return sketches.estimated_history(read_transactions(spark, data_dir))

@@ -99,3 +99,60 @@ served AS (FROM lines WHERE card_no IS NOT NULL AND m IS NOT NULL)
 SELECT shop AS home_fps, now.m AS allotment_yearmonth, num_lines, count(DISTINCT card_no) AS cards
 FROM (SELECT shop, m, count(*) AS num_lines FROM served GROUP BY ALL) now JOIN served USING (shop)
 WHERE date_diff('month', served.m, now.m) BETWEEN 0 AND 2 GROUP BY ALL"""
+
+MISSED_MONTH_CAUSES = f"""{CARD_PANEL},
+active AS (FROM panel WHERE total_qty > 1e-9),
+misses AS (
+    SELECT p.card_no, p.allotment_yearmonth AS missed, avg(a.total_qty) AS usual_kg
+    FROM panel p JOIN active a ON a.card_no = p.card_no AND a.allotment_yearmonth < p.allotment_yearmonth
+    WHERE p.total_qty <= 1e-9 GROUP BY ALL
+),
+placed AS (
+    SELECT misses.*, coalesce(home_fps, 'UNKNOWN') AS place
+    FROM misses LEFT JOIN lines ON lines.card_no = misses.card_no AND m < missed AND home_fps IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY misses.card_no, missed ORDER BY {LATEST_FIRST}) = 1
+),
+explained AS (
+    SELECT place AS home_fps, missed AS allotment_yearmonth, usual_kg, CASE
+        WHEN missed NOT IN (SELECT allotment_yearmonth FROM active) THEN 'system_gap'
+        WHEN place <> 'UNKNOWN' AND NOT EXISTS (FROM lines WHERE shop = place AND m = missed AND qty > 0)
+            THEN 'shop_idle'
+        WHEN EXISTS (FROM active a WHERE a.card_no = placed.card_no AND a.allotment_yearmonth > missed) THEN 'paused'
+        ELSE 'stopped' END AS cause
+    FROM placed
+)
+SELECT home_fps, allotment_yearmonth, cause, count(*) AS num_cards, sum(usual_kg) AS missed_kg
+FROM explained GROUP BY ALL"""
+
+ENTITLEMENT_RATES = f"""{HISTORY}{REGISTER},
+observed AS (
+    FROM (
+        SELECT card_no, commodity_code, sum(qty) AS kg FROM lines WHERE commodity_code IS NOT NULL AND m IS NOT NULL
+        GROUP BY card_no, commodity_code, m HAVING kg > 1e-9
+    ) JOIN (
+        SELECT DISTINCT card_no, card_type, no_of_members AS size FROM register
+        WHERE card_type IS NOT NULL AND no_of_members > 0
+    ) USING (card_no)
+)
+SELECT card_type, commodity_code, count(*) AS num_observations, count(DISTINCT card_no) AS num_cards,
+       avg(kg) AS kg_per_card, sum(kg) / sum(size) AS kg_per_member,
+       CASE WHEN count(DISTINCT size) > 1 THEN avg(kg) - avg(size) * covar_pop(kg, size) / var_pop(size) END AS base_kg,
+       CASE WHEN count(DISTINCT size) > 1 THEN covar_pop(kg, size) / var_pop(size) END AS kg_per_extra_member,
+       CASE WHEN count(DISTINCT size) > 1 AND count(DISTINCT round(kg, 9)) > 1 THEN corr(kg, size) ** 2 END AS r2
+FROM observed GROUP BY ALL"""
+
+LINKED_CARD_GROUPS = f"""{HISTORY.replace("WITH", "WITH RECURSIVE", 1)},
+listings AS (SELECT DISTINCT card_no, member_id FROM ration_members WHERE card_no || member_id IS NOT NULL),
+links AS (
+    SELECT a.card_no, b.card_no AS other, member_id FROM listings a JOIN listings b USING (member_id)
+    WHERE a.card_no <> b.card_no
+),
+reach AS (
+    SELECT card_no, other FROM links
+    UNION SELECT reach.card_no, links.other FROM reach JOIN links ON reach.other = links.card_no
+)
+SELECT r.card_no, min(r.other) AS group_card_no, count(DISTINCT r.other) AS group_cards,
+       count(DISTINCT l.member_id) AS group_members, count(*) FILTER (r.other = r.card_no) AS num_members,
+       (SELECT count(DISTINCT member_id) FROM links WHERE links.card_no = r.card_no) AS num_shared,
+       (SELECT coalesce(sum(qty), 0) FROM lines WHERE lines.card_no = r.card_no) AS total_qty_kg
+FROM reach r JOIN listings l ON l.card_no = r.other GROUP BY r.card_no"""
