@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from rationcast.operators.features import feature_names
-from rationcast.queries import features_sql, forecasting, loading_sql, streams
+from rationcast.queries import features_sql, forecasting, history_sql, loading_sql, streams
 from rationcast.queries.shared_sql import HISTORY, panel
 from rationcast.sources.schemas import LAYOUTS
 from tests.brute_force import load_csv
@@ -67,7 +67,13 @@ def mae_of_training_mean(months) -> float:
 )
 def test_card_forecasts_beat_repeating_the_previous_month(result, sql, query, panel_sql):
     months = wide(sql(panel_sql))
+    if "closed_month" in result:
+        assert sorted(set(result.closed_month)) == [month.date() for month in months.columns[-2:]]
+        result = result[result.closed_month == result.closed_month.max()]
     forecast = result.set_index(months.index.names).predicted_qty_kg
+    if query is forecasting.forest_forecast:
+        rows = sql(features_sql.CARD_FEATURE_TABLE).dropna()
+        assert forecast.max() <= rows.total_qty[rows.allotment_yearmonth < months.columns[-1]].max()
     entities = months.index.to_frame(index=False).merge(sql("SELECT card_no FROM ration_cards"), how="left")
     assert sorted(forecast.index) == sorted(entities.set_index(months.index.names).index)
     assert set(result.prediction_month) == {str(months.columns[-1].to_period("M") + 1)}
@@ -118,7 +124,12 @@ def test_every_level_beats_its_training_mean(result, sql, query):
 
 @pytest.mark.parametrize("query", [forecasting.forecast_then_report])
 def test_the_reported_total_is_near_the_last_month(result, sql, query):
-    assert not result.duplicated(["home_fps", "card_type"]).any()
+    keys = ["home_fps", "card_type"]
+    rows = sql("SELECT DISTINCT card_no FROM ration_txns WHERE card_no IS NOT NULL")
+    for tags in ("SELECT card_no FROM ration_cards", history_sql.CARD_TYPE_MAP, history_sql.LATEST_SHOP):
+        rows = rows.merge(sql(tags), how="left")
+    expected = rows.fillna({"home_fps": "UNKNOWN", "card_type": "PH"}).groupby(keys).size()
+    assert sorted(result.set_index(keys).num_cards.items()) == sorted(expected.items())
     assert result.total_qty_kg.sum() == pytest.approx(wide(sql(SHOP_PANEL)).iloc[:, -1].sum(), rel=0.2)
 
 
@@ -148,5 +159,9 @@ def test_the_csv_forecast_covers_every_loaded_card(result, sql, query):
     lines = loaded("transactions")
     expected = lines[["card_no"]].dropna().drop_duplicates().merge(loaded("cards"), how="left")
     assert sorted(result.card_no) == sorted(expected.card_no)
-    last_month_kg = lines.groupby(pd.to_datetime(lines.allotment_date).dt.to_period("M")).qty.sum().iloc[-1]
-    assert result.predicted_qty_kg.sum() == pytest.approx(last_month_kg, rel=0.2)
+    month = pd.to_datetime(lines.allotment_date).dt.to_period("M")
+    assert result.predicted_qty_kg.sum() == pytest.approx(lines.groupby(month).qty.sum().iloc[-1], rel=0.2)
+
+    months = lines.groupby(["card_no", month]).qty.sum().unstack().reindex(result.card_no).fillna(0)
+    actual, previous = months[month.max()].to_numpy(), months[month.max() - 1].to_numpy()
+    assert rmse(result.predicted_qty_kg - actual) < rmse(previous - actual)
