@@ -14,22 +14,23 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from rationcast.llm.arrays import binary_array, flat_bytes, offsets_of
-from rationcast.llm.words import WHITESPACE, byte_class, in_class
+from rationcast.llm.words import WHITESPACE, byte_class, hash_spans, in_class
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# The amount of text to encode in one call. Each call also walks the remembered segments, so it should not be tiny.
+# The amount of text to encode in one call. A call may copy the remembered segments, so it should not be tiny.
 ENCODING_BLOCK_BYTES = 4 << 20
 
-REMEMBERED_SEGMENTS = 400_000
-
-# Walking this many remembered segments takes as long as encoding one, so a few segments are simply encoded.
-_LOOKUPS_PER_ENCODING = 40
+# About 50 bytes of these go to each segment that a worker remembers.
+REMEMBERED_BYTES = 64 << 20
 
+_SLOTS = 1 << 22
+_SEGMENTS_WORTH_A_COPY = 1000
 _SEGMENTS_PER_STRING = 64
 _STRINGS_PER_CALL = 256
 
@@ -100,7 +101,8 @@ class Encoder:
             unsafe_leads += token.content.encode()[:1]
         self._space = byte_class(WHITESPACE)
         self._visible = byte_class(bytes(byte for byte in range(256) if byte not in unsafe_leads))
-        self._known = self._known_ids = pa.array([], pa.binary())
+        self._known = self._known_ids = pa.array([b""])
+        self._slots = np.zeros(_SLOTS, np.int32)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text followed by `end_id`, and the offsets of the texts among them."""
@@ -119,7 +121,7 @@ class Encoder:
         is_cut[text_starts - 1] = False  # What follows a text's last byte belongs to another text.
         is_cut[text_starts] = True
         byte_offsets = np.flatnonzero(is_cut)
-        id_bytes, id_byte_offsets = flat_bytes(self._recall(binary_array(data, byte_offsets)))
+        id_bytes, id_byte_offsets = flat_bytes(self._recall(data, byte_offsets))
         text_offsets = np.searchsorted(byte_offsets, text_starts)
         return Segments(id_bytes.view("<u4"), byte_offsets, id_byte_offsets >> 2, text_offsets)
 
@@ -128,17 +130,27 @@ class Encoder:
         content = data.tobytes() + b"\0\0"
         return in_class(content, self._space)[:-1] & in_class(content, self._visible)[1:]
 
-    def _recall(self, segments: pa.Array) -> pa.Array:
-        """The ids of each segment, as bytes."""
-        n_known = len(self._known)
-        if len(segments) * _LOOKUPS_PER_ENCODING < n_known:
+    def _recall(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The ids of each segment, as bytes. A hash points to a remembered segment, whose bytes must then match."""
+        segments = binary_array(data, offsets)
+        if len(segments) < _SEGMENTS_WORTH_A_COPY:
             return self._encode_new(segments)
-        coded = pa.concat_arrays([self._known, segments]).dictionary_encode()
-        all_ids = pa.concat_arrays([self._known_ids, self._encode_new(coded.dictionary[n_known:])])
-        # Frequent segments tend to be met first, so a full memory forgets its newest ones.
-        n_kept = len(all_ids) if len(all_ids) <= REMEMBERED_SEGMENTS else REMEMBERED_SEGMENTS * 3 // 4
-        self._known, self._known_ids = coded.dictionary[:n_kept], all_ids[:n_kept]
-        return all_ids.take(coded.indices[n_known:])
+        slots = hash_spans(data.tobytes(), offsets[:-1], offsets[1:]).view(np.int64) & (_SLOTS - 1)
+        numbers = self._slots[slots]
+        missing = pc.indices_nonzero(pc.not_equal(self._known.take(numbers), segments)).to_numpy()
+        new = segments.take(missing).dictionary_encode()
+        new_ids = self._encode_new(new.dictionary)
+
+        self._slots[slots[missing]] = numbers[missing] = len(self._known) + new.indices.to_numpy()
+        self._known = pa.concat_arrays([self._known, new.dictionary])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        ids = self._known_ids.take(numbers)
+        while self._known.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
+            # Frequent segments tend to be met first, so a full memory forgets its newest ones.
+            n_kept = max(len(self._known) * 3 // 4, 1)
+            self._slots[self._slots >= n_kept] = 0
+            self._known, self._known_ids = self._known[:n_kept], self._known_ids[:n_kept]
+        return ids
 
     def _encode_new(self, segments: pa.Array) -> pa.Array:
         """Encode segments many to a string, then part their ids again by the byte lengths of the tokens."""

@@ -15,7 +15,7 @@ from rationcast.llm.words import Words
 from tests.llm.samples import folded, odd_documents, prose, token_ids, words_of
 
 FRAGMENTS = [
-    " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", " ", " ", " ", "　", "﻿",
+    " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u3000", "\ufeff",
     "a", "The", "the", "'s", "'ll", "'", "12", ".", "é", "字", "\U0001f600", "\0", "<|endoftext|>", "<", "abcdefgh",
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=6)
@@ -39,8 +39,9 @@ def test_segments_give_the_ids_of_the_whole_text(encoder, texts):
 
 
 @pytest.mark.parametrize("text_type", [pa.string(), pa.large_string()])
-def test_a_full_memory_changes_no_id(monkeypatch, text_type):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_SEGMENTS", 40)
+def test_neither_a_full_memory_nor_colliding_hashes_change_an_id(monkeypatch, text_type):
+    for name, value in {"REMEMBERED_BYTES": 2000, "_SLOTS": 64, "_SEGMENTS_WORTH_A_COPY": 1}.items():
+        monkeypatch.setattr(tokenizing, name, value)
     forgetful = Encoder(read_tokenizer())
     for texts in [[prose(seed)] for seed in range(5)] + [[row["text"] or "" for row in odd_documents()]]:
         assert encoded(forgetful, texts, text_type) == [token_ids(text) + [7] for text in texts]
