@@ -66,10 +66,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder under `parent` that Spark's readers skip and that lasts as long as the block.
-
-    This is the only place where the library deletes anything.
-    """
+    """A new folder under `parent` that Spark's readers skip and that lasts as long as the block."""
     file_system, folder = _resolve(spark, f"{parent}/_draft-{uuid4().hex}")
     file_system.mkdirs(folder)
     try:

@@ -17,8 +17,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="rationcast-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as the process."""
+    return tempfile.TemporaryDirectory(prefix="rationcast-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return _single_machine_folder()
+    return _single_machine_folder().name
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
