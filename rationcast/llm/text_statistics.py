@@ -19,6 +19,10 @@ _BYTE_SHARES = {
 _LETTER = byte_class(string.ascii_letters.encode() + NON_ASCII)
 _SENTENCE_END = byte_class(b".!?")
 
+# Any text runs out of new words as it goes on, so they are counted within stretches of this many. Otherwise a book
+# would look as repetitive as a page of one word.
+_STRETCH_WORDS = 100
+
 STATISTICS = (
     "n_bytes",
     "n_words",
@@ -56,7 +60,10 @@ def _word_statistics(words: Words, ends_sentence: np.ndarray) -> dict[str, np.nd
     lengths = words.ends - words.starts
     first_bytes = np.frombuffer(words.data, np.uint8)[words.starts].tobytes()
     counts, count_offsets = _occurrences(words.hashes, words.offsets)
-    n_runs = np.diff(np.searchsorted(run_offsets(words.hashes, owners(words.offsets)), words.offsets))
+    texts = owners(words.offsets)
+    stretches = run_offsets(texts, (np.arange(len(texts)) - words.offsets[texts]) // _STRETCH_WORDS)
+    distinct_offsets = _occurrences(words.hashes, stretches)[1][np.searchsorted(stretches, words.offsets)]
+    n_runs = np.diff(np.searchsorted(run_offsets(words.hashes, texts), words.offsets))
     trigrams = words.shingles(3)
     n_trigrams = np.diff(_occurrences(trigrams.hashes, trigrams.offsets)[1])
     return {
@@ -66,7 +73,7 @@ def _word_statistics(words: Words, ends_sentence: np.ndarray) -> dict[str, np.nd
         "short_word_share": mean(lengths <= 3),
         "letter_word_share": mean(in_class(first_bytes, _LETTER)),
         "sentence_end_share": mean(ends_sentence),
-        "distinct_word_share": np.diff(count_offsets) / n_words,
+        "distinct_word_share": np.diff(distinct_offsets) / n_words,
         "word_entropy": np.log2(n_words) - sums(counts * np.log2(counts), count_offsets) / n_words,
         "stutter_share": (np.diff(words.offsets) - n_runs) / n_words,
         "distinct_trigram_share": n_trigrams / np.maximum(np.diff(trigrams.offsets), 1),

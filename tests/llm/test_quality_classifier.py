@@ -56,6 +56,11 @@ def test_statistics_of_a_text_worked_by_hand():
     assert (matrix[2] == text_statistics(pa.array(["end"]))[0]).all()
 
 
+def test_long_prose_looks_no_more_repetitive_than_short_prose():
+    shares = text_statistics(pa.array([prose(1, 200), prose(1, 50_000)]))[:, STATISTICS.index("distinct_word_share")]
+    assert shares[1] == pytest.approx(shares[0], abs=0.05)
+
+
 def test_trees_learn_an_interaction_and_the_flat_walk_equals_a_plain_one():
     rows = np.random.default_rng(0).random((3000, 4), np.float32)
     truth = ((rows[:, 0] > 0.3) ^ (rows[:, 2] > 0.6)).astype(float)
