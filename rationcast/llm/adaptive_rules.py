@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rationcast.llm.tables import WORD_PATTERN, document_id, document_text
 from rationcast.sources.workspace import store
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper_words", "n_echo_words")
 
 _SYMBOL_PATTERN = "[#*$%&|<>]"
 _UPPER_WORD_PATTERN = r"\p{Lu}{2}[^\x20\x09-\x0D]*"
@@ -51,6 +51,7 @@ class AdaptiveRules:
         Rule("duplicate_lines", "n_dup_lines", least_spread=0.02),
         Rule("repeated_words", "n_repeat_words", least_spread=0.09),
         Rule("shouting", "n_upper_words", least_spread=0.05),
+        Rule("echoed_words", "n_echo_words", least_spread=0.08),
     )
     fence: float = 3.0
     min_group_rows: int = 50
@@ -107,6 +108,7 @@ def measure_texts(documents: DataFrame, settings: AdaptiveRules = AdaptiveRules(
             _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
             _repeat_words(words, settings.repeat_window),
             F.regexp_count(text, F.lit(_UPPER_WORD_PATTERN)),
+            F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
         )
         return F.struct(*(count.cast("long").alias(name) for name, count in zip(MEASURES, counts)))
 

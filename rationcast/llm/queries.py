@@ -76,4 +76,4 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures, and whether it lies within the limits of its language and source."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     verdicts = judge_documents(_documents(spark, data_dir))
-    return verdicts.select("doc_id", *measures, "base_failed", "kept", "n_upper_words", "broken_rules", "scope")
+    return verdicts.select("doc_id", *measures, "base_failed", "kept", "broken_rules", "scope")

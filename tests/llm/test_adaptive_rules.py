@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 from rationcast.llm import queries
-from rationcast.llm.adaptive_rules import AdaptiveRules, judge_documents, learn_limits, measure_texts
+from rationcast.llm.adaptive_rules import MEASURES, AdaptiveRules, judge_documents, learn_limits, measure_texts
 from tests.compare import assert_same_rows
 from tests.llm.samples import corpus, document, generated, odd_documents, prose, runs_python, words_of
 
@@ -50,8 +50,22 @@ def test_one_text_is_junk_among_prose_and_usual_among_tables(spark):
     )
 
 
+def test_each_rule_catches_its_kind_of_junk(spark):
+    junk = {
+        "word_length": prose(1, 90).replace("a ", "a").replace("e ", "e").replace("i ", "i"),
+        "symbols": prose(2).replace(" ", "# "),
+        "duplicate_lines": "\nmenu\n".join(prose(seed, 3) for seed in range(20)),
+        "repeated_words": f"{prose(3, 100)} {prose(4, 500)} {prose(3, 100)}",
+        "shouting": prose(5).upper(),
+        "echoed_words": " ".join(word for word in words_of(prose(6, 20)) for _ in range(3)),
+    }
+    rows = [document(n, text) for n, text in enumerate([*junk.values(), *map(prose, range(100))])]
+    dropped = judge_documents(corpus(spark, rows)).where("NOT kept").select("doc_id", "base_failed", "broken_rules")
+    assert_same_rows(dropped, [(n, False, [rule]) for n, rule in enumerate(junk)])
+
+
 def test_sketches_merged_from_many_tasks_give_the_quartiles_of_the_whole_group(spark):
-    counts = [f"0 AS {name}" for name in ("n_symbols", "n_dup_lines", "n_repeat_words", "n_upper_words")]
+    counts = [f"0 AS {name}" for name in MEASURES if name not in ("n_words", "word_chars")]
     measured = spark.range(0, 100_000, 1, 16).selectExpr(
         "'en' AS lang", "'web' AS source", "false AS base_failed", "1 AS n_words", "id AS word_chars", *counts
     )
