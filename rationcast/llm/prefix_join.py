@@ -2,7 +2,7 @@
 
 1. Documents with the same shingle set become one *set*, and sets with the same size and prefix one *group*.
 2. Spark inverts the groups' prefixes. A token that two sets hold belongs to the *block* of its lowest group, so
-   near copies, which share many tokens, meet in few blocks, and all other documents in none.
+   near copies, which share many tokens, meet in few blocks.
 3. A block is cut into *tiles* of bounded size, which filter their pairs of groups by size and by the position of
    the first common token. Only the block that owns that token takes up a pair, so none is counted twice.
 4. The groups that still have a partner are expanded into their sets, whose texts are fetched and tiled again to
@@ -10,25 +10,18 @@
 5. Tiles report a spanning forest and a count of links per set, never the pairs, and Spark joins up the forests.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
-from itertools import batched, chain, groupby, pairwise
-from operator import add, itemgetter
 
 import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rationcast.llm.arrays import offsets_of, ranges, run_offsets
-from rationcast.llm.prefix_tiles import Group, candidate_pairs, smallest_reachable, verified_links
-from rationcast.llm.shingle_sets import ShingleOrder, Similarity
+from rationcast.llm import prefix_tasks as tasks
+from rationcast.llm.prefix_tasks import GROUP_COLUMNS
+from rationcast.llm.shingle_sets import Similarity
 from rationcast.llm.tables import distinct_rows, document_text, one_row_each, row_key
-from rationcast.llm.tasks import Batches, map_batches, text_blocks
+from rationcast.llm.tasks import map_batches
 from rationcast.operators.components import connected_components
 from rationcast.operators.joins import join_lookup
 from rationcast.sources.workspace import scratch_table, store
@@ -39,31 +32,13 @@ SLICE_SHINGLES = 1 << 18
 # What a member costs a slice beside its shingles. It bounds the number of members, and so of pairs, in a tile.
 _MEMBER_SHINGLES = 512
 
-# Shingles that recur within this much text go to the end of the order, the most frequent of them if there are
-# more than `_MAX_RECURRING`. Both numbers affect speed only.
-_RECURRENCE_BYTES = 4 << 20
+# The most shingles that are broadcast as frequent. Any order gives the same result, so this affects speed only.
 _MAX_RECURRING = 500_000
 
-_SKETCHES = (
-    "row_key struct<doc_id: long, text_hash: long>, n_shingles long, set_key binary, group long, "
-    "prefix array<long>, short_prefix long"
-)
-_GROUP = ("group", "n_shingles", "is_mixed")
-_SHARED = ("token", "position", "block")
-
-
-def _recurrences(shingle_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    order = ShingleOrder(shingle_words)
-    for stretch in text_blocks(batches, _RECURRENCE_BYTES):
-        tokens = np.sort(np.concatenate([order.sets(block["text"])[0] for block in text_blocks([stretch])]))
-        runs = run_offsets(tokens)
-        repeats = np.diff(runs) - 1
-        yield pa.record_batch({"token": tokens[runs[:-1][repeats > 0]], "repeats": repeats[repeats > 0]})
-
 
 def _recurring_shingles(texts: DataFrame, shingle_words: int) -> np.ndarray:
     """The table that `ShingleOrder` takes, from all texts."""
-    seen = map_batches(texts.select("text"), partial(_recurrences, shingle_words), "token long, repeats long")
+    seen = map_batches(texts.select("text"), partial(tasks.count_recurrences, shingle_words), tasks.RECURRENCES)
     with scratch_table(seen.groupBy("token").agg(F.sum("repeats").alias("repeats"))) as recurring:
         magnitude = F.floor(F.log2("repeats"))
         classes = sorted(recurring.groupBy(magnitude).count().collect(), reverse=True)
@@ -72,27 +47,6 @@ def _recurring_shingles(texts: DataFrame, shingle_words: int) -> np.ndarray:
     return np.array([column.to_numpy() for column in chosen.columns], np.int64)
 
 
-def _sketch(recurring: Broadcast, similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Each text's size and prefix, with digests that name its set and its group."""
-    order = ShingleOrder(similarity.shingle_words, recurring.value)
-    for block in text_blocks(batches):
-        tokens, offsets = order.sets(block["text"])
-        sizes = np.diff(offsets)
-        lengths = np.minimum(similarity.prefix_length(sizes), sizes)
-        sets = [tokens[first:end] for first, end in pairwise(offsets.tolist())]
-        groups = [xxhash.xxh3_64_intdigest(each[:n], seed=len(each)) >> 1 for each, n in zip(sets, lengths.tolist())]
-        yield pa.record_batch(
-            {
-                "row_key": block["row_key"],
-                "n_shingles": sizes,
-                "set_key": list(map(xxhash.xxh3_128_digest, sets)),
-                "group": groups,
-                "prefix": pa.ListArray.from_arrays(offsets_of(lengths), tokens[ranges(offsets[:-1], lengths)]),
-                "short_prefix": similarity.short_prefix_length(sizes),
-            }
-        )
-
-
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One row per set, with its number of `copies` and the `first` of them. Null ids come last."""
     first = F.min(F.struct(F.col("row_key.doc_id").isNull().alias("is_nameless"), "row_key"))
@@ -104,13 +58,14 @@ def _sharing_groups(sketches: DataFrame) -> DataFrame:
     variant = F.xxhash64("set_key")
     groups = sketches.groupBy("group", "n_shingles", "short_prefix", "prefix")
     groups = groups.agg((F.min(variant) < F.max(variant)).alias("is_mixed"))
-    postings = groups.select(*_GROUP, "short_prefix", F.posexplode("prefix").alias("position", "token"))
+    postings = groups.select(*GROUP_COLUMNS, "short_prefix", F.posexplode("prefix").alias("position", "token"))
 
     has_two_sets = (F.min("group") < F.max("group")) | F.max("is_mixed")
     is_shared = has_two_sets & F.max(F.col("position") < F.col("short_prefix"))
     tokens = postings.groupBy("token").agg(F.min("group").alias("block"), is_shared.alias("is_shared"))
     shared = join_lookup(postings, tokens.where("is_shared").select("token", "block"), ["token"], "inner")
-    return shared.groupBy(*_GROUP).agg(F.sort_array(F.collect_list(F.struct(*_SHARED))).alias("shared"))
+    in_order = F.sort_array(F.collect_list(F.struct("token", "position", "block")))
+    return shared.groupBy(*GROUP_COLUMNS).agg(in_order.alias("shared"))
 
 
 def _seats(members: DataFrame, key: str, load: Column, slice_shingles: int) -> DataFrame:
@@ -130,65 +85,11 @@ def _tiled(seated: DataFrame) -> DataFrame:
     return rows.repartition("block", "tile").sortWithinPartitions("block", "tile")
 
 
-def _group_rows(batch: pa.RecordBatch) -> Iterator[tuple[tuple, int, int, Group]]:
-    """For each row of `_tiled`: its tile as (block, number, has two sides), its slice, its group's id and its group."""
-    tokens, positions, blocks = (field.to_numpy() for field in batch["shared"].values.flatten())
-    spans = (slice(*ends) for ends in pairwise(batch["shared"].offsets.to_numpy().tolist()))
-    columns = (batch[name].to_pylist() for name in ("block", "tile", "slice", "partner", *_GROUP))
-    for span, block, tile, side, partner, group_id, size, is_mixed in zip(spans, *columns):
-        group = Group(size, is_mixed, tokens[span], positions[span], blocks[span] == block)
-        yield (block, tile, side != partner), side, group_id, group
-
-
-def _as_batches(rows: Iterable[tuple], *names: str) -> Iterator[pa.RecordBatch]:
-    for some in batched(rows, 10_000):
-        yield pa.record_batch(list(map(pa.array, zip(*some))), list(names))
-
-
-def _filter(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The `group` and `block` of every group that has a candidate partner in its tile."""
-
-    def partnered() -> Iterator[tuple]:
-        for (block, _, is_two_sided), tile in groupby(chain.from_iterable(map(_group_rows, batches)), itemgetter(0)):
-            _, sides, group_ids, groups = zip(*tile)
-            pairs = candidate_pairs(groups, sides if is_two_sided else None, similarity)
-            yield from ((group_ids[number], block) for number in set(pairs.ravel().tolist()))
-
-    return _as_batches(partnered(), "group", "block")
-
-
 def _partnered_groups(groups: DataFrame, similarity: Similarity, slice_shingles: int) -> DataFrame:
     blocks = groups.select("group", F.size("shared").alias("load"), F.array_distinct("shared.block").alias("block"))
     seats = _seats(blocks.withColumn("block", F.explode("block")), "group", F.col("load"), slice_shingles)
     tiles = _tiled(groups.join(seats, "group"))
-    return map_batches(tiles, partial(_filter, similarity), "group long, block long").distinct()
-
-
-def _verify(recurring: Broadcast, similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """For each linked set of each tile, the smallest set it reaches there and the documents it is linked with."""
-    order = ShingleOrder(similarity.shingle_words, recurring.value)
-
-    def set_rows() -> Iterator[tuple]:
-        for batch in text_blocks(batches):
-            tokens, offsets = order.sets(batch["text"])
-            sets = zip(batch["set_key"].to_pylist(), batch["copies"].to_pylist(), np.split(tokens, offsets[1:-1]))
-            yield from map(add, _group_rows(batch), sets)
-
-    def linked_sets() -> Iterator[tuple]:
-        for (_, _, is_two_sided), tile in groupby(set_rows(), itemgetter(0)):
-            _, sides, group_ids, groups, keys, copies, sets = zip(*sorted(tile, key=itemgetter(4)))
-            members = defaultdict(list)
-            for number, seat in enumerate(zip(sides, group_ids)):
-                members[seat].append(number)
-            group_sides = [side for side, _ in members] if is_two_sided else None
-            candidates = candidate_pairs([groups[first] for first, *_ in members.values()], group_sides, similarity)
-
-            links = verified_links(sets, list(members.values()), candidates, similarity)
-            roots, n_links = smallest_reachable(len(sets), links), np.zeros(len(sets), np.int64)
-            np.add.at(n_links, links.ravel(), np.array(copies)[links[::-1].ravel()])
-            yield from ((keys[each], keys[roots[each]], n_links[each]) for each in np.flatnonzero(n_links))
-
-    return _as_batches(linked_sets(), "one", "other", "n_links")
+    return map_batches(tiles, partial(tasks.filter_tiles, similarity), tasks.PARTNERED).distinct()
 
 
 def _tiled_texts(
@@ -199,7 +100,7 @@ def _tiled_texts(
     wanted = sets.join(groups, ["group", "n_shingles"]).join(seats, "set_key")
     wanted = wanted.withColumn("row_key", F.col("first.row_key"))
     texts = distinct_rows(documents.select("doc_id", "text")).select("row_key", "row.text").join(wanted, "row_key")
-    return _tiled(texts.select(*_GROUP, "shared", "seats", "set_key", "copies", document_text().alias("text")))
+    return _tiled(texts.select(*GROUP_COLUMNS, "shared", "seats", "set_key", "copies", document_text().alias("text")))
 
 
 def _per_document(sketches: DataFrame, sets: DataFrame, forests: DataFrame) -> DataFrame:
@@ -248,13 +149,12 @@ def find_near_copies(
         def hold(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(scratch_table(rows))
 
-        sketches = hold(map_batches(texts, partial(_sketch, recurring, similarity), _SKETCHES))
+        sketches = hold(map_batches(texts, partial(tasks.sketch_texts, recurring, similarity), tasks.SKETCHES))
         worded = sketches.where(F.col("n_shingles") > 0)
         sets, groups = hold(_distinct_sets(worded)), hold(_sharing_groups(worded))
         partnered = hold(_partnered_groups(groups, similarity, slice_shingles))
         tiles = _tiled_texts(documents, sets, groups, partnered, slice_shingles)
-        verify = partial(_verify, recurring, similarity)
-        forests = hold(map_batches(tiles, verify, "one binary, other binary, n_links long"))
+        forests = hold(map_batches(tiles, partial(tasks.verify_tiles, recurring, similarity), tasks.FORESTS))
         return store(_per_document(sketches, sets, forests), "near-copies")
 
 

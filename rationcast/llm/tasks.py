@@ -1,6 +1,7 @@
 """Running NumPy code on blocks of texts inside Spark tasks."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -19,23 +20,30 @@ from rationcast.sources.workspace import work_folder
 BLOCK_BYTES = 1 << 20
 
 _ARCHIVE = "rationcast-code.zip"
+_SHIPPING = threading.Lock()
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this package to the session's Python workers, once, so that executors need not have it installed."""
-    package = Path(rationcast.__file__).parent
-    already_an_archive = not package.is_dir()
-    if already_an_archive or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{work_folder(spark, 'code')}/{_ARCHIVE}"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    return content.getvalue()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once, so that executors need not have it installed.
+
+    A package that is not a folder came in an archive, which `spark-submit` has already sent.
+    """
+    package = Path(rationcast.__file__).parent
+    with _SHIPPING:
+        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            path = f"{work_folder(spark, 'code')}/{_ARCHIVE}"
+            files.write_bytes(spark, path, _zipped(package))
+            spark.sparkContext.addPyFile(path)
 
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
