@@ -18,7 +18,7 @@ from rationcast.sources.workspace import materialize
 
 # The number of tasks that hold the training rows. MLlib draws its bins and bootstraps per partition, so this is a
 # setting of the model, like the seed. Allow one for every two million rows or so.
-PARTITIONS = 8
+PARTITIONS = 4
 
 # The histograms that one task of a forest may hold. MLlib's 256 MB exhausts executors with little memory per core.
 HISTOGRAM_MB = 32
