@@ -20,7 +20,7 @@ from rationcast.llm.hash_directory import Directory
 from rationcast.llm.tables import document_id, one_row_each, row_key
 from rationcast.operators.joins import join_lookup
 from rationcast.sources import files
-from rationcast.sources.workspace import store, work_folder
+from rationcast.sources.workspace import shared_folder, store
 
 _ENTRIES = "hash long, chain_place int, text string, n_bytes long, text_sha256 string, keep_id long, group_size long"
 
@@ -175,7 +175,7 @@ class HashIndex:
 
 
 def find_copies(documents: DataFrame, layout: IndexLayout = IndexLayout()) -> DataFrame:
-    """Group the rows whose texts are equal after lower-casing A-Z, through a new index in the shared folder.
+    """Group the rows whose texts are equal after lower-casing A-Z, through a temporary index in the shared folder.
 
     Returns one row per input row: `doc_id`, `keep_id` (the group's largest id), `group_size`, `kept`,
     `text_sha256` (of the lower-cased text) and `row_key`. The texts are shuffled once.
@@ -185,7 +185,8 @@ def find_copies(documents: DataFrame, layout: IndexLayout = IndexLayout()) -> Da
     no rows.
     """
     spark = documents.sparkSession
-    return HashIndex(spark, work_folder(spark, "dedup-index"), layout).insert(documents, "all")
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        return store(HashIndex(spark, folder, layout).insert(documents, "all"), "copies")
 
 
 def drop_copies(documents: DataFrame, layout: IndexLayout = IndexLayout()) -> DataFrame:
