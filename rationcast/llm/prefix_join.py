@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rationcast.llm import prefix_tasks as tasks
 from rationcast.llm.prefix_tasks import GROUP_COLUMNS
 from rationcast.llm.shingle_sets import Similarity
-from rationcast.llm.tables import distinct_rows, document_text, one_row_each, row_key
+from rationcast.llm.tables import distinct_rows, document_text, one_row_each, releasing_shuffles, row_key
 from rationcast.llm.tasks import map_batches
 from rationcast.operators.components import connected_components
 from rationcast.operators.joins import join_lookup
@@ -144,7 +144,7 @@ def find_near_copies(
     """
     texts = documents.select(row_key().alias("row_key"), document_text().alias("text"))
     recurring = documents.sparkSession.sparkContext.broadcast(_recurring_shingles(texts, similarity.shingle_words))
-    with ExitStack() as scratch:
+    with releasing_shuffles(documents.sparkSession), ExitStack() as scratch:
 
         def hold(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(scratch_table(rows))

@@ -1,14 +1,17 @@
 """DataFrame steps that several operators share. None of them runs Python on the executors."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rationcast.sources.workspace import store
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def document_id() -> Column:
     """The `doc_id` column as a long."""
@@ -32,6 +35,20 @@ def row_key() -> Column:
     return F.struct(document_id(), F.when(text.isNotNull(), F.xxhash64(text)).alias("text_hash"))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files when it ends, not at some later garbage collection.
+
+    This suits a chain of steps that each store their result: the disks then hold one step's shuffles at a time.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def distinct_rows(documents: DataFrame) -> DataFrame:
     """Each `row_key` once, with its whole `row` in a struct.
 
