@@ -19,6 +19,9 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 _SYMBOL_PATTERN = "[#*$%&|<>]"
 _UPPER_WORD_PATTERN = r"\p{Lu}{2}[^\x20\x09-\x0D]*"
 
+# Enough for any position in an array.
+_START_BITS = 31
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -63,34 +66,54 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _repeated_starts(windows: Column) -> Column:
-    """The positions, in order, of the windows that occur twice or more: once sorted, they have an equal neighbour."""
-    placed = F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("start")))
+def _words(text: Column) -> Column:
+    """The matches of `WORD_PATTERN`. Splitting at one plain character is quicker than running the pattern."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose `key` occurs twice or more. Items must sort by it, so that these have an equal neighbour."""
 
-    def repeated(sorted_windows: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(sorted_windows, place + step)["text"] for step in (-1, 1))
-            return (window["text"] == before) | (window["text"] == after)
+    def among(in_order: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            before, after = (key(F.get(in_order, place + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
 
-        return F.sort_array(F.filter(sorted_windows, has_twin)["start"])
+        return F.filter(in_order, has_twin)
 
-    return _let(F.sort_array(placed), repeated)
+    return _let(F.sort_array(items), among)
+
+
+def _suspect_starts(words: Column, width: int) -> Column:
+    """The starts, from 0, of all repeated windows and of a few others: those that agree with another in three words.
+
+    A checksum of these words and the start fit one number, which sorts far more quickly than the window's text.
+    """
+
+    def mark(first_word: Column, start: Column) -> Column:
+        probe = F.concat(first_word, F.get(words, start + width // 2), F.get(words, start + (width - 1)))
+        return F.shiftleft(F.crc32(probe.cast("binary")), _START_BITS).bitwiseOR(start)
+
+    marks = F.transform(F.slice(words, 1, F.size(words) - width + 1), mark)
+    suspects = _with_twins(marks, lambda each: F.shiftright(each, _START_BITS))
+    return F.transform(suspects, lambda each: each.bitwiseAND((1 << _START_BITS) - 1).cast("int"))
 
 
 def _repeat_words(words: Column, width: int) -> Column:
     """How many words lie in a window of `width` words that the text has twice or more."""
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
+
+    def window(start: Column) -> Column:
+        text = F.concat_ws(" ", *(F.get(words, start + step) for step in range(width)))
+        return F.struct(text.cast("binary").alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         fresh_words = F.transform(starts, lambda start, place: F.least(F.lit(width), start - F.get(starts, place - 1)))
         return F.aggregate(fresh_words, F.lit(0), lambda total, fresh: total + fresh)
 
-    def count(windows: Column) -> Column:
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, _let(_repeated_starts(windows), covered)).otherwise(0)
-
-    return F.when(F.size(words) > width, _let(windows, count)).otherwise(0)
+    repeated = _with_twins(F.transform(_suspect_starts(words, width), window), lambda each: each["text"])
+    return F.when(F.size(words) > width, _let(F.sort_array(repeated["start"]), covered)).otherwise(0)
 
 
 def measure_texts(documents: DataFrame, settings: AdaptiveRules = AdaptiveRules()) -> DataFrame:
@@ -112,8 +135,7 @@ def measure_texts(documents: DataFrame, settings: AdaptiveRules = AdaptiveRules(
         )
         return F.struct(*(count.cast("long").alias(name) for name, count in zip(MEASURES, counts)))
 
-    words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
-    measured = texts.select("doc_id", "lang", "source", F.inline(F.transform(F.array(words), measures)))
+    measured = texts.select("doc_id", "lang", "source", F.inline(F.transform(F.array(_words(text)), measures)))
     too_repetitive = 100 * F.col("n_repeat_words") > settings.max_repeat_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < settings.min_words) | too_repetitive)
 

@@ -32,6 +32,14 @@ def test_measures_of_odd_and_repetitive_rows_match_a_plain_count(spark):
     assert verdicts.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 
+def test_windows_that_differ_in_any_one_word_are_no_repeats(spark):
+    window = "a b c d e f g h"
+    others = [window.replace(word, "x") for word in window.split()] + ["a bc d d e f g h", window]
+    rows = [document(n, f"{window} y {other}") for n, other in enumerate(others)]
+    repeats = measure_texts(corpus(spark, rows)).select("doc_id", "n_repeat_words")
+    assert_same_rows(repeats, [(n, 16 if other == window else 0) for n, other in enumerate(others)])
+
+
 def test_one_text_is_junk_among_prose_and_usual_among_tables(spark):
     def table(seed: int) -> str:
         return prose(seed).replace(" ", "| ")
