@@ -35,14 +35,24 @@ class Moments(NamedTuple):
     highest: np.ndarray
 
 
+def _symmetric(band: np.ndarray) -> np.ndarray:
+    """The symmetric matrix whose lines begin at the diagonal as those of `band` do, wrapping round at the edge."""
+    lines, steps = np.indices(band.shape)
+    columns = (lines + steps) % len(band)
+    matrix = np.empty((len(band), len(band)))
+    matrix[lines, columns] = matrix[columns, lines] = band
+    return matrix
+
+
 def monthly_moments(rows: DataFrame, features: Sequence[str]) -> dict[date, Moments]:
     """The moments of each month. The result's size depends on months and features, not on rows."""
     names = [*features, QUANTITY]
-    # One group per line of the product matrix keeps the aggregate narrow enough for generated code.
-    values = rows.selectExpr(MONTH, *(f"double(`{name}`) AS `{name}`" for name in names))
-    products = ", ".join(f"sum(x * `{name}`)" for name in names)
+    # One group per line of the product matrix keeps the aggregate narrow enough for generated code. The matrix is
+    # symmetric, so half of each line is enough.
+    values = rows.select(MONTH, F.array(*(F.col(f"`{name}`").cast("double") for name in names)).alias("xs"))
+    products = ", ".join(f"sum(x * xs[(line + {step}) % {len(names)}])" for step in range(len(names) // 2 + 1))
     matrix_lines = (
-        values.select("*", F.posexplode(F.array(*names)).alias("line", "x"))
+        values.select("*", F.posexplode("xs").alias("line", "x"))
         .groupBy(MONTH, "line")
         .agg(F.count("*"), F.sum("x"), F.expr(f"array({products})").alias("products"), F.min("x"), F.max("x"))
         .collect()
@@ -52,8 +62,8 @@ def monthly_moments(rows: DataFrame, features: Sequence[str]) -> dict[date, Mome
         by_month[month].append(figures)
     moments = {}
     for month, lines in by_month.items():
-        counts, *arrays = map(np.array, zip(*lines))
-        moments[month] = Moments(int(counts[0]), *arrays)
+        counts, sums, band, lowest, highest = map(np.array, zip(*lines))
+        moments[month] = Moments(int(counts[0]), sums, _symmetric(band), lowest, highest)
     return moments
 
 
