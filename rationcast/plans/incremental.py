@@ -85,9 +85,8 @@ class ConsumptionTable(IncrementalTable):
     READS = (*CELL, "txn_no", COMMODITY, "qty")
 
     def _store_partials(self, lines: DataFrame, commit: Commit) -> DataFrame:
-        # Exact counts need every transaction of a month, so the partial results of all batches are kept. Sorted by
-        # month, their files can be pruned by their statistics without being split into many small ones.
-        return commit.write("partials", tally_transactions(lines, [CARD]).sortWithinPartitions(MONTH))
+        # Exact counts need every transaction of a month, so the partial results of all batches are kept.
+        return commit.extend("partials", tally_transactions(lines, [CARD]), sort_by=MONTH)
 
     def _changed_rows(self, partials: DataFrame, touched: list[date], commit: Commit) -> DataFrame:
         tallies = dated(partials)
@@ -104,7 +103,7 @@ class PanelTable(ConsumptionTable):
     def _changed_rows(self, partials: DataFrame, touched: list[date], commit: Commit) -> DataFrame:
         arrivals = partials.select(CARD).distinct()
         known = self._log.appended("cards") if self._log.has_table("cards") else arrivals.where(F.lit(False))
-        new_cards = commit.write("cards", arrivals.join(known, CARD, "left_anti"))
+        new_cards = commit.extend("cards", arrivals.join(known, CARD, "left_anti"), sort_by=CARD)
         months = self._months_with(touched)
         new_months = sorted(set(months) - set(self.span().months()))
         new_cells = month_grid(new_cards, months).union(month_grid(known, new_months))

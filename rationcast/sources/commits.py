@@ -6,7 +6,7 @@ A commit whose tables have long been superseded moves to `_retired/`, which keep
 deleted. One job writes to a log at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,12 @@ from pyspark.sql.types import StructType
 from rationcast.sources import files
 from rationcast.sources.versions import RETIRED
 
-# After this many sets of changes a keyed table is written whole again, which bounds the work of a read.
+# After this many sets of changes a table is written whole again, which bounds the work of a read.
 MAX_CHANGE_SETS = 16
 
 _SCHEMA_FILE = "_schema.json"
 _NOTE_FILE = "_note.json"
+_COMPACTED = "_compacted"
 
 
 class CommitLog:
@@ -56,11 +57,11 @@ class CommitLog:
             yield commit
             files.write_json(self.spark, f"{draft}/{_NOTE_FILE}", commit.note)
         if commit.replaced:
-            self._retire(commit.replaced)
+            self._retire(commit.maintained)
 
     def appended(self, table: str, with_commit: bool = False) -> DataFrame:
         """The rows of every commit: a table that grows. The `commit` column sorts in the order of writing."""
-        rows = self._read(self._required_parts(table))
+        rows = self._read(self.additions(table))
         return rows if with_commit else rows.drop("commit")
 
     def latest(self, table: str) -> DataFrame:
@@ -77,17 +78,26 @@ class CommitLog:
         changes = self._read(change_sets).groupBy(*keys).agg(F.max_by(values, "commit").alias("newest"))
         return _overlay(whole, changes.select(*keys, "newest.*"), keys)
 
+    def additions(self, table: str) -> list[str]:
+        """Where the rows of a growing table lie: in its last compaction, if any, and in what was written since."""
+        parts, compactions = self._required_parts(table), self._parts(table + _COMPACTED)
+        if not compactions:
+            return parts
+        return [compactions[-1], *(part for part in parts if part > compactions[-1])]
+
     def change_sets(self, table: str) -> list[str]:
         """Where the upserts since the table was last written whole lie."""
         whole = self._required_parts(table)[-1]
         return [part for part in self._parts(_changes_to(table)) if part > whole]
 
-    def _retire(self, tables: Sequence[str]) -> None:
+    def _retire(self, tables: Iterable[str]) -> None:
         """The version before the current one stays in place, for readers that began before it was replaced."""
         stale = set()
         for table in tables:
-            previous = self._parts(table)[-2:][0]
-            stale |= {part for part in self._parts(table) + self._parts(_changes_to(table)) if part < previous}
+            versions = self._parts(table)
+            absorbed = table.removesuffix(_COMPACTED) if table.endswith(_COMPACTED) else _changes_to(table)
+            if len(versions) > 1:
+                stale |= {part for part in versions + self._parts(absorbed) if part < versions[-2]}
         in_use = {part.rpartition("/")[0] for part in self._parts("*") if part not in stale}
         for folder in sorted({part.rpartition("/")[0] for part in stale} - in_use):
             name = folder.rpartition("/")[2]
@@ -118,7 +128,8 @@ class Commit:
     def __init__(self, log: CommitLog, draft: str) -> None:
         self.log = log
         self.note: dict = {}
-        self.replaced: list[str] = []
+        self.replaced = False
+        self.maintained: set[str] = set()
         self._draft = draft
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -130,11 +141,24 @@ class Commit:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """`write` a table whose earlier versions are no longer needed."""
-        self.replaced.append(table)
+        self.replaced = True
+        self.maintained.add(table)
         return self.write(table, rows)
 
+    def extend(self, table: str, rows: DataFrame, sort_by: str) -> DataFrame:
+        """`write` more rows of a growing table. Now and then it is compacted, so that old commits can leave the log.
+
+        Sorted by a column, its files can be pruned by their statistics without being split into many small ones.
+        """
+        self.maintained.add(table + _COMPACTED)
+        added = self.write(table, rows.sortWithinPartitions(sort_by))
+        if self.log.has_table(table) and len(self.log.additions(table)) > MAX_CHANGE_SETS:
+            self.replace(table + _COMPACTED, self.log.appended(table).unionByName(added).sortWithinPartitions(sort_by))
+        return added
+
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows by their non-null keys, usually without rewriting the other rows."""
+        self.maintained.add(table)
         if not self.log.has_table(table):
             self.replace(table, changes)
         elif len(self.log.change_sets(table)) < MAX_CHANGE_SETS:
