@@ -3,21 +3,24 @@
 1. Documents with the same shingle set become one *set*, and sets with the same size and prefix one *group*.
 2. Spark inverts the groups' prefixes. A token that two sets hold belongs to the *block* of its lowest group, so
    near copies, which share many tokens, meet in few blocks.
-3. A block is cut into *tiles* of bounded size, which filter their pairs of groups by size and by the position of
+3. In a large block, the sets that are provably linked with each other form a *core* (see `pivot_cores`), and are
+   from then on paired only with sets outside it.
+4. A block is cut into *tiles* of bounded size, which filter their pairs of groups by size and by the position of
    the first common token. Only the block that owns that token takes up a pair, so none is counted twice.
-4. The groups that still have a partner are expanded into their sets, whose texts are fetched and tiled again to
+5. The groups that still have a partner are expanded into their sets, whose texts are fetched and tiled again to
    count common shingles exactly.
-5. Tiles report a spanning forest and a count of links per set, never the pairs, and Spark joins up the forests.
+6. Tiles and cores report a spanning forest and a count of links per set, never the pairs. Spark joins up the forests.
 """
 
 from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rationcast.llm import prefix_tasks as tasks
+from rationcast.llm.pivot_cores import CoreRule, core_forests, find_cores
 from rationcast.llm.prefix_tasks import GROUP_COLUMNS
 from rationcast.llm.shingle_sets import Similarity
 from rationcast.llm.tables import distinct_rows, document_text, one_row_each, releasing_shuffles, row_key
@@ -68,27 +71,65 @@ def _sharing_groups(sketches: DataFrame) -> DataFrame:
     return shared.groupBy(*GROUP_COLUMNS).agg(in_order.alias("shared"))
 
 
-def _seats(members: DataFrame, key: str, load: Column, slice_shingles: int) -> DataFrame:
-    """For each `key` among the `members` of blocks, the `seats` that say in which slice of which block it lies."""
-    n_slices = F.ceil(F.sum(F.least(load + _MEMBER_SHINGLES, F.lit(slice_shingles))) / slice_shingles)
-    blocks = members.groupBy("block").agg(n_slices.alias("n_slices"))
-    seat = F.struct("block", "n_slices", F.pmod(F.xxhash64(key), "n_slices").alias("slice"))
-    return join_lookup(members, blocks, ["block"], "inner").groupBy(key).agg(F.collect_list(seat).alias("seats"))
+def _load(shingles: Column, slice_shingles: int) -> Column:
+    """Aggregate: what members with so many shingles take up of the slices."""
+    return F.sum(F.least(shingles + _MEMBER_SHINGLES, F.lit(slice_shingles))).alias("load")
+
+
+def _cluster_members(sets: DataFrame, groups: DataFrame, slice_shingles: int) -> DataFrame:
+    """The sets in blocks of more than one slice, each with the largest of its blocks as its `cluster`."""
+    members = sets.join(groups.select("group", F.explode(F.array_distinct("shared.block")).alias("block")), "group")
+    blocks = members.groupBy("block").agg(_load(F.col("n_shingles"), slice_shingles))
+    members = join_lookup(members, blocks.where(F.col("load") > slice_shingles), ["block"], "inner")
+    largest = F.max(F.struct("load", "block"))["block"]
+    return members.groupBy("set_key", "n_shingles", "first.row_key").agg(largest.alias("cluster"))
+
+
+def _cluster_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member once, with its text. The corpus is not shuffled while the members are few."""
+    place = F.row_number().over(Window.partitionBy("set_key").orderBy("cluster"))
+    return texts.join(members, "row_key").withColumn("place", place).where(F.col("place") == 1).drop("place", "row_key")
+
+
+def _seats(members: DataFrame, key: str, shingles: Column, slice_shingles: int) -> DataFrame:
+    """For each `key` among the `members` of blocks, the `seats` that say in which slice of which block it lies.
+
+    A block's largest core has the last slices to itself. These meet only the open slices before them, not each other.
+    """
+    loads = members.groupBy("block", "core").agg(_load(shingles, slice_shingles))
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core")))
+    closed_load = F.zeroifnull(largest["load"])
+    blocks = loads.groupBy("block").agg(
+        largest["core"].alias("closed_core"),
+        F.ceil(closed_load / slice_shingles).alias("n_closed"),
+        F.ceil((F.sum("load") - closed_load) / slice_shingles).alias("n_open"),
+    )
+
+    is_closed, n_closed, n_open = F.col("core") == F.col("closed_core"), F.col("n_closed"), F.col("n_open")
+    draw = F.xxhash64(key)
+    number = F.when(is_closed, n_open + F.pmod(draw, n_closed)).otherwise(F.pmod(draw, n_open))
+    n_partners = F.when(is_closed, n_open).otherwise(n_open + n_closed)
+    seat = F.struct("block", n_partners.alias("n_partners"), number.alias("slice"))
+    seated = join_lookup(members, blocks, ["block"], "inner").where(n_open > 0)
+    return seated.groupBy(key).agg(F.collect_list(seat).alias("seats"))
 
 
 def _tiled(seated: DataFrame) -> DataFrame:
     """Each row once for every tile of each of its seats, sorted by tile."""
-    partner = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
+    partner = F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))
     rows = seated.select("*", F.inline("seats")).drop("seats").withColumn("partner", partner)
     low, high = F.least("slice", "partner"), F.greatest("slice", "partner")
     rows = rows.withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
     return rows.repartition("block", "tile").sortWithinPartitions("block", "tile")
 
 
-def _partnered_groups(groups: DataFrame, similarity: Similarity, slice_shingles: int) -> DataFrame:
-    blocks = groups.select("group", F.size("shared").alias("load"), F.array_distinct("shared.block").alias("block"))
-    seats = _seats(blocks.withColumn("block", F.explode("block")), "group", F.col("load"), slice_shingles)
-    tiles = _tiled(groups.join(seats, "group"))
+def _partnered_groups(sets: DataFrame, groups: DataFrame, similarity: Similarity, slice_shingles: int) -> DataFrame:
+    """The blocks in which each group has a candidate partner. A group lies in a core if all its sets do."""
+    has_one_core = (F.count("core") == F.count("*")) & (F.min("core") == F.max("core"))
+    cores = sets.groupBy("group").agg(F.when(has_one_core, F.min("core")).alias("core")).dropna()
+    blocks = groups.select("group", F.size("shared").alias("n_shared"), F.array_distinct("shared.block").alias("block"))
+    members = blocks.join(cores, "group", "left").withColumn("block", F.explode("block"))
+    tiles = _tiled(groups.join(_seats(members, "group", F.col("n_shared"), slice_shingles), "group"))
     return map_batches(tiles, partial(tasks.filter_tiles, similarity), tasks.PARTNERED).distinct()
 
 
@@ -100,7 +141,8 @@ def _tiled_texts(
     wanted = sets.join(groups, ["group", "n_shingles"]).join(seats, "set_key")
     wanted = wanted.withColumn("row_key", F.col("first.row_key"))
     texts = distinct_rows(documents.select("doc_id", "text")).select("row_key", "row.text").join(wanted, "row_key")
-    return _tiled(texts.select(*GROUP_COLUMNS, "shared", "seats", "set_key", "copies", document_text().alias("text")))
+    columns = (*GROUP_COLUMNS, "shared", "seats", "set_key", "copies", "core")
+    return _tiled(texts.select(*columns, document_text().alias("text")))
 
 
 def _per_document(sketches: DataFrame, sets: DataFrame, forests: DataFrame) -> DataFrame:
@@ -126,7 +168,10 @@ def _per_document(sketches: DataFrame, sets: DataFrame, forests: DataFrame) -> D
 
 
 def find_near_copies(
-    documents: DataFrame, similarity: Similarity = Similarity(), slice_shingles: int = SLICE_SHINGLES
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    slice_shingles: int = SLICE_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link every two documents whose shingle sets are similar enough, and find the components of these links.
 
@@ -134,9 +179,9 @@ def find_near_copies(
     them all as its one shingle. Shingles are compared by their length and a 52-bit hash.
 
     Returns one row per input row: `doc_id`, `n_shingles`, `component_id` (the smallest id it reaches), `n_links`
-    (other rows it is linked with), `is_head` (whether it gave its component the id) and `row_key`. Copies cost
-    nothing more than one document. A cluster of *different* near copies is spread over many tasks, but counting
-    its links exactly takes time in the square of its size.
+    (other rows it is linked with; only with `count_links`), `is_head` (whether it gave its component the id) and
+    `row_key`. Copies cost nothing more than one document, and the close members of a large cluster one comparison
+    each. Its looser members are compared with all the others, in many tasks; without `count_links` they are fewer.
 
     A null or blank text has no shingles and no links. A similarity exactly at the threshold links. A null id never
     names a component that has another id, and repeated rows link with each other. Other columns are ignored, and
@@ -152,12 +197,16 @@ def find_near_copies(
         sketches = hold(map_batches(texts, partial(tasks.sketch_texts, recurring, similarity), tasks.SKETCHES))
         worded = sketches.where(F.col("n_shingles") > 0)
         sets, groups = hold(_distinct_sets(worded)), hold(_sharing_groups(worded))
-        partnered = hold(_partnered_groups(groups, similarity, slice_shingles))
+        with scratch_table(_cluster_texts(texts, hold(_cluster_members(sets, groups, slice_shingles)))) as members:
+            sets = hold(sets.join(find_cores(members, CoreRule(similarity, count_links)), "set_key", "left"))
+
+        partnered = hold(_partnered_groups(sets, groups, similarity, slice_shingles))
         tiles = _tiled_texts(documents, sets, groups, partnered, slice_shingles)
-        forests = hold(map_batches(tiles, partial(tasks.verify_tiles, recurring, similarity), tasks.FORESTS))
-        return store(_per_document(sketches, sets, forests), "near-copies")
+        forests = map_batches(tiles, partial(tasks.verify_tiles, recurring, similarity), tasks.FORESTS)
+        found = _per_document(sketches, sets, hold(forests.unionByName(core_forests(sets))))
+        return store(found if count_links else found.drop("n_links"), "near-copies")
 
 
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the smallest id of each component, with all its columns."""
-    return one_row_each(documents, find_near_copies(documents, similarity).where("is_head"))
+    return one_row_each(documents, find_near_copies(documents, similarity, count_links=False).where("is_head"))

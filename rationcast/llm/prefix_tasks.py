@@ -28,6 +28,8 @@ FORESTS = "one binary, other binary, n_links long"
 
 GROUP_COLUMNS = ("group", "n_shingles", "is_mixed")
 
+_NO_CORE = -1
+
 
 class _Tile(NamedTuple):
     block: int
@@ -47,6 +49,7 @@ class _Seat(NamedTuple):
 class _SeatedSet(NamedTuple):
     key: bytes
     copies: int
+    core: int
     tokens: np.ndarray
     seat: _Seat
 
@@ -113,7 +116,8 @@ def _seated_sets(order: ShingleOrder, batches: Batches) -> Iterator[_SeatedSet]:
     for batch in text_blocks(batches):
         tokens, offsets = order.sets(batch["text"])
         keys, copies = batch["set_key"].to_pylist(), batch["copies"].to_pylist()
-        yield from map(_SeatedSet, keys, copies, np.split(tokens, offsets[1:-1]), _seats(batch))
+        cores = batch["core"].fill_null(_NO_CORE).to_pylist()
+        yield from map(_SeatedSet, keys, copies, cores, np.split(tokens, offsets[1:-1]), _seats(batch))
 
 
 def _forest(tile: _Tile, sets: Iterable[_SeatedSet], similarity: Similarity) -> Iterator[tuple]:
@@ -125,13 +129,15 @@ def _forest(tile: _Tile, sets: Iterable[_SeatedSet], similarity: Similarity) ->
     candidates = candidate_pairs([sets[numbers[0]].seat.group for numbers in members.values()], sides, similarity)
 
     links = verified_links([each.tokens for each in sets], list(members.values()), candidates, similarity)
+    cores = np.array([each.core for each in sets])[links]
+    links = links[:, (cores[0] != cores[1]) | (cores[0] == _NO_CORE)]
     roots, n_links = smallest_reachable(len(sets), links), np.zeros(len(sets), np.int64)
     np.add.at(n_links, links.ravel(), np.array([each.copies for each in sets])[links[::-1].ravel()])
     return ((sets[number].key, sets[roots[number]].key, n_links[number]) for number in np.flatnonzero(n_links))
 
 
 def verify_tiles(recurring: Broadcast, similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """`FORESTS`: each linked set of each tile, the smallest set it reaches there, and its links to documents."""
+    """`FORESTS`: each linked set of each tile, the smallest set it reaches there, and its links beyond its core."""
     sets = _seated_sets(ShingleOrder(similarity.shingle_words, recurring.value), batches)
     tiles = groupby(sets, lambda each: each.seat.tile)
     rows = (row for tile, members in tiles for row in _forest(tile, members, similarity))

@@ -27,6 +27,10 @@ class Similarity:
         """How many shingles two sets of these sizes must share. Takes numbers or arrays, as do the other bounds."""
         return -(-self.percent * (size + other_size) // (100 + self.percent))
 
+    def needed_of_pivot(self, size, pivot_size):
+        """Any two sets that each share this many shingles with a third, the pivot, are linked."""
+        return -(-(2 * self.percent * size + (100 + self.percent) * pivot_size) // (2 * (100 + self.percent)))
+
     def prefix_length(self, size):
         """Two linked sets have their first common shingle among this many first ones of each."""
         return size * (100 - self.percent) // 100 + 1

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rationcast.llm import queries
+from rationcast.llm import prefix_join, queries
+from rationcast.llm.arrays import offsets_of
+from rationcast.llm.pivot_cores import CoreRule
 from rationcast.llm.prefix_join import find_near_copies
 from rationcast.llm.prefix_tiles import Group, candidate_pairs, smallest_reachable, verified_links
 from rationcast.llm.shingle_sets import Similarity
@@ -72,6 +74,31 @@ def test_tiles_find_every_link_exactly_once(percent):
     assert sorted(found) == expected
 
 
+@pytest.mark.parametrize("percent", [1, 50, 80, 90, 100])
+def test_sets_that_hold_enough_of_a_pivot_link_even_if_they_lack_different_parts_of_it(percent):
+    similarity = Similarity(percent=percent)
+    size, other_size, pivot_size = np.ogrid[1:80, 1:80, 0:80]
+    held = similarity.needed_of_pivot(size, pivot_size) + similarity.needed_of_pivot(other_size, pivot_size)
+    assert (held - pivot_size >= similarity.needed_overlap(size, other_size)).all()
+
+
+def test_voters_elect_their_common_text_or_the_one_nearest_to_it():
+    voters = [[0, 1, 2, 7], [0, 1, 3, 8], [1, 2, 3], [0, 2, 3, 9], [20, 21]]
+    ballots = np.concatenate(voters), offsets_of(np.array([len(each) for each in voters]))
+    assert CoreRule(Similarity(), all_linked=True).pivot(*ballots).tolist() == [0, 1, 2, 3]
+    assert CoreRule(Similarity(), all_linked=False).pivot(*ballots).tolist() == [1, 2, 3]
+
+
+def test_a_cluster_of_close_copies_reaches_no_tile(spark, monkeypatch):
+    tiled, seated_rows = prefix_join._tiled, []
+    monkeypatch.setattr(prefix_join, "_tiled", lambda seated: seated_rows.append(seated.count()) or tiled(seated))
+    base = words_of(prose(60, 200))
+    rows = [document(n, " ".join([*base[: n % 200], f"edit{n}", *base[n % 200 + 1 :]])) for n in range(3000)]
+    found = find_near_copies(corpus(spark, rows), queries.CLOSE_COPIES)
+    assert_same_rows(found.groupBy("component_id", "n_links").count(), [(0, 2999, 3000)])
+    assert seated_rows == [0, 0]
+
+
 def test_components_of_a_small_graph():
     links = np.array([[6, 5, 4, 1], [5, 4, 0, 3]])
     assert smallest_reachable(7, links).tolist() == [0, 1, 2, 1, 0, 0, 0]
@@ -94,6 +121,13 @@ def test_tangled_and_odd_rows_in_many_tiles_match_comparing_all_pairs(spark, sim
     assert_same_rows(find_near_copies(corpus(spark, rows), similarity, slice_shingles=9000).select(*RESULT), expected)
 
 
+def test_components_are_the_same_without_counting_links(spark):
+    rows = tangled_documents() + odd_documents()
+    found = find_near_copies(corpus(spark, rows), slice_shingles=3000, count_links=False)
+    assert "n_links" not in found.columns
+    assert_same_rows(found.select(*RESULT[:3]), [row[:3] for row in by_comparing_all_pairs(rows, Similarity())])
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_near_copies(corpus(spark, [])).isEmpty()
 
