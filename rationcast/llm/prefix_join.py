@@ -4,7 +4,8 @@
 2. Spark inverts the groups' prefixes. A token that two sets hold belongs to the *block* of its lowest group, so
    near copies, which share many tokens, meet in few blocks.
 3. In a large block, the sets that are provably linked with each other form a *core* (see `pivot_cores`), and are
-   from then on paired only with sets outside it.
+   from then on paired only with sets outside it. So is a block's *fringe*: groups that reach it too late in their
+   prefixes to link with each other, such as pages with the same boilerplate.
 4. A block is cut into *tiles* of bounded size, which filter their pairs of groups by size and by the position of
    the first common token. Only the block that owns that token takes up a pair, so none is counted twice.
 5. The groups that still have a partner are expanded into their sets, whose texts are fetched and tiled again to
@@ -68,18 +69,27 @@ def _sharing_groups(sketches: DataFrame) -> DataFrame:
     tokens = postings.groupBy("token").agg(F.min("group").alias("block"), is_shared.alias("is_shared"))
     shared = join_lookup(postings, tokens.where("is_shared").select("token", "block"), ["token"], "inner")
     in_order = F.sort_array(F.collect_list(F.struct("token", "position", "block")))
-    return shared.groupBy(*GROUP_COLUMNS).agg(in_order.alias("shared"))
+    return shared.groupBy(*GROUP_COLUMNS, "short_prefix").agg(in_order.alias("shared"))
 
 
 def _load(shingles: Column, slice_shingles: int) -> Column:
-    """Aggregate: what members with so many shingles take up of the slices."""
-    return F.sum(F.least(shingles + _MEMBER_SHINGLES, F.lit(slice_shingles))).alias("load")
+    """What a member with so many shingles takes up of a slice."""
+    return F.least(shingles + _MEMBER_SHINGLES, F.lit(slice_shingles))
+
+
+def _block_members(groups: DataFrame) -> DataFrame:
+    """One row per group and `block`. A group `is_fringe` where the block owns no token of its short prefix."""
+    early = F.filter("shared", lambda token: token["position"] < F.col("short_prefix"))
+    inner, every = F.array_distinct(early["block"]), F.array_distinct("shared.block")
+    blocks = groups.select("group", F.size("shared").alias("n_shared"), inner.alias("inner"), every.alias("block"))
+    members = blocks.withColumn("block", F.explode("block"))
+    return members.withColumn("is_fringe", ~F.array_contains("inner", F.col("block"))).drop("inner")
 
 
 def _cluster_members(sets: DataFrame, groups: DataFrame, slice_shingles: int) -> DataFrame:
     """The sets in blocks of more than one slice, each with the largest of its blocks as its `cluster`."""
-    members = sets.join(groups.select("group", F.explode(F.array_distinct("shared.block")).alias("block")), "group")
-    blocks = members.groupBy("block").agg(_load(F.col("n_shingles"), slice_shingles))
+    members = sets.join(_block_members(groups), "group")
+    blocks = members.groupBy("block").agg(F.sum(_load(F.col("n_shingles"), slice_shingles)).alias("load"))
     members = join_lookup(members, blocks.where(F.col("load") > slice_shingles), ["block"], "inner")
     largest = F.max(F.struct("load", "block"))["block"]
     return members.groupBy("set_key", "n_shingles", "first.row_key").agg(largest.alias("cluster"))
@@ -92,45 +102,56 @@ def _cluster_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _seats(members: DataFrame, key: str, shingles: Column, slice_shingles: int) -> DataFrame:
-    """For each `key` among the `members` of blocks, the `seats` that say in which slice of which block it lies.
+    """For each `key` among the `members` of blocks, its `seats`: its slice of each block, and the slices that meets.
 
-    A block's largest core has the last slices to itself. These meet only the open slices before them, not each other.
+    A block's largest core fills the first slices and its fringe the last. Neither needs to meet its own kind.
     """
-    loads = members.groupBy("block", "core").agg(_load(shingles, slice_shingles))
-    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core")))
-    closed_load = F.zeroifnull(largest["load"])
+    load = _load(shingles, slice_shingles)
+    fringe_load = F.when(F.col("is_fringe"), load).otherwise(0)
+    loads = members.groupBy("block", "core").agg(F.sum(load).alias("load"), F.sum(fringe_load).alias("fringe"))
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core", "fringe")))
+    core, fringe = F.zeroifnull(largest["load"]), F.sum("fringe") - F.zeroifnull(largest["fringe"])
+    n_core, n_open, n_fringe = (F.ceil(part / slice_shingles) for part in (core, F.sum("load") - core - fringe, fringe))
     blocks = loads.groupBy("block").agg(
-        largest["core"].alias("closed_core"),
-        F.ceil(closed_load / slice_shingles).alias("n_closed"),
-        F.ceil((F.sum("load") - closed_load) / slice_shingles).alias("n_open"),
+        largest["core"].alias("main_core"),
+        n_core.alias("core_end"),
+        (n_core + n_open).alias("open_end"),
+        (n_core + n_open + n_fringe).alias("end"),
     )
 
-    is_closed, n_closed, n_open = F.col("core") == F.col("closed_core"), F.col("n_closed"), F.col("n_open")
-    draw = F.xxhash64(key)
-    number = F.when(is_closed, n_open + F.pmod(draw, n_closed)).otherwise(F.pmod(draw, n_open))
-    n_partners = F.when(is_closed, n_open).otherwise(n_open + n_closed)
-    seat = F.struct("block", n_partners.alias("n_partners"), number.alias("slice"))
-    seated = join_lookup(members, blocks, ["block"], "inner").where(n_open > 0)
-    return seated.groupBy(key).agg(F.collect_list(seat).alias("seats"))
+    def seat(own: tuple[Column, Column], partners: tuple[Column, Column]) -> Column:
+        number = own[0] + F.pmod(F.xxhash64(key), own[1] - own[0])
+        return F.struct("block", number.alias("slice"), partners[0].alias("meets_from"), partners[1].alias("meets_end"))
+
+    start, core_end, open_end, end = F.lit(0).cast("long"), F.col("core_end"), F.col("open_end"), F.col("end")
+    chosen = (
+        F.when(F.col("core") == F.col("main_core"), seat(own=(start, core_end), partners=(core_end, end)))
+        .when(F.col("is_fringe"), seat(own=(open_end, end), partners=(start, open_end)))
+        .otherwise(seat(own=(core_end, open_end), partners=(start, end)))
+    )
+    seated = join_lookup(members, blocks, ["block"], "inner").select(key, chosen.alias("seat"))
+    seated = seated.where(F.col("seat.meets_from") < F.col("seat.meets_end"))
+    return seated.groupBy(key).agg(F.collect_list("seat").alias("seats"))
 
 
 def _tiled(seated: DataFrame) -> DataFrame:
     """Each row once for every tile of each of its seats, sorted by tile."""
-    partner = F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))
-    rows = seated.select("*", F.inline("seats")).drop("seats").withColumn("partner", partner)
+    partner = F.explode(F.sequence("meets_from", F.col("meets_end") - 1))
+    rows = seated.select("*", F.inline("seats")).withColumn("partner", partner).drop("seats", "meets_from", "meets_end")
     low, high = F.least("slice", "partner"), F.greatest("slice", "partner")
     rows = rows.withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
     return rows.repartition("block", "tile").sortWithinPartitions("block", "tile")
 
 
 def _partnered_groups(sets: DataFrame, groups: DataFrame, similarity: Similarity, slice_shingles: int) -> DataFrame:
-    """The blocks in which each group has a candidate partner. A group lies in a core if all its sets do."""
+    """The `_block_members` that have a candidate partner there. A group lies in a core if all its sets do."""
     has_one_core = (F.count("core") == F.count("*")) & (F.min("core") == F.max("core"))
     cores = sets.groupBy("group").agg(F.when(has_one_core, F.min("core")).alias("core")).dropna()
-    blocks = groups.select("group", F.size("shared").alias("n_shared"), F.array_distinct("shared.block").alias("block"))
-    members = blocks.join(cores, "group", "left").withColumn("block", F.explode("block"))
-    tiles = _tiled(groups.join(_seats(members, "group", F.col("n_shared"), slice_shingles), "group"))
-    return map_batches(tiles, partial(tasks.filter_tiles, similarity), tasks.PARTNERED).distinct()
+    members = _block_members(groups)
+    seats = _seats(members.join(cores, "group", "left"), "group", F.col("n_shared"), slice_shingles)
+    tiles = _tiled(groups.join(seats, "group"))
+    partnered = map_batches(tiles, partial(tasks.filter_tiles, similarity), tasks.PARTNERED)
+    return members.join(partnered.distinct(), ["group", "block"])
 
 
 def _tiled_texts(

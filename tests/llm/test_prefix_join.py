@@ -89,14 +89,33 @@ def test_voters_elect_their_common_text_or_the_one_nearest_to_it():
     assert CoreRule(Similarity(), all_linked=False).pivot(*ballots).tolist() == [1, 2, 3]
 
 
-def test_a_cluster_of_close_copies_reaches_no_tile(spark, monkeypatch):
-    tiled, seated_rows = prefix_join._tiled, []
-    monkeypatch.setattr(prefix_join, "_tiled", lambda seated: seated_rows.append(seated.count()) or tiled(seated))
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """How many rows the join deals out to tiles: first for filtering, then for verifying."""
+    tiled, counts = prefix_join._tiled, []
+
+    def counted(seated):
+        counts.append(tiled(seated).count())
+        return tiled(seated)
+
+    monkeypatch.setattr(prefix_join, "_tiled", counted)
+    return counts
+
+
+def test_pages_with_the_same_boilerplate_meet_the_bare_page_but_not_each_other(spark, tile_rows):
+    boilerplate = prose(61, 104)
+    pages = [document(n, " ".join([boilerplate, *(f"own{n}x{k}" for k in range(20))])) for n in range(1, 601)]
+    found = find_near_copies(corpus(spark, [document(0, boilerplate), *pages]), slice_shingles=6000)
+    assert_same_rows(found.groupBy("component_id", "n_links").count(), [(0, 600, 1), (0, 1, 600)])
+    assert max(tile_rows) < 2 * len(pages)
+
+
+def test_a_cluster_of_close_copies_reaches_no_tile(spark, tile_rows):
     base = words_of(prose(60, 200))
     rows = [document(n, " ".join([*base[: n % 200], f"edit{n}", *base[n % 200 + 1 :]])) for n in range(3000)]
     found = find_near_copies(corpus(spark, rows), queries.CLOSE_COPIES)
     assert_same_rows(found.groupBy("component_id", "n_links").count(), [(0, 2999, 3000)])
-    assert seated_rows == [0, 0]
+    assert tile_rows == [0, 0]
 
 
 def test_components_of_a_small_graph():
