@@ -11,6 +11,9 @@ from rationcast.llm.arrays import flat_bytes, offsets_of, ranges, scramble
 
 WHITESPACE = b" \t\n\v\f\r"
 
+# The arrays made from this many spans fit the processor's cache.
+_SPANS_AT_ONCE = 1 << 15
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -34,6 +37,11 @@ CHARACTER_START = byte_class(bytes(range(128)) + bytes(range(192, 256)))
 def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each `data[start:end]`, which reads eight bytes at a time."""
     eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
+    parts = (slice(first, first + _SPANS_AT_ONCE) for first in range(0, len(starts) + 1, _SPANS_AT_ONCE))
+    return np.concatenate([_hash_some_spans(eights, starts[part], ends[part]) for part in parts])
+
+
+def _hash_some_spans(eights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     lengths = ends - starts
     hashes = (eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * _ODD_MULTIPLIER
 
