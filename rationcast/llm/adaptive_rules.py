@@ -19,6 +19,9 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 _SYMBOL_PATTERN = "[#*$%&|<>]"
 _UPPER_WORD_PATTERN = r"\p{Lu}{2}[^\x20\x09-\x0D]*"
 
+# The quantiles that tell a group's spread where its quartiles coincide.
+_TAIL = (0.8, 0.85, 0.9, 0.95)
+
 # Enough for any position in an array.
 _START_BITS = 31
 
@@ -28,6 +31,8 @@ class Rule:
     """A signal, as one measure per word, that may not lie far above a group's quartiles, nor below if `two_sided`.
 
     Most groups have no symbols or repeats at all, so the distance between quartiles counts as `least_spread` or more.
+    Where they coincide, the spread reaches to the highest quantile, up to 95%, that `least_spread` alone would let
+    pass. Quantiles beyond that may be junk, which must not widen its own limit.
     """
 
     name: str
@@ -151,10 +156,13 @@ def learn_limits(measured: DataFrame, settings: AdaptiveRules = AdaptiveRules())
     """
 
     def limits(rule: Rule) -> Column:
-        quartiles = F.percentile_approx(_signal(rule), [0.25, 0.75], settings.accuracy)
-        margin = settings.fence * F.greatest(quartiles[1] - quartiles[0], F.lit(rule.least_spread))
-        low = quartiles[0] - margin if rule.two_sided else F.lit(0.0)
-        return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high")).alias(rule.name)
+        quantiles = F.percentile_approx(_signal(rule), [0.25, 0.75, *_TAIL], settings.accuracy)
+        lower, upper = quantiles[0], quantiles[1]
+        usual = F.filter(quantiles, lambda value: value <= upper + settings.fence * rule.least_spread)
+        spread = F.when(upper > lower, upper).otherwise(F.array_max(usual)) - lower
+        margin = settings.fence * F.greatest(spread, F.lit(rule.least_spread))
+        low = lower - margin if rule.two_sided else F.lit(0.0)
+        return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(rule.name)
 
     scope = F.when(F.grouping("lang") == 1, "corpus").when(F.grouping("source") == 1, "lang").otherwise("source")
     groups = measured.where(~F.col("base_failed")).rollup("lang", "source")

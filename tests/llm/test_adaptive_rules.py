@@ -82,6 +82,16 @@ def test_sketches_merged_from_many_tasks_give_the_quartiles_of_the_whole_group(s
         assert abs(low - 25_000) <= 50 and abs(high - 75_000) <= 50
 
 
+def test_where_quartiles_coincide_the_usual_tail_widens_a_limit_but_junk_does_not(spark):
+    symbols = {"plain": [0] * 100, "forum": [0] * 82 + [6] * 18, "spam": [0] * 78 + [40] * 22}
+    rows = [(source, count) for source, counts in symbols.items() for count in counts]
+    others = [f"0 AS {name}" for name in MEASURES if name not in ("n_words", "n_symbols")]
+    measured = spark.createDataFrame(rows, "source string, n_symbols long")
+    measured = measured.selectExpr("*", "'en' AS lang", "false AS base_failed", "100 AS n_words", *others)
+    limits = learn_limits(measured).where("scope = 'source'").selectExpr("source", "round(limits.symbols.high, 6)")
+    assert_same_rows(limits, [("plain", 0.09), ("forum", 0.18), ("spam", 0.09)])
+
+
 def test_no_documents_give_no_rows_and_only_failures_need_no_limits(spark):
     assert judge_documents(corpus(spark, [])).isEmpty()
     assert_same_rows(judge_documents(corpus(spark, [document(1, "short")])).select("kept"), [(False,)])
