@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rationcast.domain import CARD, FESTIVAL_MONTHS, MONSOON_MONTHS, MONTH, QUANTITY
 from rationcast.functions.months import MonthSpan
 from rationcast.operators.households import HOUSEHOLD_FEATURES, attach_households
-from rationcast.operators.panel import month_span, quantity_panel
+from rationcast.operators.panel import month_span, spread_panel
 from rationcast.sources.tables import Inputs
 
 # How many months back the lags look, and how many months the rolling windows cover.
@@ -134,7 +134,7 @@ def feature_table(
     inputs: Inputs, keys: Sequence[str], households: bool = True, span: MonthSpan | None = None
 ) -> DataFrame:
     """The model table of a level: keys, month, `total_qty` and its `feature_names`."""
-    table = with_base_features(quantity_panel(inputs.transactions, keys, span), keys)
+    table = with_base_features(spread_panel(inputs.transactions, keys, span), keys)
     if uses_households(keys, households):
         if inputs.members is None or inputs.cards is None:
             raise ValueError("Household features need members and cards; supply both or switch them off")

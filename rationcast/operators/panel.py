@@ -1,5 +1,6 @@
 """From transaction lines to monthly series, for entities at any level."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -15,6 +16,9 @@ MEASURES = (QUANTITY, "num_transactions", "num_commodities")
 # Commodity codes from 0 up to this one are tallied as the bits of one long.
 LAST_BIT_CODE = 63
 
+# About this many rows of a panel, with all their features, are sorted and written by one task.
+PANEL_TASK_ROWS = 250_000
+
 
 def month_span(rows: DataFrame) -> MonthSpan:
     """The months from the first to the last that any row counts for."""
@@ -133,6 +137,23 @@ def quantity_panel(lines: DataFrame, keys: Sequence[str], span: MonthSpan | None
     return fill_months(monthly_totals(lines, keys), keys, month_span(lines) if span is None else span)
 
 
+def spread_panel(lines: DataFrame, keys: Sequence[str], span: MonthSpan | None = None) -> DataFrame:
+    """`quantity_panel` in tasks of bounded size, for rows that are to get many features.
+
+    Adaptive execution sizes tasks by the few bytes of the monthly totals, and cannot foresee what they grow into.
+    The estimated number of entities decides only how many tasks there are.
+    """
+    span = month_span(lines) if span is None else span
+    spark, monthly = lines.sparkSession, monthly_totals(lines, keys)
+    n_entities = lines.select(F.approx_count_distinct(F.xxhash64(*keys))).collect()[0][0]
+    n_tasks = math.ceil(n_entities * len(span) / PANEL_TASK_ROWS)
+    n_usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_tasks > min(n_usual, spark.sparkContext.defaultParallelism):
+        # With fewer partitions than usual, a later join would shuffle the wide rows again.
+        monthly = monthly.repartition(max(n_tasks, n_usual), *keys)
+    return fill_months(monthly, keys, span)
+
+
 def consumption_panel(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The dense panel with transaction and commodity counts as well."""
     return fill_months(monthly_consumption(lines, keys), keys, month_span(lines))

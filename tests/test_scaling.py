@@ -5,6 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rationcast import Inputs
+from rationcast.operators import panel
+from rationcast.operators.features import feature_table
 from rationcast.operators.joins import join_lookup, join_one_to_many
 from rationcast.queries import features, forecasting, history, planning, reports
 from tests.builders import settings
@@ -99,3 +102,13 @@ def test_an_empty_slice_adds_no_unmatched_row(spark):
     many = spark.range(2).select(F.lit(0).alias("key"), "id")
     rows = spark.range(2).select(F.col("id").cast("int").alias("key"))
     assert_same_rows(join_one_to_many(rows, many, "key", hot_key_rows=1), [(0, 0), (0, 1), (1, None)])
+
+
+def test_a_model_table_is_spread_by_the_rows_it_will_have(spark, monkeypatch):
+    month = "add_months(DATE '2024-01-01', int(id % 20)) AS allotment_yearmonth"
+    inputs = Inputs(spark.range(400).selectExpr("string(id) AS home_fps", month, "double(id) AS qty"))
+    in_few_tasks = feature_table(inputs, ["home_fps"])
+    monkeypatch.setattr(panel, "PANEL_TASK_ROWS", 500)
+    spread = feature_table(inputs, ["home_fps"])
+    assert_same_rows(spread, in_few_tasks)
+    assert largest_task_share(spread) < 0.12
