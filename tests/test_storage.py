@@ -10,7 +10,7 @@ from rationcast.plans.ingest import replace_typed_history
 from rationcast.sources import commits, files, snapshots, workspace
 from rationcast.sources.commits import CommitLog
 from rationcast.sources.history import TransactionHistory
-from tests.builders import forecast, line, lines, raw, saved
+from tests.builders import forecast, line, lines, raw, saved, settings
 from tests.compare import assert_same_rows
 
 MOMENT = datetime(2025, 9, 28, 10, 0, 0)
@@ -74,6 +74,15 @@ def test_a_rerun_replaces_the_typed_history(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 2
 
 
+def test_one_large_input_task_is_not_sorted_and_written_by_one_task(spark, tmp_path):
+    delivered = lines(spark, [line(f"C{n}", 1, n, txn=f"T{n}") for n in range(2000)]).coalesce(1)
+    limits = ["advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"]
+    with settings(spark, {f"spark.sql.adaptive.{limit}": "2k" for limit in limits}):
+        stored = replace_typed_history(delivered, str(tmp_path))
+    sizes = [size for _, size in stored.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 1000
+
+
 @pytest.fixture
 def history(spark, tmp_path):
     stored = TransactionHistory(spark, str(tmp_path))
