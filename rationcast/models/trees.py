@@ -16,9 +16,13 @@ from rationcast.functions.numbers import clip_at_zero
 from rationcast.sources import files
 from rationcast.sources.workspace import materialize
 
-# The number of tasks that hold the training rows. MLlib draws its bins and bootstraps per partition, so this is a
-# setting of the model, like the seed. Allow one for every two million rows or so.
-PARTITIONS = 4
+# A task with fewer training rows spends much of its time sending histograms; one with more strains its memory.
+FEW_TASK_ROWS = 80_000
+MAX_TASK_ROWS = 500_000
+
+# Every level of every tree waits for its last task, so large fits grow in steps that most numbers of cores divide.
+MIN_PARTITIONS = 4
+PARTITION_STEP = 24
 
 # The histograms that one task of a forest may hold. MLlib's 256 MB exhausts executors with little memory per core.
 HISTOGRAM_MB = 32
@@ -88,7 +92,7 @@ class Boosting:
     seed: int = 42
     bins: int = 255
     scale_by: str | None = None
-    partitions: int = PARTITIONS
+    partitions: int | None = None
 
     def fit(self, rows: DataFrame, features: Sequence[str]) -> TreeModel:
         """Learn `total_qty` from rows that have all features."""
@@ -115,7 +119,7 @@ class Forest:
     min_leaf_rows: int = 5
     seed: int = 42
     bins: int = 32
-    partitions: int = PARTITIONS
+    partitions: int | None = None
 
     def fit(self, rows: DataFrame, features: Sequence[str]) -> TreeModel:
         """Learn `total_qty` from rows that have all features."""
@@ -143,19 +147,29 @@ def _examples(rows: DataFrame, assembler: VectorAssembler, scale_by: str | None)
     return assembler.transform(rows).select(_VECTOR, target.alias("target"), weight.alias("weight"))
 
 
+def training_partitions(n_rows: int) -> int:
+    """The number of tasks that hold so many training rows, unless a learner names its own `partitions`.
+
+    MLlib draws its bins and bootstraps per partition, so the number follows the data and never the cluster.
+    """
+    steps = math.ceil(n_rows / (PARTITION_STEP * MAX_TASK_ROWS))
+    return max(MIN_PARTITIONS, min(n_rows // FEW_TASK_ROWS, steps * PARTITION_STEP))
+
+
 def _fit(
-    regressor: Estimator, rows: DataFrame, features: Sequence[str], partitions: int, scale_by: str | None = None
+    regressor: Estimator, rows: DataFrame, features: Sequence[str], partitions: int | None, scale_by: str | None = None
 ) -> TreeModel:
     """Lay the rows out for training, in one shuffle, and fit.
 
     MLlib draws by row position, so the rows are placed by entity and month alone: the same data gives the same
     model however it was stored and on any cluster. The checkpoint is what a lost executor restarts from.
     """
+    if not (n_rows := rows.count()):
+        raise NoTrainingRowsError()
+    partitions = partitions or training_partitions(n_rows)
     values = [*features, QUANTITY]
     identity = [name for name in rows.columns if name not in values] or values
     placed = rows.repartition(partitions, *identity).sortWithinPartitions(*identity, *values)
     assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
     examples = materialize(_examples(placed, assembler, scale_by))
-    if examples.isEmpty():
-        raise NoTrainingRowsError()
     return TreeModel(tuple(features), PipelineModel([assembler, regressor.fit(examples)]), scale_by)
