@@ -1,10 +1,14 @@
 """How the training rows of tree models are spread over the cluster."""
 
+import threading
+from contextlib import suppress
+
 import pytest
 from pyspark.sql import functions as F
 
 from rationcast import Boosting, Forest
 from rationcast.models import trees
+from rationcast.plans.concurrency import side_by_side
 
 
 def training_rows(spark, n_rows: int):
@@ -40,3 +44,17 @@ def test_a_small_fit_has_few_tasks_or_as_many_as_it_names(spark, task_rows, part
 @pytest.mark.parametrize("n_rows", [10**power for power in range(5, 11)])
 def test_the_rows_of_a_task_are_bounded(n_rows):
     assert n_rows / trees.training_partitions(n_rows) <= 500_000
+
+
+@pytest.mark.parametrize(("max_task_rows", "overlap"), [(1, False), (10_000, True)])
+def test_only_fits_that_fill_the_cluster_take_turns(spark, monkeypatch, max_task_rows, overlap):
+    both_fitting = threading.Barrier(2, timeout=60 if overlap else 3)
+
+    def fit(*_):
+        with suppress(threading.BrokenBarrierError):
+            both_fitting.wait()
+
+    monkeypatch.setattr(trees, "MAX_TASK_ROWS", max_task_rows)
+    monkeypatch.setattr(trees.GBTRegressor, "fit", fit)
+    side_by_side(spark, lambda learner: learner.fit(training_rows(spark, 5000), ["x"]), [Boosting()] * 2)
+    assert both_fitting.broken != overlap
