@@ -10,7 +10,7 @@ from rationcast.operators import panel
 from rationcast.operators.features import feature_table
 from rationcast.operators.joins import join_lookup, join_one_to_many
 from rationcast.queries import features, forecasting, history, planning, reports
-from tests.builders import settings
+from tests.builders import cards, lines, member, members, registered, series, settings
 from tests.compare import assert_same_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -112,3 +112,16 @@ def test_a_model_table_is_spread_by_the_rows_it_will_have(spark, monkeypatch):
     spread = feature_table(inputs, ["home_fps"])
     assert_same_rows(spread, in_few_tasks)
     assert largest_task_share(spread) < 0.12
+
+
+def test_wide_rows_per_card_and_commodity_meet_their_households_without_a_shuffle(spark, monkeypatch, plan):
+    names, keys = [f"C{n}" for n in range(10)], ["card_no", "commodity_code"]
+    history = [row for name in names for code in (41, 43) for row in series(name, range(8), commodity=code)]
+    households = members(spark, [member(name, 40) for name in names]), cards(spark, map(registered, names))
+    inputs = Inputs(lines(spark, history), *households)
+    in_few_tasks = feature_table(inputs, keys)
+    monkeypatch.setattr(panel, "PANEL_TASK_ROWS", 10)
+    with settings(spark, NO_BROADCASTS):
+        spread = feature_table(inputs, keys)
+        assert "Exchange" not in plan(spread).partition("Window")[0]
+    assert_same_rows(spread, in_few_tasks)
