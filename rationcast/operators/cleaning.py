@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rationcast.domain import CARD
 from rationcast.operators.joins import join_lookup
 from rationcast.sources.schemas import coerce
+from rationcast.sources.workspace import store
 
 CLEAN = "clean"
 
@@ -19,15 +20,21 @@ def repair_card_numbers(lines: DataFrame, cards: DataFrame) -> DataFrame:
     """Give a card number that lost zeros or gained spaces the register's spelling, if it has exactly one.
 
     A repaired line keeps the number it came with as `delivered_card_no`, which is null on all others.
+    The repairs are worked out once per distinct number and stored. They are usually few enough to broadcast even
+    when the register is not, and then no line is shuffled.
     """
     spellings = cards.select(CARD).distinct().groupBy(_card_digits())
     spellings = spellings.agg(F.min(CARD).alias("registered"), F.count("*").alias("spellings"))
     unambiguous = spellings.where(F.col("spellings") == 1).drop("spellings")
-    delivered = F.when(F.col("registered") != F.col(CARD), F.col(CARD))
+    numbers = lines.select(CARD).distinct().select(CARD, _card_digits())
+    alike = join_lookup(numbers, unambiguous, ["card_digits"], "inner")
+    repairs = store(alike.where(F.col("registered") != F.col(CARD)).select(CARD, "registered"), "card-repairs")
+    delivered = F.when(F.col("registered").isNotNull(), F.col(CARD))
     return (
-        join_lookup(lines.select("*", _card_digits()), unambiguous, ["card_digits"])
+        lines.join(repairs, CARD, "left")
+        .select(*lines.columns, "registered")
         .withColumns({CARD: F.coalesce("registered", CARD), "delivered_card_no": delivered})
-        .drop("card_digits", "registered")
+        .drop("registered")
     )
 
 

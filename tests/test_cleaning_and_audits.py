@@ -3,10 +3,11 @@
 from datetime import date, datetime
 
 from rationcast import cli
+from rationcast.operators.cleaning import repair_card_numbers
 from rationcast.queries import history, loading
 from rationcast.sources.snapshots import read_forecast
 from rationcast.sources.tables import read_table
-from tests.builders import line, member, month, registered, series, write_data_folder
+from tests.builders import line, member, month, registered, series, settings, write_data_folder
 from tests.compare import assert_same_rows
 
 
@@ -34,6 +35,17 @@ def test_damaged_card_numbers_are_reunited_and_unusable_lines_set_aside(spark, t
     assert_same_rows(loading.clean_transaction_history(spark, cleaned), unchanged)
 
 
+def test_a_few_repairs_shuffle_no_line_however_large_the_register(spark, capsys):
+    register = spark.range(1, 20_001).selectExpr("concat('0', id) AS card_no")
+    delivered = spark.range(1, 20_001).selectExpr("id", "concat(if(id = 7, '', '0'), id) AS card_no")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        repaired = repair_card_numbers(delivered, register)
+        repaired.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert_same_rows(repaired.dropna(), [(7, "07", "7")])
+    assert repaired.count() == 20_000
+
+
 def test_a_forecast_can_be_made_from_the_cleaned_history(spark, tmp_path):
     delivered = series("007", [5, None] * 4) + series("7", [None, 5] * 4)
     tables = {"ration_txns": delivered, "ration_cards": [registered("007")], "ration_members": [member("007", 30)]}
