@@ -9,6 +9,7 @@ from rationcast.errors import SchemaMismatchError
 from rationcast.plans import ingest
 from rationcast.plans.ingest import DeliveryStore
 from rationcast.queries import loading
+from rationcast.sources import deliveries
 from rationcast.sources.schemas import CARDS, conform
 from rationcast.sources.workspace import small_frame
 from tests import brute_force
@@ -139,6 +140,25 @@ def test_a_growing_folder_is_loaded_file_by_file_once(spark, tmp_path):
     assert_same_rows(store.records("cards").select("file_id", "card_no"), [("cards 1.csv", "7"), ("cards 2.csv", "7")])
 
 
+def test_many_small_files_share_few_tasks(spark, tmp_path, monkeypatch):
+    inbox, store = tmp_path / "inbox", DeliveryStore(spark, str(tmp_path / "store"))
+    inbox.mkdir()
+    for n in range(320):
+        (inbox / f"{n}.csv").write_text(f"{CARD_HEADER}{n},A,2")
+    n_tasks, scratch_table = [], deliveries.scratch_table
+
+    def counting(rows):
+        n_tasks.append(rows.rdd.getNumPartitions())
+        return scratch_table(rows)
+
+    monkeypatch.setattr(deliveries, "scratch_table", counting)
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+    with settings(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        store.load_folder(str(inbox))
+    assert n_tasks[0] <= 3 and spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+    assert_same_rows(store.records("cards").select("card_no"), [(str(n),) for n in range(320)])
+
+
 def test_the_header_and_not_the_path_tells_a_files_kind(spark, tmp_path):
     contents = {
         "card_transactions.csv": (TXN_HEADER, "transactions", "ok"),
