@@ -3,7 +3,8 @@
 import random
 import re
 import string
-from collections.abc import Iterable, Mapping
+import tracemalloc
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 
 import numpy as np
@@ -97,3 +98,12 @@ def plan_of(frame: DataFrame) -> str:
 
 def runs_python(frame: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|Arrow", plan_of(frame)))
+
+
+def traced(function: Callable[[], object]) -> tuple:
+    """The function's result, and the most bytes that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return function(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
