@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pyarrow as pa
 
+from rationcast.llm.tables import small_batches
 from rationcast.llm.tasks import map_batches
 
 
@@ -20,3 +21,12 @@ def test_a_finished_task_hands_its_memory_back(spark, monkeypatch):
     task = map_batches(rows, wasteful, "id long")
     (during,) = [resident_mb() for _ in task([])]
     assert resident_mb() < during - 150
+
+
+def test_large_rows_can_reach_python_one_at_a_time(spark):
+    def sizes(batches):
+        return (pa.record_batch({"n_rows": [len(batch)]}) for batch in batches)
+
+    rows = spark.range(0, 3, 1, 1).selectExpr("repeat(string(id), 2000000) AS text")
+    with small_batches(spark):
+        assert [row.n_rows for row in map_batches(rows, sizes, "n_rows long").collect()] == [1, 1, 1]

@@ -21,6 +21,9 @@ FRAGMENTS = [
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=6)
 MANY_EXAMPLES = settings(max_examples=400, deadline=None, database=None, derandomize=True)
 
+# A pool has to outlive every array that was allocated from it.
+COUNTING_POOL = pa.proxy_memory_pool(pa.default_memory_pool())
+
 
 @pytest.fixture(scope="module")
 def encoder():
@@ -47,6 +50,18 @@ def test_neither_a_full_memory_nor_colliding_hashes_change_an_id(monkeypatch, te
         assert encoded(forgetful, texts, text_type) == [token_ids(text) + [7] for text in texts]
 
 
+def test_a_new_segment_does_not_copy_the_remembered_ones():
+    fresh, text = Encoder(read_tokenizer()), " ".join(map(str, range(199_000, 201_000)))
+    encoded(fresh, [" ".join(map(str, range(200_000)))])
+    usual_pool = pa.default_memory_pool()
+    pa.set_memory_pool(COUNTING_POOL)
+    try:
+        assert encoded(fresh, [text]) == [token_ids(text) + [7]]
+    finally:
+        pa.set_memory_pool(usual_pool)
+    assert COUNTING_POOL.max_memory() < 1 << 20
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts, tokenizer = [prose(1), "", "A  b\n"], Tokenizer.from_file(path)
