@@ -166,15 +166,19 @@ def _fit(
 ) -> TreeModel:
     """Lay the rows out for training, in one shuffle, and fit.
 
-    MLlib draws by row position, so the rows are placed by entity and month alone: the same data gives the same
+    MLlib draws by row position, so the rows are placed by what they hold alone: the same data gives the same
     model however it was stored and on any cluster. The checkpoint is what a lost executor restarts from.
+
+    Every level of every tree walks all rows. In a large fit they are ordered by their features, so that neighbours
+    take the same branches and add to the same histograms, which then stay in the processor's cache.
     """
     if not (n_rows := rows.count()):
         raise NoTrainingRowsError()
     partitions = partitions or training_partitions(n_rows)
     values = [*features, QUANTITY]
     identity = [name for name in rows.columns if name not in values] or values
-    placed = rows.repartition(partitions, *identity).sortWithinPartitions(*identity, *values)
+    order = [*values, *identity] if training_partitions(n_rows) > MIN_PARTITIONS else [*identity, *values]
+    placed = rows.repartition(partitions, *identity).sortWithinPartitions(*order)
     assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
     examples = materialize(_examples(placed, assembler, scale_by))
     fills_cluster = n_rows > rows.sparkSession.sparkContext.defaultParallelism * MAX_TASK_ROWS

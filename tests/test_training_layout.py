@@ -1,6 +1,7 @@
 """How the training rows of tree models are spread over the cluster."""
 
 import threading
+from collections import defaultdict
 from contextlib import suppress
 
 import pytest
@@ -35,6 +36,21 @@ def test_more_rows_are_trained_on_in_more_tasks(spark, task_rows, learner):
     assert (len(task_rows), sum(task_rows)) == (6, 480_000)
 
 
+@pytest.mark.parametrize(("learner", "regressor"), [(Boosting, "GBTRegressor"), (Forest, "RandomForestRegressor")])
+def test_a_large_fit_walks_similar_rows_one_after_another(spark, monkeypatch, learner, regressor):
+    tasks = defaultdict(list)
+
+    def fit(_, examples):
+        for task, vector in examples.select(F.spark_partition_id(), "feature_vector").collect():
+            tasks[task].append(vector[0])
+
+    monkeypatch.setattr(trees, "FEW_TASK_ROWS", 100)
+    monkeypatch.setattr(getattr(trees, regressor), "fit", fit)
+    learner().fit(training_rows(spark, 700), ["x"])
+    assert sorted(sum(tasks.values(), [])) == sorted(n % 7 for n in range(700))
+    assert all(values == sorted(values) for values in tasks.values())
+
+
 @pytest.mark.parametrize(("partitions", "n_tasks"), [(None, 4), (3, 3)])
 def test_a_small_fit_has_few_tasks_or_as_many_as_it_names(spark, task_rows, partitions, n_tasks):
     Boosting(trees=1, depth=1, partitions=partitions).fit(training_rows(spark, 100), ["x"])
