@@ -1,10 +1,11 @@
 """Running NumPy code on blocks of texts inside Spark tasks."""
 
+import gc
 import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -67,6 +68,16 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+@cache
+def freeze_imports() -> None:
+    """Take what this worker has loaded so far out of its garbage collections, once. For jobs of many short tasks.
+
+    A worker collects after every task, and walking all objects of pandas, Arrow and PySpark takes a tenth of a second.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def _releasing(function: Callable[[Batches], Batches], batches: Batches) -> Iterator[pa.RecordBatch]:
     yield from function(batches)
     release_memory()

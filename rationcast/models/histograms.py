@@ -1,14 +1,14 @@
 """Regression trees for many rows: every level of a tree is one Spark aggregation over blocks of binned rows.
 
-The trees follow MLlib's rules, but cost less. A row is a byte per feature instead of several objects, and only the
-smaller side of a split is summed, since the other side is what is left of their parent.
+The trees follow MLlib's rules, but cost less. A row is at most a byte per feature instead of several objects, and only
+the smaller side of a split is summed, since the other side is what is left of their parent.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched
+from functools import cache, partial
+from itertools import batched, chain, groupby
 from operator import add
 from typing import NamedTuple
 
@@ -17,13 +17,20 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from rationcast.llm.tasks import Batches, map_batches
+from rationcast.llm.tasks import Batches, freeze_imports, map_batches
 from rationcast.plans.concurrency import side_by_side
 from rationcast.sources.workspace import enable_checkpoints
 
 # So many Arrow batches make a block of about a megabyte, which fits the processor's cache.
 _BATCHES_PER_BLOCK = 3
 
+# So many blocks are held together while their codes are chosen.
+_BLOCKS_PER_CODEBOOK = 70
+
+# Near a tree's root, comparing whole lines of bytes is quicker than looking up each row's own split. The children of
+# so many nodes still have numbers that fit a byte.
+_TOP_NODES = 63
+
 # No process adds up the histograms of more tasks than this. Beyond it, Spark adds them in several steps.
 _HISTOGRAMS_AT_ONCE = 100
 
@@ -45,15 +52,32 @@ NODE = np.dtype(
     + [(name, np.float64) for name in ("threshold", "gain", "total", "rows", "weight")]
 )
 _SUMS = ("total", "rows", "weight")
+_PACKED = ("bins", "targets", "weights")
 
 
-class Block(NamedTuple):
-    """Some rows: a line of bin numbers per feature, their targets, and their weights unless all of these are 1."""
+class Codebook(NamedTuple):
+    """Features that take few values together share a line: its code `c` is bin `bins[i, c]` of feature `i`."""
 
+    lines: np.ndarray
     bins: np.ndarray
+
+
+class Block(NamedTuple):
+    """Some rows: their lines of codes, their targets, and their weights unless all of these are 1."""
+
+    codebook: Codebook
+    codes: np.ndarray
     targets: np.ndarray
     weights: np.ndarray | None
 
+    def bins(self, feature: int) -> np.ndarray:
+        """Each row's bin of one feature. Alone on its line, a feature has its bins for codes."""
+        lines, bins = self.codebook
+        codes = self.codes[lines[feature]]
+        if np.count_nonzero(lines == lines[feature]) == 1:
+            return codes
+        return np.frombuffer(bytearray(codes).translate(bins[feature]), np.uint8)
+
 
 def _thresholds(values: np.ndarray, bins: int) -> np.ndarray:
     """Midpoints between distinct values: all of them if the bins suffice, else those that fill the bins evenly."""
@@ -74,58 +98,112 @@ def _bin_rows(thresholds: list[np.ndarray], bin_type: np.dtype, batches: Batches
         if not all(np.isfinite(column).all() for column in columns):
             raise ValueError("Training rows must not hold null, NaN or infinite values")
         bins = np.array([np.searchsorted(*pair) for pair in zip(thresholds, features)], bin_type)
-        yield pa.record_batch([[part.tobytes()] for part in (bins, targets, weights)], names=list(Block._fields))
-
-
-def _as_block(bin_type: np.dtype, row: Row) -> Block:
-    targets, weights = np.frombuffer(row.targets), np.frombuffer(row.weights)
-    bins = np.frombuffer(row.bins, bin_type).reshape(-1, len(targets))
-    return Block(bins, targets, None if (weights == 1).all() else weights)
+        yield pa.record_batch([[part.tobytes()] for part in (bins, targets, weights)], names=_PACKED)
+
+
+def _share_lines(bins: np.ndarray) -> tuple[Codebook, np.ndarray]:
+    """A line of bins per feature as fewer lines of codes, without loss. A feature joins the first byte with room."""
+    n_codes = max(int(bins.max()) + 1, 256)
+    book = Codebook(np.full(len(bins), -1), np.tile(np.arange(n_codes, dtype=bins.dtype), (len(bins), 1)))
+    lines = []
+    for feature in bins.max(axis=1).argsort(kind="stable"):
+        for line, codes in enumerate(lines if bins.itemsize == 1 else []):
+            pairs = codes * np.intp(n_codes)
+            pairs += bins[feature]
+            is_seen = np.bincount(pairs) > 0
+            if len(seen := np.flatnonzero(is_seen)) <= n_codes:
+                lines[line] = (is_seen.cumsum() - 1).astype(bins.dtype).take(pairs)
+                book.bins[book.lines == line, : len(seen)] = book.bins[book.lines == line][:, seen // n_codes]
+                book.lines[feature], book.bins[feature, : len(seen)] = line, seen % n_codes
+                break
+        else:
+            book.lines[feature] = len(lines)
+            lines.append(bins[feature])
+    # Codes that no row has must still name a bin that exists.
+    np.minimum(book.bins, bins.max(axis=1, keepdims=True), out=book.bins)
+    return book, np.array(lines)
+
+
+def _as_blocks(bin_type: np.dtype, rows: Iterable[Row]) -> Iterator[Block]:
+    for some in batched(rows, _BLOCKS_PER_CODEBOOK):
+        sizes = [np.frombuffer(row.targets).size for row in some]
+        bins = [np.frombuffer(row.bins, bin_type).reshape(-1, size) for row, size in zip(some, sizes)]
+        codebook, codes = _share_lines(np.hstack(bins))
+        for row, part in zip(some, np.split(codes, np.cumsum(sizes), axis=1)):
+            weights = np.frombuffer(row.weights)
+            yield Block(codebook, part.copy(), np.frombuffer(row.targets), None if (weights == 1).all() else weights)
+
+
+def _past_top(tree: np.ndarray, block: Block) -> np.ndarray:
+    """The node that each row reaches by the splits of the `_TOP_NODES`."""
+    nodes, bins = np.zeros(len(block.targets), np.uint8), cache(block.bins)
+    for node, (left, feature, last_bin, *_) in enumerate(tree[:_TOP_NODES].tolist()):
+        if left != node:
+            steps = (bins(feature) > last_bin).view(np.uint8)
+            steps += left - node
+            steps *= (nodes == node).view(np.uint8)
+            nodes += steps
+    return nodes.astype(np.intp)
 
 
 def _leaves(tree: np.ndarray, block: Block) -> np.ndarray:
     """The leaf that each row reaches."""
-    n_rows = len(block.targets)
-    lefts, lines, last_bins = tree["left"].copy(), tree["feature"] * n_rows, tree["last_bin"].astype(block.bins.dtype)
-    places, nodes = np.arange(n_rows), lefts[0] + (block.bins[tree["feature"][0]] > last_bins[0])
-    n_reached = lefts[0] + 2
-    while n_reached < len(tree):
-        cells = lines.take(nodes)
-        cells += places
-        goes_right = block.bins.take(cells) > last_bins.take(nodes)
+    (lines, bins), nodes, lefts = block.codebook, _past_top(tree, block), tree["left"].copy()
+    deeper = np.arange(_TOP_NODES, len(tree))
+    while len(deeper := deeper[lefts[deeper] != deeper]):
+        cells = (lines[tree["feature"]] * len(nodes)).take(nodes)
+        cells += np.arange(len(nodes))
+        entries = (tree["feature"] * bins.shape[1]).take(nodes)
+        entries += block.codes.take(cells)
+        goes_right = bins.take(entries) > tree["last_bin"].astype(bins.dtype).take(nodes)
         nodes = lefts.take(nodes)
         nodes += goes_right
-        n_reached = lefts[:n_reached].max() + 2
+        deeper = np.concatenate([lefts[deeper], lefts[deeper] + 1])
     return nodes
 
 
-def _sum_blocks(tree: np.ndarray, nodes: np.ndarray, starts: np.ndarray, blocks: Iterable[Block]) -> Iterator:
-    """A task's `_SUMS` for each of the nodes and each bin. The bins of feature `i` begin at `starts[i]`."""
-    lines = np.full(len(tree), -1)
-    lines[nodes] = np.arange(len(nodes)) * starts[-1]
+def _sum_codes(tree: np.ndarray, nodes: np.ndarray, blocks: Iterator[Block]) -> tuple[Codebook, np.ndarray]:
+    """The `_SUMS` of blocks that share a codebook, for each line, each of the nodes and each code."""
+    first = next(blocks)
+    shape = len(first.codes), len(nodes), first.codebook.bins.shape[1]
+    places = np.full(len(tree), -1)
+    places[nodes] = np.arange(len(nodes)) * shape[2]
     # A total and a count are the two parts of a complex number, so that one pass adds both.
-    sums, extra_weights = (np.zeros(len(nodes) * starts[-1], kind) for kind in (complex, float))
-    for block in blocks:
-        row_lines = lines.take(_leaves(tree, block))
+    sums, extra_weights = (np.zeros((shape[0], shape[1] * shape[2]), kind) for kind in (complex, float))
+    for block in chain([first], blocks):
+        row_places = np.intp(0)
         if len(tree) > 1:
-            rows = np.flatnonzero(row_lines >= 0)
-            block, row_lines = _take(block, rows), row_lines.take(rows)
+            row_places = places.take(_leaves(tree, block))
+            rows = np.flatnonzero(row_places >= 0)
+            block, row_places = _take(block, rows), row_places.take(rows)
         # Without the view, an unpickled array would send `add.at` down its slow path.
         extra = None if block.weights is None else block.weights.view(float) - 1
         values = (block.targets if extra is None else block.targets * block.weights) + 1j
-        for start, bins in zip(starts, block.bins):
-            cells = row_lines + bins
-            np.add.at(sums[start:], cells, values)
+        for line, codes in enumerate(block.codes):
+            cells = row_places + codes
+            np.add.at(sums[line], cells, values)
             if extra is not None:
-                np.add.at(extra_weights[start:], cells, extra)
-    yield np.array([sums.real, sums.imag, sums.imag + extra_weights]).reshape(len(_SUMS), len(nodes), -1)
+                np.add.at(extra_weights[line], cells, extra)
+    return first.codebook, np.array([sums.real, sums.imag, sums.imag + extra_weights]).reshape(-1, *shape)
+
+
+def _sum_blocks(tree: np.ndarray, nodes: np.ndarray, starts: np.ndarray, blocks: Iterable[Block]) -> Iterator:
+    """A task's `_SUMS` for each of the nodes and each bin. The bins of feature `i` begin at `starts[i]`."""
+    freeze_imports()
+    for _, some in groupby(blocks, lambda block: [part.tobytes() for part in block.codebook]):
+        (lines, bins), by_code = _sum_codes(tree, nodes, some)
+        cells = ((starts[:-1, None] + bins)[:, None] + starts[-1] * np.arange(len(nodes))[:, None]).ravel()
+        by_bin = [np.bincount(cells, sums[lines].ravel(), len(nodes) * starts[-1]) for sums in by_code]
+        yield np.reshape(by_bin, (len(_SUMS), len(nodes), -1))
 
 
 def _take(block: Block, rows: np.ndarray) -> Block:
-    return Block(*(None if part is None else part.take(rows, axis=-1) for part in block))
+    codebook, *parts = block
+    return Block(codebook, *(None if part is None else part.take(rows, axis=-1) for part in parts))
 
 
 def _residuals(tree: np.ndarray, step: float, block: Block) -> Block:
+    freeze_imports()
     return block._replace(targets=block.targets - (step * tree["total"] / tree["weight"]).take(_leaves(tree, block)))
 
 
@@ -175,9 +253,9 @@ class BinnedRows:
         sample = examples.sample(share, seed).toArrow()
         thresholds = [_thresholds(column.to_numpy(), bins) for column in sample.columns[:-2]]
         bin_type = np.min_scalar_type(bins - 1)
-        schema = ", ".join(f"{name} binary" for name in Block._fields)
+        schema = ", ".join(f"{name} binary" for name in _PACKED)
         packed = map_batches(examples, partial(_bin_rows, thresholds, bin_type), schema)
-        blocks = packed.rdd.map(partial(_as_block, bin_type))
+        blocks = packed.rdd.mapPartitions(partial(_as_blocks, bin_type))
         return cls(examples.sparkSession, blocks, thresholds, depth, min_leaf_rows, np.random.default_rng(abs(seed)))
 
     def boost(self, n_trees: int, rate: float, feature_share: float) -> list[np.ndarray]:

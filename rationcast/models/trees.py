@@ -24,9 +24,11 @@ from rationcast.sources.workspace import materialize
 FEW_TASK_ROWS = 80_000
 MAX_TASK_ROWS = 500_000
 
-# From so many rows on, trees grow from binned blocks. Their rows cost less, so a task takes several times as many.
+# From so many rows on, trees grow from binned blocks. Their rows cost less, and starting a Python task for each
+# level of each tree costs more, so these fits take fewer and larger tasks.
 BINNED_FIT_ROWS = 1_000_000
-BINNED_TASK_FACTOR = 3
+MAX_BINNED_TASK_ROWS = 2_000_000
+BINNED_PARTITION_STEP = 12
 
 # Every level of every tree waits for its last task, so large fits grow in steps that most numbers of cores divide.
 MIN_PARTITIONS = 4
@@ -187,6 +189,12 @@ def training_partitions(n_rows: int) -> int:
     return max(MIN_PARTITIONS, min(n_rows // FEW_TASK_ROWS, steps * PARTITION_STEP))
 
 
+def binned_partitions(n_rows: int) -> int:
+    """`training_partitions` for a fit from binned blocks."""
+    steps = math.ceil(n_rows / (BINNED_PARTITION_STEP * MAX_BINNED_TASK_ROWS))
+    return max(MIN_PARTITIONS, min(math.ceil(n_rows / MAX_TASK_ROWS), steps * BINNED_PARTITION_STEP))
+
+
 def _identity_and_values(rows: DataFrame, features: Sequence[str]) -> tuple[list[str], list[str]]:
     values = [*features, QUANTITY]
     return [name for name in rows.columns if name not in values] or values, values
@@ -197,7 +205,7 @@ def _binned(
 ) -> BinnedRows:
     """The rows in binned blocks. As in `_fit`, they are placed by what they hold alone."""
     identity, values = _identity_and_values(rows, features)
-    partitions = learner.partitions or training_partitions(math.ceil(n_rows / BINNED_TASK_FACTOR))
+    partitions = learner.partitions or binned_partitions(n_rows)
     placed = rows.repartition(partitions, *identity).sortWithinPartitions(F.xxhash64(*identity), *values)
     examples = placed.select(*(placed[f"`{name}`"].cast("double") for name in features), *_target_and_weight(scale_by))
     return BinnedRows.of(examples, n_rows, learner.bins, learner.depth, learner.min_leaf_rows, learner.seed)

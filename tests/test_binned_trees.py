@@ -1,5 +1,7 @@
 """Tree models on many rows, which grow from binned blocks."""
 
+import gc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -81,3 +83,35 @@ def test_a_target_that_is_no_number_is_refused(monkeypatch, rows):
 
 def test_bins_hold_equal_shares_of_the_rows():
     assert histograms._thresholds(np.arange(100.0), 4).tolist() == [24.5, 49.5, 74.5]
+
+
+def test_features_that_go_together_share_a_byte_and_keep_their_bins():
+    month, amount, size = np.random.default_rng(1).integers(0, [[24], [255], [9]], (3, 20_000))
+    bins = np.array([month, amount, month % 12, month // 3 % 4, size], np.uint8)
+    block = histograms.Block(*histograms._share_lines(bins), np.zeros(20_000), None)
+    assert block.codes.nbytes == 2 * 20_000
+    assert np.array_equal([block.bins(feature) for feature in range(5)], bins)
+
+
+@pytest.mark.parametrize("bins", [255, 300])
+def test_deep_trees_over_several_codebooks_are_those_of_mllib(spark, monkeypatch, bins):
+    noise = np.random.default_rng(2)
+    a, b, c = noise.integers(0, [[30], [12], [3]], (3, 40_000))
+    columns = {"id": np.arange(40_000), "a": a, "b": b, "c": c, "total_qty": a + 2 * b + 7 * c + noise.random(40_000)}
+    many, learner = spark.createDataFrame(pa.table(columns)), Boosting(2, depth=8, feature_share=1, bins=bins)
+    expected = forecasts(learner.fit(many, ["a", "b", "c"]), many)
+    use_binned_blocks(monkeypatch)
+    assert forecasts(learner.fit(many, ["a", "b", "c"]), many) == pytest.approx(expected)
+
+
+def test_a_level_takes_few_tasks_of_bounded_size():
+    assert trees.binned_partitions(20_000_000) == 12
+    assert all(10**power / trees.binned_partitions(10**power) <= 2_000_000 for power in range(6, 12))
+
+
+def test_a_worker_that_sums_histograms_stops_collecting_its_imports(spark):
+    def frozen_objects(_):
+        list(histograms._sum_blocks(np.zeros(1, histograms.NODE), np.arange(1), np.arange(2), []))
+        return gc.get_freeze_count()
+
+    assert spark.sparkContext.parallelize([0], 1).map(frozen_objects).collect()[0] > 10_000
