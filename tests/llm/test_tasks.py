@@ -1,3 +1,4 @@
+import gc
 import re
 from pathlib import Path
 
@@ -30,3 +31,11 @@ def test_large_rows_can_reach_python_one_at_a_time(spark):
     rows = spark.range(0, 3, 1, 1).selectExpr("repeat(string(id), 2000000) AS text")
     with small_batches(spark):
         assert [row.n_rows for row in map_batches(rows, sizes, "n_rows long").collect()] == [1, 1, 1]
+
+
+def test_a_task_leaves_few_objects_for_the_collection_that_follows_it(spark):
+    def collectable(batches):
+        for _ in batches:
+            yield pa.record_batch({"n_objects": [len(gc.get_objects())]})
+
+    assert map_batches(spark.range(0, 1, 1, 1), collectable, "n_objects long").collect()[0].n_objects < 30_000
